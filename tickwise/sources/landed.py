@@ -35,12 +35,18 @@ def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one landed table as a file stream.
 
-    New files named ``<name>.parquet`` (or part files inside a folder of that
-    name) are picked up as they land; the schema is taken from the current
-    table so the stream starts without inference.
+    A table kept as a folder of part files is streamed as that folder; a
+    table kept as one file is streamed from ``folder`` with a file-name
+    filter.  Either way new files are picked up as they land.  The schema is
+    taken from the current table so the stream starts without inference.
     """
-    schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema)
+    path = table_path(folder, name)
+    current = spark.read.parquet(path)
+    files = current.inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    reader = spark.readStream.schema(current.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(folder, name))
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)
