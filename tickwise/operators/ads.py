@@ -28,8 +28,11 @@ def latest_restatement(hourly: DataFrame) -> DataFrame:
     values = ["account_id", "subaccount_id", "impressions", "clicks", "conversions",
               "spend_micros", "conversion_value_micros", "currency", "bid_micros", "label",
               "loaded_at"]
+    # rows still tied after the stated order are told apart by their remaining
+    # columns, so the choice never depends on the order rows arrive in
     order = F.struct("loaded_at", "impressions", "clicks", "spend_micros", "conversions",
-                     "conversion_value_micros", "bid_micros", "label")
+                     "conversion_value_micros", "bid_micros", "label", "account_id",
+                     "subaccount_id", "currency")
     picked = (hourly.groupBy("campaign_id", "hour_start")
               .agg(F.max_by(F.struct(*values), order).alias("r")))
     return picked.select(F.col("r.account_id").alias("account_id"),
@@ -42,7 +45,7 @@ def latest_daily(daily: DataFrame) -> DataFrame:
     """One row per campaign and day of the daily export: the latest loaded,
     ties by the greatest impressions, clicks, conversions, spend, value."""
     values = ["account_id", "subaccount_id", *METRICS, "currency", "loaded_at"]
-    order = F.struct("loaded_at", *METRICS)
+    order = F.struct("loaded_at", *METRICS, "account_id", "subaccount_id", "currency")
     return (daily.groupBy("campaign_id", "stat_date")
             .agg(F.max_by(F.struct(*values), order).alias("r"))
             .select("campaign_id", "stat_date", *[F.col(f"r.{c}").alias(c) for c in values]))
@@ -102,7 +105,8 @@ def campaign_members(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     names = ["campaign_name", "subaccount_name", "account_name"]
     named = (hourly.groupBy("campaign_id")
              .agg(F.max_by(F.struct(*names, "subaccount_id", "account_id"),
-                           F.struct("loaded_at", *names)).alias("r"))
+                           F.struct("loaded_at", *names, "subaccount_id", "account_id"))
+                  .alias("r"))
              .select("campaign_id", *[F.col(f"r.{c}").alias(c) for c in names],
                      F.col("r.subaccount_id").alias("h_subaccount_id"),
                      F.col("r.account_id").alias("h_account_id")))

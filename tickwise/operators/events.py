@@ -46,11 +46,18 @@ def on_time_rows(events: DataFrame, lateness_seconds: int = DEFAULT_LATENESS_SEC
 
 
 def first_deliveries(events: DataFrame) -> DataFrame:
-    """One row per event: its earliest delivery.  Aggregated partially before
-    the shuffle, so a hot event id is combined map-side."""
+    """One row per event: its earliest delivery.
+
+    Deliveries received at the same instant should be identical; when they
+    are not, the greatest row (column by column, NULL lowest) is kept, so the
+    choice does not depend on arrival order.  Aggregated partially before the
+    shuffle, so a hot event id is combined map-side.
+    """
     columns = [c for c in events.columns if c != "event_id"]
+    row = F.struct(*columns)
+    earliest_first = F.struct((-F.unix_micros("received_at")).alias("t"), row)
     return (events.groupBy("event_id")
-            .agg(F.min_by(F.struct(*columns), "received_at").alias("e"))
+            .agg(F.max_by(row, earliest_first).alias("e"))
             .select("event_id", *[F.col(f"e.{c}").alias(c) for c in columns]))
 
 
