@@ -42,17 +42,25 @@ def load_price_warehouse(spark: SparkSession, bar_responses: DataFrame, fx_respo
     """Load the warehouse at ``location`` for each target currency in turn."""
     warehouse = PriceWarehouse(spark, location)
     warehouse.create()
-    write_rejects(payloads.parse_bar_responses(bar_responses), "bars", location)
-    write_rejects(payloads.parse_fx_responses(fx_responses), "fx", location)
-    bars = cleaning.clean_bars(payloads.flatten_daily_bars(bar_responses))
-    fx = cleaning.clean_fx(payloads.flatten_fx_series(fx_responses))
-    for target in targets:
-        converted = converted_rows(bars, fx, target).persist()
-        try:
-            warehouse.load_dimensions(converted)
-            warehouse.load_facts(converted, target, mode)
-        finally:
-            converted.unpersist()
+    # each body is parsed once per load; triage, rejects and flattening share it
+    parsed_bars = payloads.parse_bar_responses(bar_responses).persist()
+    parsed_fx = payloads.parse_fx_responses(fx_responses).persist()
+    try:
+        write_rejects(parsed_bars, "bars", location)
+        write_rejects(parsed_fx, "fx", location)
+        bars = cleaning.clean_bars(
+            payloads.bar_records(bar_responses, parsed=parsed_bars).drop("response_id"))
+        fx = cleaning.clean_fx(payloads.flatten_fx_series(fx_responses, parsed=parsed_fx))
+        for target in targets:
+            converted = converted_rows(bars, fx, target).persist()
+            try:
+                warehouse.load_dimensions(converted)
+                warehouse.load_facts(converted, target, mode)
+            finally:
+                converted.unpersist()
+    finally:
+        parsed_bars.unpersist()
+        parsed_fx.unpersist()
     return warehouse
 
 

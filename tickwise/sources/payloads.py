@@ -128,10 +128,13 @@ def rejected_responses(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("outcome") != "ok").drop("env", "well_formed")
 
 
-def bar_records(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def bar_records(responses: DataFrame, keep: tuple[str, ...] = (),
+                parsed: DataFrame | None = None) -> DataFrame:
     """One row per bar element of the ``ok`` responses, with columns of the
-    response listed in ``keep`` carried along."""
-    parsed = parse_bar_responses(responses).where(F.col("outcome") == "ok")
+    response listed in ``keep`` carried along.  ``parsed`` may give the
+    responses already parsed by ``parse_bar_responses``."""
+    parsed = (parsed if parsed is not None else parse_bar_responses(responses)
+              ).where(F.col("outcome") == "ok")
     bar = F.col("bar")
     return (parsed
             .select("response_id", "ticker", *keep,
@@ -148,9 +151,9 @@ def flatten_daily_bars(responses: DataFrame) -> DataFrame:
     return bar_records(responses)
 
 
-def flatten_fx_series(responses: DataFrame) -> DataFrame:
+def flatten_fx_series(responses: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Long rows of the ``ok`` time-series responses: day key, base, currency, rate."""
-    parsed = (parse_fx_responses(responses)
+    parsed = ((parsed if parsed is not None else parse_fx_responses(responses))
               .where((F.col("endpoint") == "timeseries") & (F.col("outcome") == "ok")))
     days = parsed.select(
         "response_id",
