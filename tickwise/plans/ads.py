@@ -91,6 +91,25 @@ HOURLY_FACT_COLUMNS = ["account_id", "subaccount_id", "campaign_id", "hour_start
                        "export_label", "loaded_at", "bid_micros", "label", "status", "month"]
 CAMPAIGN_COLUMNS = ["campaign_id", "campaign_name", "subaccount_id", "subaccount_name",
                     "account_id", "account_name", "names_loaded_at"]
+_METRIC_TYPES = ("impressions BIGINT, clicks BIGINT, conversions BIGINT, spend_micros BIGINT, "
+                 "conversion_value_micros BIGINT")
+AD_SCHEMAS = {
+    "dim_campaign": ("campaign_id BIGINT, campaign_name STRING, subaccount_id BIGINT, "
+                     "subaccount_name STRING, account_id BIGINT, account_name STRING, "
+                     "names_loaded_at TIMESTAMP"),
+    "dim_subaccount": "subaccount_id BIGINT, account_id BIGINT, subaccount_name STRING",
+    "dim_account": "account_id BIGINT, account_name STRING",
+    "fact_ad_hourly": ("account_id BIGINT, subaccount_id BIGINT, campaign_id BIGINT, "
+                       f"hour_start TIMESTAMP, {_METRIC_TYPES}, currency STRING, "
+                       "export_bid_micros BIGINT, export_label STRING, loaded_at TIMESTAMP, "
+                       "bid_micros BIGINT, label STRING, status STRING, month STRING"),
+    "daily_export": ("campaign_id BIGINT, stat_date DATE, account_id BIGINT, "
+                     f"subaccount_id BIGINT, {_METRIC_TYPES}, currency STRING, "
+                     "loaded_at TIMESTAMP, month STRING"),
+    "fact_ad_daily": ("campaign_id BIGINT, stat_date DATE, account_id BIGINT, "
+                      f"subaccount_id BIGINT, {_METRIC_TYPES}, currency STRING, source STRING, "
+                      "month STRING"),
+}
 DAILY_FACT_OUTPUT = ["campaign_id", "stat_date", "account_id", "account_name", "subaccount_id",
                      "subaccount_name", "campaign_name", "impressions", "clicks", "conversions",
                      "spend_micros", "conversion_value_micros", "currency", "source"]
@@ -110,7 +129,7 @@ class AdWarehouse:
         return path_exists(self.spark, self.path(name))
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.schema(AD_SCHEMAS[name]).parquet(self.path(name))
 
     def _stage(self, rows: DataFrame, partition: str | None = None) -> DataFrame:
         staging = f"{self.location}/_staging/{uuid.uuid4().hex[:12]}"
@@ -118,7 +137,7 @@ class AdWarehouse:
         if partition:
             writer = writer.partitionBy(partition)
         writer.parquet(staging)
-        return self.spark.read.parquet(staging)
+        return self.spark.read.schema(rows.schema).parquet(staging)
 
     def _replace_months(self, name: str, rows: DataFrame) -> None:
         staged = self._stage(rows, "month")
