@@ -40,6 +40,8 @@ QUERIES = {
     "top_movers": market.top_movers,
     "converted_period_return": market.converted_period_return,
     "dividend_yield": market.dividend_yield,
+    "fx_rates_load": market.fx_rates_load,
+    "dividend_load": market.dividend_load,
     "build_dim_date": prices.build_dim_date,
     "build_dim_ticker": prices.build_dim_ticker,
     "duplicate_keys": prices.duplicate_keys,

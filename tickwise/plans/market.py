@@ -14,6 +14,7 @@ from tickwise.operators import cleaning
 from tickwise.operators import dividends as div_ops
 from tickwise.operators import fx as fx_ops
 from tickwise.sources import payloads
+from tickwise.session import new_work_dir
 from tickwise.sources.landed import read_table
 
 
@@ -174,8 +175,20 @@ def missing_trading_days(spark: SparkSession, folder: str) -> DataFrame:
     return bar_ops.missing_trading_days(canonical_bars(spark, folder))
 
 
+def quarantine_bar_violations(spark: SparkSession, bars: DataFrame, location: str) -> DataFrame:
+    """Write each cleaned bar breaking a bar rule, once per broken rule, to the
+    quarantine table at ``location`` (partitioned by rule) and return it."""
+    (bar_ops.bar_sanity_violations(bars)
+     .write.mode("append").partitionBy("rule").parquet(location))
+    return (spark.read.schema(
+        "ticker STRING, date DATE, o DOUBLE, h DOUBLE, l DOUBLE, c DOUBLE, v DOUBLE, vw DOUBLE, "
+        "rule STRING").parquet(location)
+        .select("ticker", "date", "rule", "o", "h", "l", "c", "v", "vw"))
+
+
 def bar_sanity_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return bar_ops.bar_sanity_violations(cleaned_bars(spark, folder))
+    return quarantine_bar_violations(spark, cleaned_bars(spark, folder),
+                                     new_work_dir(spark, "bar-quarantine"))
 
 
 def top_movers(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,3 +205,44 @@ def dividend_yield(spark: SparkSession, folder: str) -> DataFrame:
 
 def total_return_index(spark: SparkSession, folder: str) -> DataFrame:
     return div_ops.total_return_index(canonical_bars(spark, folder), dividends(spark, folder))
+
+
+# ---------------------------------------------------------------- loads
+
+def load_fx_rates(spark: SparkSession, fx: DataFrame, location: str) -> DataFrame:
+    """Write the clean long rate table of time series and latest snapshots.
+
+    Responses that are not ``ok`` are written apart to ``rejected_responses``;
+    exact repeats collapse while different rates of one day and pair stay.
+    """
+    parsed = payloads.parse_fx_responses(fx).persist()
+    try:
+        (payloads.rejected_responses(parsed)
+         .write.mode("append").parquet(f"{location}/rejected_responses"))
+        series = payloads.flatten_fx_series(fx, parsed=parsed).drop("response_id")
+        snapshots = payloads.flatten_fx_snapshot(fx).drop("response_id")
+        rates = cleaning.clean_fx(series.unionByName(snapshots))
+        rates.write.mode("overwrite").parquet(f"{location}/fx_rates")
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(f"{location}/fx_rates")
+
+
+def fx_rates_load(spark: SparkSession, folder: str) -> DataFrame:
+    return load_fx_rates(spark, fx_responses(spark, folder), new_work_dir(spark, "fx-rates"))
+
+
+def load_dividends(spark: SparkSession, pages: DataFrame, location: str) -> DataFrame:
+    """Write the typed dividend table; pages that are not ``ok`` go to
+    ``rejected_pages``, and a record repeated on a later page is stored once."""
+    parsed = payloads.parse_dividend_responses(pages)
+    payloads.rejected_responses(parsed).write.mode("append").parquet(
+        f"{location}/rejected_pages")
+    (div_ops.dividend_table(payloads.flatten_dividends(pages))
+     .write.mode("overwrite").parquet(f"{location}/dividends"))
+    return spark.read.parquet(f"{location}/dividends")
+
+
+def dividend_load(spark: SparkSession, folder: str) -> DataFrame:
+    return load_dividends(spark, dividend_responses(spark, folder),
+                          new_work_dir(spark, "dividends"))

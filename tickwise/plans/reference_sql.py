@@ -440,6 +440,26 @@ SELECT m.id, m.ticker, m.ex_dividend_date,
        CASE WHEN b.c <> 0 THEN m.cash_amount / b.c END AS yield
 FROM matched m LEFT JOIN canonical b ON b.ticker = m.ticker AND b.date = m.bar_date""")
 
+FX_RATES_LOAD_SQL = "WITH " + FX_ROWS_CTE + """,
+snapshots AS (
+  SELECT TRY_CAST(json_extract_string(j, '$.date') AS DATE) AS date,
+         coalesce(json_extract_string(j, '$.base'), base) AS base_currency,
+         r.key AS target_currency, TRY_CAST(r.value::VARCHAR AS DOUBLE) AS rate
+  FROM fx_labelled, json_each(json_extract(j, '$.rates')) AS r
+  WHERE endpoint = 'latest' AND outcome = 'ok'
+),
+rows AS (
+  SELECT date, base_currency, target_currency, rate FROM fx_series
+  UNION ALL SELECT * FROM snapshots
+)
+SELECT DISTINCT * FROM rows
+WHERE date IS NOT NULL AND base_currency IS NOT NULL AND target_currency IS NOT NULL
+  AND rate IS NOT NULL AND NOT isnan(rate)"""
+
+DIVIDEND_LOAD_SQL = "WITH " + DIVIDEND_TRIAGE_CTE + """
+SELECT DISTINCT""" + _DIVIDEND_FIELDS + """
+FROM div_labelled, json_each(json_extract(j, '$.results')) AS r WHERE outcome = 'ok'"""
+
 # ---------------------------------------------------------------- price star
 
 BUILD_DIM_DATE_SQL = MARKET_CTE + """
@@ -685,6 +705,8 @@ REFERENCE_SQL = {
     "top_movers": TOP_MOVERS_SQL,
     "converted_period_return": CONVERTED_PERIOD_RETURN_SQL,
     "dividend_yield": DIVIDEND_YIELD_SQL,
+    "fx_rates_load": FX_RATES_LOAD_SQL,
+    "dividend_load": DIVIDEND_LOAD_SQL,
     "build_dim_date": BUILD_DIM_DATE_SQL,
     "build_dim_ticker": BUILD_DIM_TICKER_SQL,
     "duplicate_keys": DUPLICATE_KEYS_SQL,

@@ -73,7 +73,8 @@ class FileTransport:
     part file inside), or 404 when there is none."""
 
     def __init__(self, root: str):
-        self.root = root.rstrip("/")
+        local = urllib.parse.urlparse(root).path if root.startswith("file:") else root
+        self.root = local.rstrip("/")
 
     def __call__(self, path: str, params: dict) -> tuple:
         folder = f"{self.root}/request_key={request_key(path, params)}"
