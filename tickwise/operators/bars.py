@@ -76,23 +76,18 @@ def latest_close(bars: DataFrame) -> DataFrame:
 def missing_trading_days(bars: DataFrame) -> DataFrame:
     """Calendar dates strictly between a ticker's first and last bar with no bar.
 
-    The calendar is every date with a bar of any ticker.  Calendar dates are
-    numbered once (a table bounded by the number of trading days); each
-    ticker's expected dates are generated by number and matched by equi-join,
-    so no range join or cross join is needed.
+    The calendar is every date with a bar of any ticker.  Each ticker's span
+    is expanded to its days with ``sequence``, kept where the calendar has the
+    day (a semi-join against the distinct bar dates, broadcast when proven
+    small) and matched against the ticker's own dates by an anti-join.  No
+    range join, cross join or global ordering is needed.
     """
-    calendar = (bars.select("date").distinct()
-                .withColumn("day_no", F.row_number().over(Window.orderBy("date"))))
-    calendar = maybe_broadcast(calendar)
+    calendar = maybe_broadcast(bars.select("date").distinct())
     spans = (bars.groupBy("ticker").agg(F.min("date").alias("first"), F.max("date").alias("last"))
-             .join(calendar.select(F.col("date").alias("first"), F.col("day_no").alias("first_no")),
-                   "first")
-             .join(calendar.select(F.col("date").alias("last"), F.col("day_no").alias("last_no")),
-                   "last"))
-    expected = (spans.where(F.col("last_no") - F.col("first_no") > 1)
-                .select("ticker", F.explode(F.sequence(F.col("first_no") + 1,
-                                                       F.col("last_no") - 1)).alias("day_no"))
-                .join(calendar, "day_no"))
+             .where(F.datediff("last", "first") > 1))
+    expected = (spans.select("ticker", F.explode(F.sequence(
+        F.date_add("first", 1), F.date_sub("last", 1))).alias("date"))
+        .join(calendar, "date", "left_semi"))
     present = bars.select("ticker", "date").distinct()
     return expected.join(present, ["ticker", "date"], "left_anti").select("ticker", "date")
 
