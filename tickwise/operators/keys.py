@@ -48,23 +48,27 @@ def number_in_order(df: DataFrame, order_cols: list[str], key_col: str,
 
 
 def number_by_buckets(df: DataFrame, key_col: str, start: int = 0,
-                      rows_per_bucket: int = 2_000_000) -> DataFrame:
+                      rows_per_bucket: int = 2_000_000, major: str | None = None) -> DataFrame:
     """Number rows ``start + 1 ... start + n`` in an order fixed by their content.
 
     Rows are spread over hash buckets of all their columns; bucket offsets
     come from per-bucket counts, and rows are numbered within a bucket in the
     order of all columns.  The bucket count follows the row count, so the same
-    input always gets the same keys.  Used for facts, which have no natural
-    order and may be far too many to sort in one task.  ``df`` is read three
-    times, so callers should persist it.
+    input always gets the same keys.  With ``major``, all rows of a smaller
+    ``major`` value get smaller keys, as if each value were loaded in turn.
+    Used for facts, which have no natural order and may be far too many to
+    sort in one task.  ``df`` is read three times, so callers should persist it.
     """
     total = df.count()
     buckets = max(1, math.ceil(total / rows_per_bucket))
     cols = df.columns
+    groups = [major] if major else []
     tagged = df.withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(buckets)))
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    within = Window.partitionBy("_bucket").orderBy(*cols)
-    return (tagged.join(F.broadcast(_offsets(counts, "_bucket")), "_bucket")
+    counts = tagged.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy(*groups, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    within = Window.partitionBy(*groups, "_bucket").orderBy(*cols)
+    return (tagged.join(F.broadcast(offsets.drop("_rows")), [*groups, "_bucket"])
             .withColumn(key_col, (F.lit(start) + F.col("_offset")
                                   + F.row_number().over(within)).cast("bigint"))
             .select(key_col, *cols))

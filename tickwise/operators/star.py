@@ -43,21 +43,28 @@ def ticker_members(rows: DataFrame) -> DataFrame:
 
 
 def currency_members(rows: DataFrame) -> DataFrame:
-    """One member per distinct conversion target in ``target_currency``."""
-    return (rows.select(F.col("target_currency").cast("string").alias("currency_code"))
-            .where("currency_code IS NOT NULL").distinct())
+    """One member per distinct conversion target in ``target_currency``, with
+    the ``load_order`` of its first load (0 without one)."""
+    order = F.col("load_order") if "load_order" in rows.columns else F.lit(0)
+    return (rows.select(F.col("target_currency").cast("string").alias("currency_code"),
+                        order.alias("load_order"))
+            .where("currency_code IS NOT NULL")
+            .groupBy("currency_code").agg(F.min("load_order").alias("load_order")))
 
 
 def fact_rows(converted: DataFrame, dim_date: DataFrame, dim_ticker: DataFrame,
-              dim_currency: DataFrame, target: str) -> DataFrame:
+              dim_currency: DataFrame, target: str | None = None) -> DataFrame:
     """Converted rows as facts keyed by the dimensions (without ``fact_key``).
 
     Each key comes from its dimension through a left join, so an unknown
-    date, ticker or currency gives a NULL key and the row stays.  ``year``
-    (of the bar date) is the partition column of the stored fact.
+    date, ticker or currency gives a NULL key and the row stays.  The
+    currency is ``target``, or each row's ``target_currency`` when ``target``
+    is None.  ``year`` (of the bar date) is the partition column of the
+    stored fact.
     """
+    currency = F.lit(target) if target is not None else F.col("target_currency")
     rows = converted.select(
-        "*", format_date_key("date").alias("_date_text"), F.lit(target).alias("_currency"))
+        "*", format_date_key("date").alias("_date_text"), currency.alias("_currency"))
     dates = maybe_broadcast(dim_date.select(F.col("date_key")))
     tickers = maybe_broadcast(dim_ticker.select("ticker_key", "ticker_symbol"))
     currencies = maybe_broadcast(dim_currency.select("currency_key", "currency_code"))
@@ -65,7 +72,7 @@ def fact_rows(converted: DataFrame, dim_date: DataFrame, dim_ticker: DataFrame,
              .join(dates, rows["_date_text"] == dates["date_key"], "left")
              .join(tickers, rows["ticker"] == tickers["ticker_symbol"], "left")
              .join(currencies, rows["_currency"] == currencies["currency_code"], "left"))
-    extra = [c for c in ("response_id", "fetched_at") if c in converted.columns]
+    extra = [c for c in ("response_id", "fetched_at", "load_order") if c in converted.columns]
     return keyed.select(
         "date_key", "ticker_key", "currency_key",
         F.col("converted_open").alias("open_price"),

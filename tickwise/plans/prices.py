@@ -39,7 +39,11 @@ def write_rejects(parsed: DataFrame, source: str, location: str) -> None:
 def load_price_warehouse(spark: SparkSession, bar_responses: DataFrame, fx_responses: DataFrame,
                          location: str, targets: Iterable[str] = ("EUR",),
                          mode: str = "append") -> PriceWarehouse:
-    """Load the warehouse at ``location`` for each target currency in turn."""
+    """Load the warehouse at ``location`` for the target currencies.
+
+    All targets are converted and loaded in one pass over the bars; keys come
+    out as if the targets were loaded one after another, in the given order.
+    """
     warehouse = PriceWarehouse(spark, location)
     warehouse.create()
     # each body is parsed once per load; triage, rejects and flattening share it
@@ -51,13 +55,17 @@ def load_price_warehouse(spark: SparkSession, bar_responses: DataFrame, fx_respo
         bars = cleaning.clean_bars(
             payloads.bar_records(bar_responses, parsed=parsed_bars).drop("response_id"))
         fx = cleaning.clean_fx(payloads.flatten_fx_series(fx_responses, parsed=parsed_fx))
-        for target in targets:
-            converted = converted_rows(bars, fx, target).persist()
-            try:
-                warehouse.load_dimensions(converted)
-                warehouse.load_facts(converted, target, mode)
-            finally:
-                converted.unpersist()
+        # all targets in one pass; load_order keeps keys as if loaded in turn
+        converted = None
+        for order, target in enumerate(targets):
+            rows = converted_rows(bars, fx, target).withColumn("load_order", F.lit(order))
+            converted = rows if converted is None else converted.unionByName(rows)
+        converted = converted.persist()
+        try:
+            warehouse.load_dimensions(converted)
+            warehouse.load_facts(converted, mode=mode)
+        finally:
+            converted.unpersist()
     finally:
         parsed_bars.unpersist()
         parsed_fx.unpersist()

@@ -97,17 +97,20 @@ class PriceWarehouse:
             new_codes = star.currency_members(converted).join(
                 self.table("dim_currency").select("currency_code"), "currency_code", "left_anti")
             start = self.max_key("dim_currency", "currency_key")
-            self.append("dim_currency",
-                        number_in_order(new_codes, ["currency_code"], "currency_key", start))
+            self.append("dim_currency", number_in_order(
+                new_codes, ["load_order", "currency_code"], "currency_key", start))
 
-    def keyed_facts(self, converted: DataFrame, target: str) -> DataFrame:
+    def keyed_facts(self, converted: DataFrame, target: str | None = None) -> DataFrame:
         return star.fact_rows(converted, self.table("dim_date"), self.table("dim_ticker"),
                               self.table("dim_currency"), target)
 
-    def load_facts(self, converted: DataFrame, target: str, mode: str = "append") -> None:
+    def load_facts(self, converted: DataFrame, target: str | None = None,
+                   mode: str = "append") -> None:
         """Append converted rows as facts with new keys after the stored ones.
 
-        ``append`` stores every row, so a rerun stores its rows again.
+        The currency is ``target``, or each row's ``target_currency``.  Rows
+        with a ``load_order`` column get keys as if each order were loaded in
+        turn.  ``append`` stores every row, so a rerun stores its rows again.
         ``new_only`` stores one row per date, ticker and currency key not yet
         stored (NULL keys compare equal): the row of the earliest-fetched
         response when ``fetched_at`` and ``response_id`` are present.
@@ -120,10 +123,13 @@ class PriceWarehouse:
             facts = facts.join(stored, cond, "left_anti")
         elif mode != "append":
             raise ValueError(f"unknown load mode {mode!r}")
-        facts = facts.select(*FACT_GRAIN, *star.FACT_MEASURES, "year").persist()
+        major = "load_order" if "load_order" in facts.columns else None
+        facts = facts.select(*FACT_GRAIN, *star.FACT_MEASURES, "year",
+                             *([major] if major else [])).persist()
         try:
             start = self.max_key("fact_stock_prices", "fact_key")
-            self.append("fact_stock_prices", number_by_buckets(facts, "fact_key", start))
+            self.append("fact_stock_prices",
+                        number_by_buckets(facts, "fact_key", start, major=major))
         finally:
             facts.unpersist()
 
