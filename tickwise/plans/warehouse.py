@@ -116,9 +116,17 @@ class PriceWarehouse:
         response when ``fetched_at`` and ``response_id`` are present.
         """
         facts = self.keyed_facts(converted, target)
+        cached = []
         if mode == "new_only":
-            facts = self._first_per_grain(facts)
-            stored = self.table("fact_stock_prices").select(*FACT_GRAIN)
+            facts = self._first_per_grain(facts).persist()
+            cached.append(facts)
+            # the stored side is cut to the years of the new rows (a short list),
+            # since partition pruning does not reach through an anti-join
+            years = [r[0] for r in facts.select("year").distinct().collect()]
+            kept_years = F.col("year").isin([y for y in years if y is not None])
+            if None in years:
+                kept_years = kept_years | F.col("year").isNull()
+            stored = (self.table("fact_stock_prices").where(kept_years).select(*FACT_GRAIN))
             cond = [facts[c].eqNullSafe(stored[c]) for c in FACT_GRAIN]
             facts = facts.join(stored, cond, "left_anti")
         elif mode != "append":
@@ -126,12 +134,14 @@ class PriceWarehouse:
         major = "load_order" if "load_order" in facts.columns else None
         facts = facts.select(*FACT_GRAIN, *star.FACT_MEASURES, "year",
                              *([major] if major else [])).persist()
+        cached.append(facts)
         try:
             start = self.max_key("fact_stock_prices", "fact_key")
             self.append("fact_stock_prices",
                         number_by_buckets(facts, "fact_key", start, major=major))
         finally:
-            facts.unpersist()
+            for frame in cached:
+                frame.unpersist()
 
     @staticmethod
     def _first_per_grain(facts: DataFrame) -> DataFrame:

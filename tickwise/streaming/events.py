@@ -44,7 +44,12 @@ def event_batch_writer(spark: SparkSession, location: str,
             fresh = (ev.first_deliveries(ev.on_time_rows(batch, lateness_seconds))
                      .withColumn("event_date", utc_date("occurred_at")))
             if path_exists(spark, stored_path):
-                stored = spark.read.parquet(stored_path).select("event_date", "event_id")
+                # partition pruning does not reach through an anti-join, so the
+                # stored side is cut to the batch's dates (a short list) first
+                dates = [r[0] for r in fresh.select("event_date").distinct().collect()]
+                stored = (spark.read.parquet(stored_path)
+                          .where(F.col("event_date").isin(dates))
+                          .select("event_date", "event_id"))
                 fresh = fresh.join(stored, ["event_date", "event_id"], "left_anti")
             out = transform(fresh) if transform else fresh
             out.write.mode("append").partitionBy("event_date").parquet(stored_path)
