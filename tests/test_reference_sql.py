@@ -64,9 +64,13 @@ QUERIES = {
     "enrich_events": events.enrich_events,
     "store_events": events.store_events,
     "ingest_events": events.ingest_events,
+    "event_tracking_stream": events.event_tracking_stream,
+    "answer_quote_lookups": events.answer_quote_lookups,
     "windowed_event_counts": events.windowed_event_counts,
     "backfill_plan": sources.backfill_plan,
     "flatfile_inventory": sources.flatfile_inventory,
+    "backfill_gaps": sources.backfill_gaps,
+    "response_health": sources.response_health,
 }
 FOLDERS = ["sf0.01", "odd"]
 

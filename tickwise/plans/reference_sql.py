@@ -638,6 +638,30 @@ FROM ingested"""
 
 INGEST_EVENTS_SQL = INGEST_CTE + "\nSELECT * FROM ingested"
 
+EVENT_TRACKING_STREAM_SQL = INGEST_CTE + "," + ADS_CTE.replace("WITH restated", "restated", 1) + """
+SELECT e.event_id, CAST(e.occurred_at AT TIME ZONE 'UTC' AS DATE) AS event_date, e.account_id,
+       e.anon_id, e.user_id, e.event_type, e.occurred_at, e.received_at, e.campaign_id, e.ticker,
+       e.quote_date, e.currency, e.page_url, e.referrer, e.user_agent,
+       sha256('pepper-for-tests' || e.ip) AS ip_hash,
+       sha256('pepper-for-tests' || lower(regexp_replace(e.email, '^\\s+|\\s+$', '', 'g')))
+         AS email_hash,
+       e.amount_micros, e.props, c.campaign_name, c.account_id AS campaign_account_id
+FROM ingested e LEFT JOIN campaigns c ON e.campaign_id = c.campaign_id"""
+
+_QUOTES_ALL_CURRENCIES = """,
+usd_rates AS (
+  SELECT date, base_currency, target_currency, rate FROM clean_fx
+  WHERE base_currency = 'USD' AND target_currency IN ('EUR', 'GBP')
+),
+quotes AS (
+  SELECT strftime(b.date, '%Y-%m-%d') AS date_key, b.ticker AS ticker_symbol,
+         k.code AS currency_code, b.c * r.rate AS close_price, coalesce(r.rate, 1.0) AS fx_rate
+  FROM clean_bars b CROSS JOIN (VALUES ('EUR'), ('GBP')) AS k(code)
+  LEFT JOIN usd_rates r ON r.date = b.date AND r.target_currency = k.code
+  UNION ALL
+  SELECT strftime(date, '%Y-%m-%d'), ticker, 'USD', c * 1.0, 1.0 FROM clean_bars
+)"""
+
 WINDOWED_EVENT_COUNTS_SQL = INGEST_CTE + """
 SELECT time_bucket(INTERVAL 5 MINUTE, occurred_at, TIMESTAMPTZ '1970-01-01 00:00:00+00')
          AS window_start, event_type, count(*) AS events
@@ -676,6 +700,59 @@ SELECT CASE WHEN len(parts) >= 2 THEN parts[1] || '/' || parts[2] ELSE object_ke
        max(last_modified) AS last_modified
 FROM files GROUP BY 1, 2"""
 
+BACKFILL_GAPS_SQL = "WITH " + BAR_TRIAGE_CTE + "," + BACKFILL_PLAN_SQL.strip()[5:].replace(
+    "\nSELECT ticker, chunk_start, least", ",\nplanned AS (SELECT ticker, chunk_start, least", 1
+) + """),
+covered AS (
+  SELECT DISTINCT upper(regexp_replace(b.ticker, '^\\s+|\\s+$', '', 'g')) AS ticker,
+         CAST(unnest(generate_series(r.range_start, r.range_end, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM bars_labelled b JOIN bar_responses r USING (response_id) WHERE b.outcome = 'ok'
+),
+days AS (
+  SELECT ticker, chunk_start,
+         CAST(unnest(generate_series(chunk_start, chunk_end, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM planned
+),
+missing AS (
+  SELECT d.ticker, d.chunk_start, count(*) AS missing_days FROM days d
+  WHERE NOT EXISTS (SELECT 1 FROM covered c WHERE c.ticker = d.ticker AND c.day = d.day)
+  GROUP BY ALL
+)
+SELECT p.ticker, p.chunk_start, p.chunk_end, p.path, m.missing_days
+FROM planned p JOIN missing m USING (ticker, chunk_start)"""
+
+RESPONSE_HEALTH_SQL = ("WITH " + BAR_TRIAGE_CTE + "," + FX_TRIAGE_CTE[1:] + ","
+                       + DIVIDEND_TRIAGE_CTE[1:] + """,
+fetched AS (
+  SELECT 'bars' AS source, response_id, fetched_at FROM bar_responses
+  UNION ALL SELECT 'fx', response_id, fetched_at FROM fx_responses
+  UNION ALL SELECT 'dividends', response_id, fetched_at FROM dividend_responses
+),
+labels AS (
+  SELECT 'bars' AS source, response_id, outcome FROM bars_labelled
+  UNION ALL SELECT 'fx', response_id, outcome FROM fx_labelled
+  UNION ALL SELECT 'dividends', response_id, outcome FROM div_labelled
+),
+counts AS (
+  SELECT source, strftime(fetched_at AT TIME ZONE 'UTC', '%Y-%m') AS month, outcome,
+         count(*) AS responses
+  FROM labels JOIN fetched USING (source, response_id) GROUP BY ALL
+)
+SELECT *, responses / sum(responses) OVER (PARTITION BY source, month) AS share FROM counts""")
+
+ANSWER_QUOTE_LOOKUPS_SQL = (MARKET_CTE + _QUOTES_ALL_CURRENCIES + "," + INGEST_CTE.replace(
+    "\nWITH on_time", "\non_time", 1) + """,
+lookups AS (
+  SELECT event_id, upper(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g')) AS ticker, quote_date,
+         upper(currency) AS currency
+  FROM ingested WHERE event_type = 'quote_lookup'
+)
+SELECT l.event_id, l.ticker, l.quote_date, l.currency, q.ticker_symbol IS NOT NULL AS found,
+       q.close_price, q.fx_rate
+FROM lookups l LEFT JOIN quotes q
+  ON q.ticker_symbol = l.ticker AND q.date_key = strftime(l.quote_date, '%Y-%m-%d')
+ AND q.currency_code = l.currency""")
+
 REFERENCE_SQL = {
     "triage_responses": TRIAGE_RESPONSES_SQL,
     "flatten_daily_bars": FLATTEN_DAILY_BARS_SQL,
@@ -729,9 +806,65 @@ REFERENCE_SQL = {
     "enrich_events": ENRICH_EVENTS_SQL,
     "store_events": STORE_EVENTS_SQL,
     "ingest_events": INGEST_EVENTS_SQL,
-    "event_tracking_stream": None,
+    "event_tracking_stream": EVENT_TRACKING_STREAM_SQL,
+    "answer_quote_lookups": ANSWER_QUOTE_LOOKUPS_SQL,
     "windowed_event_counts": WINDOWED_EVENT_COUNTS_SQL,
     "backfill_plan": BACKFILL_PLAN_SQL,
     "flatfile_inventory": FLATFILE_INVENTORY_SQL,
+    "backfill_gaps": BACKFILL_GAPS_SQL,
+    "response_health": RESPONSE_HEALTH_SQL,
 }
+BACKFILL_GAPS_SQL = "WITH " + BAR_TRIAGE_CTE + "," + BACKFILL_PLAN_SQL.strip()[5:].replace(
+    "\nSELECT ticker, chunk_start, least", ",\nplanned AS (SELECT ticker, chunk_start, least", 1
+) + """),
+covered AS (
+  SELECT DISTINCT upper(regexp_replace(b.ticker, '^\\s+|\\s+$', '', 'g')) AS ticker,
+         CAST(unnest(generate_series(r.range_start, r.range_end, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM bars_labelled b JOIN bar_responses r USING (response_id) WHERE b.outcome = 'ok'
+),
+days AS (
+  SELECT ticker, chunk_start,
+         CAST(unnest(generate_series(chunk_start, chunk_end, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM planned
+),
+missing AS (
+  SELECT d.ticker, d.chunk_start, count(*) AS missing_days FROM days d
+  WHERE NOT EXISTS (SELECT 1 FROM covered c WHERE c.ticker = d.ticker AND c.day = d.day)
+  GROUP BY ALL
+)
+SELECT p.ticker, p.chunk_start, p.chunk_end, p.path, m.missing_days
+FROM planned p JOIN missing m USING (ticker, chunk_start)"""
+
+RESPONSE_HEALTH_SQL = ("WITH " + BAR_TRIAGE_CTE + "," + FX_TRIAGE_CTE[1:] + ","
+                       + DIVIDEND_TRIAGE_CTE[1:] + """,
+fetched AS (
+  SELECT 'bars' AS source, response_id, fetched_at FROM bar_responses
+  UNION ALL SELECT 'fx', response_id, fetched_at FROM fx_responses
+  UNION ALL SELECT 'dividends', response_id, fetched_at FROM dividend_responses
+),
+labels AS (
+  SELECT 'bars' AS source, response_id, outcome FROM bars_labelled
+  UNION ALL SELECT 'fx', response_id, outcome FROM fx_labelled
+  UNION ALL SELECT 'dividends', response_id, outcome FROM div_labelled
+),
+counts AS (
+  SELECT source, strftime(fetched_at AT TIME ZONE 'UTC', '%Y-%m') AS month, outcome,
+         count(*) AS responses
+  FROM labels JOIN fetched USING (source, response_id) GROUP BY ALL
+)
+SELECT *, responses / sum(responses) OVER (PARTITION BY source, month) AS share FROM counts""")
+
+ANSWER_QUOTE_LOOKUPS_SQL = (MARKET_CTE + _QUOTES_ALL_CURRENCIES + "," + INGEST_CTE.replace(
+    "\nWITH on_time", "\non_time", 1) + """,
+lookups AS (
+  SELECT event_id, upper(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g')) AS ticker, quote_date,
+         upper(currency) AS currency
+  FROM ingested WHERE event_type = 'quote_lookup'
+)
+SELECT l.event_id, l.ticker, l.quote_date, l.currency, q.ticker_symbol IS NOT NULL AS found,
+       q.close_price, q.fx_rate
+FROM lookups l LEFT JOIN quotes q
+  ON q.ticker_symbol = l.ticker AND q.date_key = strftime(l.quote_date, '%Y-%m-%d')
+ AND q.currency_code = l.currency""")
+
 REFERENCE_SQL = {k: v for k, v in REFERENCE_SQL.items() if v}

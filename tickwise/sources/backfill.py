@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.text import normalize_symbol
+from tickwise.sources.payloads import parse_bar_responses
 
 BAR_PATH_PREFIX = "/aggs/ticker/"
 
@@ -36,3 +37,23 @@ def plan_backfill(watchlist: DataFrame, chunk_days: int = 91,
                     F.date_format("chunk_start", "yyyy-MM-dd"), F.lit("/"),
                     F.date_format("chunk_end", "yyyy-MM-dd"))
     return chunks.select("ticker", "chunk_start", "chunk_end", path.alias("path"))
+
+
+def backfill_gaps(plan: DataFrame, responses: DataFrame) -> DataFrame:
+    """Chunks of a backfill plan with days that no ``ok`` bar response covers.
+
+    A day is covered when a response triaged ``ok`` for the same symbol
+    (trimmed and upper-cased) requested a range holding that day.  Days are
+    expanded per ticker, a number bounded by the calendar, and matched by
+    equi-joins.  Columns: the plan's, plus ``missing_days``.
+    """
+    covered = (parse_bar_responses(responses).where(F.col("outcome") == "ok")
+               .select(normalize_symbol("ticker").alias("ticker"),
+                       F.explode(F.sequence("range_start", "range_end")).alias("day"))
+               .distinct())
+    days = plan.select("ticker", "chunk_start", F.explode(
+        F.sequence("chunk_start", "chunk_end")).alias("day"))
+    missing = (days.join(covered, ["ticker", "day"], "left_anti")
+               .groupBy("ticker", "chunk_start")
+               .agg(F.count(F.lit(1)).alias("missing_days")))
+    return plan.join(missing, ["ticker", "chunk_start"]).select(*plan.columns, "missing_days")

@@ -19,10 +19,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.dates import epoch_ms_to_date, parse_date
+from tickwise.functions.dates import epoch_ms_to_date, month_key, parse_date, utc_date
 
 MALFORMED = "_malformed"
 _PARSE_OPTIONS = {"columnNameOfCorruptRecord": MALFORMED}
@@ -244,3 +244,18 @@ def summarize_responses(bars: DataFrame, dividends: DataFrame) -> DataFrame:
     """Status, request id and result count of every bar and dividend response."""
     return _summary(parse_bar_responses(bars), "bars").unionByName(
         _summary(parse_dividend_responses(dividends), "dividends"))
+
+
+def response_health(bars: DataFrame, fx: DataFrame, dividends: DataFrame) -> DataFrame:
+    """Landed responses per source, UTC month of fetch and outcome, with the
+    share of the source's responses of that month."""
+    def labelled(parsed: DataFrame, source: str) -> DataFrame:
+        return parsed.select(F.lit(source).alias("source"),
+                             month_key(utc_date("fetched_at")).alias("month"), "outcome")
+
+    rows = (labelled(parse_bar_responses(bars), "bars")
+            .unionByName(labelled(parse_fx_responses(fx), "fx"))
+            .unionByName(labelled(parse_dividend_responses(dividends), "dividends")))
+    counts = rows.groupBy("source", "month", "outcome").agg(F.count(F.lit(1)).alias("responses"))
+    total = F.sum("responses").over(Window.partitionBy("source", "month"))
+    return counts.withColumn("share", F.col("responses") / total)
