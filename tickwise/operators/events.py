@@ -61,8 +61,23 @@ def first_deliveries(events: DataFrame) -> DataFrame:
             .select("event_id", *[F.col(f"e.{c}").alias(c) for c in columns]))
 
 
-def ingest(events: DataFrame, lateness_seconds: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:
-    """On-time rows, one per event: the batch form of the ingest stream."""
+def ingest(events: DataFrame, lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
+           columns: list[str] | None = None) -> DataFrame:
+    """On-time rows, one per event: the batch form of the ingest stream.
+
+    With ``columns``, only those columns (and the event id and both clocks)
+    are carried through the de-duplication shuffle, which matters when the
+    rows hold long URLs and property blobs a query does not need.  Copies
+    received at the same instant are identical, so the chosen row is the
+    same; only if such copies differed outside ``columns`` could another of
+    them be kept.
+    """
+    if columns is not None:
+        keep = ["event_id", *[c for c in events.columns if c in columns and c != "event_id"]]
+        for clock in ("occurred_at", "received_at"):
+            if clock not in keep:
+                keep.append(clock)
+        events = events.select(*keep)
     return first_deliveries(on_time_rows(events, lateness_seconds)).select(*events.columns)
 
 

@@ -27,8 +27,8 @@ def raw_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "track_events")
 
 
-def ingested(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.ingest(raw_events(spark, folder))
+def ingested(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    return ev.ingest(raw_events(spark, folder), columns=columns)
 
 
 def campaigns(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,11 +94,12 @@ def store_events(spark: SparkSession, folder: str, secret: str = ev.DEFAULT_SECR
 
 
 def enrich_events(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.enrich(ingested(spark, folder), campaigns(spark, folder)).select(*ENRICHED_COLUMNS)
+    events = ingested(spark, folder, ["received_at", "event_type", "account_id", "campaign_id"])
+    return ev.enrich(events, campaigns(spark, folder)).select(*ENRICHED_COLUMNS)
 
 
 def event_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.sessions(ingested(spark, folder))
+    return ev.sessions(ingested(spark, folder, ["anon_id", "occurred_at", "campaign_id"]))
 
 
 def event_arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +107,7 @@ def event_arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_daily_users(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.approx_daily_users(ingested(spark, folder))
+    return ev.approx_daily_users(ingested(spark, folder, ["account_id", "anon_id"]))
 
 
 def approx_delivery_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,15 +115,17 @@ def approx_delivery_delay_quantiles(spark: SparkSession, folder: str) -> DataFra
 
 
 def top_lookup_tickers(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.top_lookup_tickers(ingested(spark, folder))
+    return ev.top_lookup_tickers(ingested(spark, folder, ["event_type", "ticker"]))
 
 
 def campaign_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.last_click_attribution(ingested(spark, folder))
+    return ev.last_click_attribution(ingested(
+        spark, folder, ["anon_id", "event_type", "campaign_id", "amount_micros"]))
 
 
 def campaign_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.campaign_funnel(ingested(spark, folder))
+    return ev.campaign_funnel(ingested(
+        spark, folder, ["anon_id", "event_type", "campaign_id", "amount_micros"]))
 
 
 def answer_quotes(lookups: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -145,7 +148,8 @@ def answer_quotes(lookups: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def answer_quote_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every tracked quote lookup from a warehouse loaded for EUR, GBP and USD."""
-    lookups = ingested(spark, folder).where(F.col("event_type") == "quote_lookup")
+    lookups = (ingested(spark, folder, ["event_type", "ticker", "quote_date", "currency"])
+               .where(F.col("event_type") == "quote_lookup"))
     warehouse = load_from_folder(spark, folder, ("EUR", "GBP", "USD"))
     return answer_quotes(lookups, warehouse.quotes())
 
