@@ -48,11 +48,13 @@ def test_outcomes_follow_the_first_rule_that_holds(spark):
     rows = [("A", 200, ok, None), ("B", 200, '{"status":"OK","results":[]}', None),
             ("C", 200, '{"status":"OK"}', None), ("D", 200, '{"results":[{"o":1', None),
             ("E", 429, '{"status":"ERROR"}', "too many"), ("F", 200, '{"results":{"o":1}}', None),
-            ("G", 200, "[1, 2]", None), ("H", 200, '{"results":[{"o":1}]} trailing', None)]
+            ("G", 200, "[1, 2]", None), ("H", 200, '{"results":[{"o":1}]} trailing', None),
+            ("I", 200, ok + "\n", None)]
     labels = {r.response_id: r.outcome for r in
               payloads.triage_responses(bars=bar_response(spark, rows)).collect()}
     assert labels == {0: "ok", 1: "no_results", 2: "no_results", 3: "malformed",
-                      4: "http_error", 5: "no_results", 6: "malformed", 7: "malformed"}
+                      4: "http_error", 5: "no_results", 6: "malformed", 7: "malformed",
+                      8: "ok"}
 
 
 def test_delayed_status_keeps_rows_and_missing_vwap_is_null(spark):

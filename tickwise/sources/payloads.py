@@ -54,7 +54,7 @@ def _well_formed(body: Column, env: Column) -> Column:
     """True when the body is one complete JSON object."""
     return F.coalesce(
         body.isNotNull() & env.isNotNull() & env[MALFORMED].isNull()
-        & F.rtrim(body).endswith("}"),
+        & F.rtrim(body, F.lit(" \t\r\n")).endswith("}"),
         F.lit(False))
 
 
