@@ -141,3 +141,12 @@ def test_restriction_is_exact_and_inclusive(spark):
     assert cleaning.restrict_range_and_symbols(df, ["A"], "2023-01-01", "2023-01-03").count() == 2
     assert cleaning.restrict_range_and_symbols(df, [], "2023-01-01", "2023-01-03").count() == 0
     assert cleaning.restrict_range_and_symbols(df, ["A"], "2023-01-03", "2023-01-01").count() == 0
+
+
+def test_strict_date_parsing_fails_where_lenient_parsing_gives_null(spark):
+    from tickwise.functions import parse_date, parse_date_strict
+
+    df = spark.createDataFrame([("2024-02-30",)], "d STRING")
+    assert df.select(parse_date("d")).first()[0] is None
+    with pytest.raises(Exception):
+        df.select(parse_date_strict("d")).collect()

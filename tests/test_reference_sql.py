@@ -39,6 +39,7 @@ QUERIES = {
     "bar_sanity_violations": market.bar_sanity_violations,
     "top_movers": market.top_movers,
     "converted_period_return": market.converted_period_return,
+    "ticker_coverage": market.ticker_coverage,
     "dividend_yield": market.dividend_yield,
     "fx_rates_load": market.fx_rates_load,
     "dividend_load": market.dividend_load,

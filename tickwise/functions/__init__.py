@@ -2,10 +2,12 @@
 functions, so they stay inside whole-stage code generation."""
 
 from tickwise.functions.dates import (
+    date_parts,
     epoch_ms_to_date,
     format_date_key,
     month_key,
     parse_date,
+    parse_date_strict,
     utc_date,
 )
 from tickwise.functions.text import normalize_symbol, pseudonym, trim_space
@@ -16,6 +18,8 @@ __all__ = [
     "format_date_key",
     "month_key",
     "parse_date",
+    "parse_date_strict",
+    "date_parts",
     "utc_date",
     "normalize_symbol",
     "pseudonym",

@@ -33,6 +33,18 @@ def parse_date(text: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
     return F.try_to_date(_col(text), fmt)
 
 
+def parse_date_strict(text: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
+    """Text to date; text that is not a real date in ``fmt`` fails the query
+    (under ANSI mode, Spark's default)."""
+    return F.to_date(_col(text), fmt)
+
+
+def date_parts(d: Column | str) -> list[Column]:
+    """Year, month and day of month of a date, as ``year, month, day``."""
+    return [F.year(_col(d)).alias("year"), F.month(_col(d)).alias("month"),
+            F.dayofmonth(_col(d)).alias("day")]
+
+
 def format_date_key(d: Column | str) -> Column:
     """Date as ``yyyy-MM-dd`` text, the key of the date dimension."""
     return F.date_format(_col(d), "yyyy-MM-dd")

@@ -158,3 +158,26 @@ def converted_period_return(bars: DataFrame, fx: DataFrame, year: int = 2025,
             .where(F.col("n") >= 2))
     return ends.select("ticker", "currency", "first_date", "last_date",
                        (F.try_divide(F.col("last_value"), F.col("first_value")) - 1).alias("ret"))
+
+
+def ticker_coverage(bars: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per ticker: first and last bar date, dates with a bar, calendar dates
+    missing between them, and the responses fetched and failed for it.
+
+    ``bars`` are canonical bars; ``labels`` are triaged bar responses with
+    ``ticker`` and ``outcome``.  Tickers are compared exactly.
+    """
+    spans = bars.groupBy("ticker").agg(F.min("date").alias("first_date"),
+                                       F.max("date").alias("last_date"),
+                                       F.count(F.lit(1)).alias("bar_days"))
+    gaps = missing_trading_days(bars).groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("missing_days"))
+    fetched = labels.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count_if(F.col("outcome") != "ok").alias("failed_responses"))
+    return (spans.join(gaps, "ticker", "left").join(fetched, "ticker", "full_outer")
+            .select("ticker", "first_date", "last_date",
+                    F.coalesce("bar_days", F.lit(0)).alias("bar_days"),
+                    F.coalesce("missing_days", F.lit(0)).alias("missing_days"),
+                    F.coalesce("responses", F.lit(0)).alias("responses"),
+                    F.coalesce("failed_responses", F.lit(0)).alias("failed_responses")))

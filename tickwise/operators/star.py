@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.dates import format_date_key
+from tickwise.functions.dates import date_parts, format_date_key
 from tickwise.operators.sizing import maybe_broadcast
 
 DIM_DATE_SCHEMA = "date_key STRING, year INT, month INT, day INT"
@@ -30,9 +30,7 @@ def date_members(rows: DataFrame) -> DataFrame:
     """One member per distinct non-NULL date: ``date_key, year, month, day``."""
     dates = rows.select(F.col("date").cast("date").alias("date")).where("date IS NOT NULL")
     return dates.distinct().select(format_date_key("date").alias("date_key"),
-                                   F.year("date").alias("year"),
-                                   F.month("date").alias("month"),
-                                   F.dayofmonth("date").alias("day"))
+                                   *date_parts("date"))
 
 
 def ticker_members(rows: DataFrame) -> DataFrame:

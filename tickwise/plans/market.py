@@ -195,6 +195,12 @@ def top_movers(spark: SparkSession, folder: str) -> DataFrame:
     return bar_ops.top_movers(bar_ops.daily_returns(canonical_bars(spark, folder)))
 
 
+def ticker_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars, gaps and fetch failures per requested ticker."""
+    labels = payloads.parse_bar_responses(bar_responses(spark, folder)).select("ticker", "outcome")
+    return bar_ops.ticker_coverage(canonical_bars(spark, folder), labels)
+
+
 def converted_period_return(spark: SparkSession, folder: str) -> DataFrame:
     return bar_ops.converted_period_return(canonical_bars(spark, folder), cleaned_fx(spark, folder))
 

@@ -402,6 +402,25 @@ down AS (
 )
 SELECT * FROM up WHERE rank <= 5 UNION ALL SELECT * FROM down WHERE rank <= 5"""
 
+TICKER_COVERAGE_SQL = MARKET_CTE + """,
+cal AS (SELECT DISTINCT date FROM canonical),
+spans AS (SELECT ticker, min(date) AS first_date, max(date) AS last_date, count(*) AS bar_days
+          FROM canonical GROUP BY 1),
+gaps AS (
+  SELECT s.ticker, count(*) AS missing_days FROM spans s
+  JOIN cal c ON c.date > s.first_date AND c.date < s.last_date
+  WHERE NOT EXISTS (SELECT 1 FROM canonical b WHERE b.ticker = s.ticker AND b.date = c.date)
+  GROUP BY 1
+),
+fetched AS (SELECT ticker, count(*) AS responses,
+                   count(*) FILTER (WHERE outcome <> 'ok') AS failed_responses
+            FROM bars_labelled GROUP BY 1)
+SELECT coalesce(s.ticker, f.ticker) AS ticker, s.first_date, s.last_date,
+       coalesce(s.bar_days, 0) AS bar_days, coalesce(g.missing_days, 0) AS missing_days,
+       coalesce(f.responses, 0) AS responses, coalesce(f.failed_responses, 0) AS failed_responses
+FROM spans s LEFT JOIN gaps g ON s.ticker = g.ticker
+FULL OUTER JOIN fetched f ON s.ticker = f.ticker"""
+
 CONVERTED_PERIOD_RETURN_SQL = MARKET_CTE + """,
 single AS (
   SELECT date, target_currency AS currency, min(rate) AS rate FROM clean_fx
@@ -781,6 +800,7 @@ REFERENCE_SQL = {
     "bar_sanity_violations": BAR_SANITY_VIOLATIONS_SQL,
     "top_movers": TOP_MOVERS_SQL,
     "converted_period_return": CONVERTED_PERIOD_RETURN_SQL,
+    "ticker_coverage": TICKER_COVERAGE_SQL,
     "dividend_yield": DIVIDEND_YIELD_SQL,
     "fx_rates_load": FX_RATES_LOAD_SQL,
     "dividend_load": DIVIDEND_LOAD_SQL,
