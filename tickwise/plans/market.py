@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.functions.text import normalize_symbol
 from tickwise.operators import bars as bar_ops
 from tickwise.operators import cleaning
 from tickwise.operators import dividends as div_ops
@@ -135,10 +136,11 @@ def restrict_range_and_symbols(spark: SparkSession, folder: str,
                                tickers: tuple[str, ...] | None = None,
                                start: str = "2024-01-01", end: str = "2024-12-31") -> DataFrame:
     """Bars of a set of tickers in a date range.  Without a ticker set, the
-    symbols of the watchlist as typed are used."""
+    watchlist's symbols, trimmed and upper-cased, are the set."""
     bars = cleaned_bars(spark, folder)
     if tickers is None:
-        watch = read_table(spark, folder, "watchlist").select("ticker").distinct()
+        watch = (read_table(spark, folder, "watchlist")
+                 .select(normalize_symbol("ticker").alias("ticker")).distinct())
         kept = bars.join(watch, "ticker", "left_semi")
         return kept.where(F.col("date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
                           ).select(*cleaning.BAR_COLUMNS)

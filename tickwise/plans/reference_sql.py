@@ -326,6 +326,11 @@ SELECT target_currency, strftime(date, '%Y-%m') AS month, count(*) AS n_returns,
        stddev_samp(r) AS stdev
 FROM rets WHERE r IS NOT NULL GROUP BY ALL"""
 
+RESTRICT_RANGE_AND_SYMBOLS_SQL = MARKET_CTE + """
+SELECT * FROM clean_bars
+WHERE ticker IN (SELECT upper(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g')) FROM watchlist)
+  AND date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'"""
+
 EARLIEST_BARS_SQL = MARKET_CTE + """,
 per_day AS (SELECT ticker, date, count(*) AS n FROM clean_bars GROUP BY ALL),
 kept AS (
@@ -519,6 +524,12 @@ FROM restated r LEFT JOIN history h
   ON r.campaign_id = h.campaign_id AND h.valid_from <= r.hour_start
  AND (h.valid_to IS NULL OR r.hour_start < h.valid_to)"""
 
+AD_WAREHOUSE_LOAD_SQL = ADS_CTE + """
+SELECT d.campaign_id, d.stat_date, d.account_id, c.account_name, d.subaccount_id,
+       c.subaccount_name, c.campaign_name, d.impressions, d.clicks, d.conversions,
+       d.spend_micros, d.conversion_value_micros, d.currency, d.source
+FROM days d LEFT JOIN campaigns c ON d.campaign_id = c.campaign_id"""
+
 CAMPAIGN_DAILY_KPIS_SQL = ADS_CTE + """
 SELECT campaign_id, stat_date, currency, impressions, clicks, conversions, spend_micros,
        CASE WHEN impressions <> 0 THEN clicks / impressions END AS ctr,
@@ -791,6 +802,7 @@ REFERENCE_SQL = {
     "fill_fx_gaps": FILL_FX_GAPS_SQL,
     "fx_volatility": FX_VOLATILITY_SQL,
     "earliest_bars": EARLIEST_BARS_SQL,
+    "restrict_range_and_symbols": RESTRICT_RANGE_AND_SYMBOLS_SQL,
     "canonical_daily_bars": CANONICAL_DAILY_BARS_SQL,
     "daily_returns": DAILY_RETURNS_SQL,
     "moving_average_close": MOVING_AVERAGE_CLOSE_SQL,
@@ -814,6 +826,7 @@ REFERENCE_SQL = {
     "scd2_history": SCD2_HISTORY_SQL,
     "ad_attributes_on_fact": AD_ATTRIBUTES_ON_FACT_SQL,
     "campaign_daily_kpis": CAMPAIGN_DAILY_KPIS_SQL,
+    "ad_warehouse_load": AD_WAREHOUSE_LOAD_SQL,
     "account_rollup": ACCOUNT_ROLLUP_SQL,
     "hourly_daily_reconciliation": HOURLY_DAILY_RECONCILIATION_SQL,
     "campaign_spend_pacing": CAMPAIGN_SPEND_PACING_SQL,
