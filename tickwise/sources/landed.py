@@ -32,13 +32,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Read one landed table as a file stream.
 
     A table kept as a folder of part files is streamed as that folder; a
     table kept as one file is streamed from ``folder`` with a file-name
-    filter.  Either way new files are picked up as they land.  The schema is
-    taken from the current table so the stream starts without inference.
+    filter.  Either way new files are picked up as they land, at most
+    ``max_files_per_trigger`` per micro-batch, so a first run over a large
+    backlog proceeds in bounded batches.  The schema is taken from the
+    current table so the stream starts without inference.
     """
     path = table_path(folder, name)
     current = spark.read.parquet(path)
