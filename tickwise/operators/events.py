@@ -81,16 +81,18 @@ def ingest(events: DataFrame, lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
     return first_deliveries(on_time_rows(events, lateness_seconds)).select(*events.columns)
 
 
-def pseudonymise(events: DataFrame, secret: str = DEFAULT_SECRET) -> DataFrame:
+def pseudonymise(events: DataFrame, secret: str = DEFAULT_SECRET,
+                 extra: tuple[str, ...] = ()) -> DataFrame:
     """Events as stored: ``event_date`` added, ip and e-mail replaced by keyed
-    SHA-256 pseudonyms (e-mail trimmed and lower-cased first)."""
+    SHA-256 pseudonyms (e-mail trimmed and lower-cased first).  Columns named
+    in ``extra`` are kept after the stored ones."""
     return events.select(
         "event_id", utc_date("occurred_at").alias("event_date"), "account_id", "anon_id",
         "user_id", "event_type", "occurred_at", "received_at", "campaign_id", "ticker",
         "quote_date", "currency", "page_url", "referrer", "user_agent",
         pseudonym(secret, F.col("ip")).alias("ip_hash"),
         pseudonym(secret, F.lower(trim_space("email"))).alias("email_hash"),
-        "amount_micros", "props")
+        "amount_micros", "props", *extra)
 
 
 def enrich(events: DataFrame, campaigns: DataFrame) -> DataFrame:

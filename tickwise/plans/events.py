@@ -50,10 +50,8 @@ def ingest_events(spark: SparkSession, folder: str) -> DataFrame:
 def tracking_transform(campaign_members: DataFrame, secret: str = ev.DEFAULT_SECRET):
     """Enrichment with the campaign dimension, then pseudonyms, as stored."""
     def transform(events: DataFrame) -> DataFrame:
-        enriched = ev.enrich(events, campaign_members)
-        stored = ev.pseudonymise(enriched, secret)
-        extra = enriched.select("event_id", "campaign_name", "campaign_account_id")
-        return stored.join(extra, "event_id")
+        return ev.pseudonymise(ev.enrich(events, campaign_members), secret,
+                               extra=("campaign_name", "campaign_account_id"))
     return transform
 
 
