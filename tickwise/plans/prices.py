@@ -7,6 +7,7 @@ currency, appends unseen dimension members and then appends the facts.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from tickwise.session import new_work_dir
 from tickwise.sources import payloads
 from tickwise.sources.landed import read_table
 
+log = logging.getLogger(__name__)
+
 
 def converted_rows(bars: DataFrame, fx: DataFrame, target: str, base: str = "USD") -> DataFrame:
     """Clean bars converted to ``target``, tagged with ``target_currency``.
@@ -69,6 +72,9 @@ def load_price_warehouse(spark: SparkSession, bar_responses: DataFrame, fx_respo
     finally:
         parsed_bars.unpersist()
         parsed_fx.unpersist()
+    warehouse.last_fact_count = warehouse.fact_count()
+    log.info("price warehouse %s holds %d facts after the load", location,
+             warehouse.last_fact_count)
     return warehouse
 
 

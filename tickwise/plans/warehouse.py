@@ -40,6 +40,7 @@ class PriceWarehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        self.last_fact_count: int | None = None
 
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
