@@ -106,7 +106,9 @@ def lookup_quote(facts: DataFrame, dim_date: DataFrame, dim_ticker: DataFrame,
     if year is None:
         facts = facts.where(F.lit(False))
     else:
-        facts = facts.where(F.col("year") == year)
+        # the partition filter prunes files; the key filter reaches the scan
+        # and skips row groups of the sorted fact files
+        facts = facts.where((F.col("year") == year) & (F.col("date_key") == F.lit(date)))
     return (facts
             .join(F.broadcast(dim_date.where(F.col("date_key") == F.lit(date)).select("date_key")),
                   "date_key")

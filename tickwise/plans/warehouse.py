@@ -62,7 +62,11 @@ class PriceWarehouse:
 
     def append(self, name: str, rows: DataFrame) -> None:
         columns = [f.name for f in self.spark.createDataFrame([], SCHEMAS[name]).schema]
-        writer = rows.select(*columns).write.mode("append")
+        rows = rows.select(*columns)
+        if name == "fact_stock_prices":
+            # sorted files let Parquet statistics skip row groups in lookups
+            rows = rows.sortWithinPartitions(*FACT_GRAIN)
+        writer = rows.write.mode("append")
         if name in PARTITIONS:
             writer = writer.partitionBy(*PARTITIONS[name])
         writer.parquet(self.path(name))
