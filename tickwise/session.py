@@ -22,6 +22,22 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for a large cluster (about a thousand executors over tens of
+# terabytes).  Shuffles start with many partitions and adaptive execution
+# coalesces them toward the advisory size; scans split files into 256 MB
+# pieces; skewed join partitions are split; a side is broadcast by Spark's own
+# estimate only under 64 MB (the jobs also check row counts before hinting).
+CLUSTER_CONF = {
+    **DEFAULT_CONF,
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
+
 def build_session(app_name: str = "tickwise", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs assume."""
