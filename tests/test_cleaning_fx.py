@@ -150,3 +150,14 @@ def test_strict_date_parsing_fails_where_lenient_parsing_gives_null(spark):
     assert df.select(parse_date("d")).first()[0] is None
     with pytest.raises(Exception):
         df.select(parse_date_strict("d")).collect()
+
+
+def test_conversion_may_take_the_latest_rate_within_a_maximum_age(spark):
+    bars = spark.createDataFrame([(D3, "AAPL", 10.0, 10.0, 10.0, 10.0, 5.0, 1.0),
+                                  (dt.date(2023, 1, 20), "AAPL", 10.0, 10.0, 10.0, 10.0, 5.0, 1.0)],
+                                 BARS)
+    rates = spark.createDataFrame([(D1, "USD", "EUR", 0.9)], FX)
+    rows = {r.date: r for r in fx_ops.convert_prices(bars, rates, max_rate_age_days=7).collect()}
+    assert rows[D3].converted_open == pytest.approx(9.0) and rows[D3].rate == 0.9
+    assert rows[dt.date(2023, 1, 20)].converted_open is None
+    assert rows[dt.date(2023, 1, 20)].rate == 1.0

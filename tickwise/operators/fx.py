@@ -21,7 +21,8 @@ def select_fx_pair(fx: DataFrame, base: str = "USD", target: str = "EUR") -> Dat
 
 
 def convert_prices(bars: DataFrame, fx: DataFrame, target: str = "EUR", base: str = "USD",
-                   default_rate: float | None = 1.0, identity_when_same: bool = False) -> DataFrame:
+                   default_rate: float | None = 1.0, identity_when_same: bool = False,
+                   max_rate_age_days: int | None = None) -> DataFrame:
     """Convert bar prices from ``base`` to ``target`` with the same day's rates.
 
     Each bar pairs with every rate of its date (a left join, so a bar with no
@@ -29,9 +30,14 @@ def convert_prices(bars: DataFrame, fx: DataFrame, target: str = "EUR", base: st
     volume and VWAP are not converted.  A missing rate leaves the converted
     prices NULL and is then reported as ``default_rate``.  With
     ``identity_when_same`` a conversion to the base currency uses rate 1.0.
+    With ``max_rate_age_days`` a day without a rate takes the most recent
+    rate at most that many days old (see ``fill_fx_gaps``).
     """
     if identity_when_same and target == base:
         converted = bars.withColumn("rate", F.lit(1.0))
+    elif max_rate_age_days is not None:
+        rates = fill_fx_gaps(bars, fx, base, target, max_rate_age_days).select("date", "rate")
+        converted = bars.join(maybe_broadcast(rates), "date", "left")
     else:
         rates = select_fx_pair(fx, base, target)
         converted = bars.join(maybe_broadcast(rates), "date", "left")
