@@ -14,8 +14,6 @@ from tickwise.functions.dates import month_key, utc_date
 from tickwise.functions.numeric import safe_ratio
 
 METRICS = ["impressions", "clicks", "conversions", "spend_micros", "conversion_value_micros"]
-DAILY_COLUMNS = ["campaign_id", "stat_date", "account_id", "subaccount_id", *METRICS,
-                 "currency", "source"]
 
 
 def latest_restatement(hourly: DataFrame) -> DataFrame:

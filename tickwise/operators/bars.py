@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from tickwise.functions.dates import month_key
 from tickwise.operators.sizing import maybe_broadcast
 
-BAR_COLUMNS = ["date", "ticker", "o", "h", "l", "c", "v", "vw"]
-
-
 def canonical_daily_bars(bars: DataFrame) -> DataFrame:
     """One bar per ticker and date: the one of the latest-fetched response
     (ties by larger ``response_id``).  Needs ``fetched_at`` and ``response_id``.

@@ -7,6 +7,8 @@ key rather than vanishing.  Quotes inner-join the fact back to the dimensions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,8 +122,6 @@ def lookup_quote(facts: DataFrame, dim_date: DataFrame, dim_ticker: DataFrame,
 
 
 def _year_of(date: str) -> int | None:
-    import re
-
     if not isinstance(date, str) or not re.fullmatch(r"\d{4}-\d{2}-\d{2}", date):
         return None
     return int(date[:4])

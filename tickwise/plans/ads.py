@@ -89,8 +89,6 @@ HOURLY_FACT_COLUMNS = ["account_id", "subaccount_id", "campaign_id", "hour_start
                        "impressions", "clicks", "conversions", "spend_micros",
                        "conversion_value_micros", "currency", "export_bid_micros",
                        "export_label", "loaded_at", "bid_micros", "label", "status", "month"]
-CAMPAIGN_COLUMNS = ["campaign_id", "campaign_name", "subaccount_id", "subaccount_name",
-                    "account_id", "account_name", "names_loaded_at"]
 _METRIC_TYPES = ("impressions BIGINT, clicks BIGINT, conversions BIGINT, spend_micros BIGINT, "
                  "conversion_value_micros BIGINT")
 AD_SCHEMAS = {

@@ -9,19 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-LANDED_TABLES = (
-    "watchlist",
-    "bar_responses",
-    "fx_responses",
-    "dividend_responses",
-    "bucket_listing",
-    "ad_hourly",
-    "ad_daily",
-    "campaign_changes",
-    "track_events",
-)
-
-
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 

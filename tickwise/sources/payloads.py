@@ -40,12 +40,6 @@ DIVIDEND_RECORDS = (
     "dividend_type: STRING, ex_dividend_date: STRING, frequency: INT, id: STRING, "
     "pay_date: STRING, record_date: STRING, ticker: STRING>>")
 
-BAR_COLUMNS = ["date", "ticker", "o", "h", "l", "c", "v", "vw"]
-FX_COLUMNS = ["date", "base_currency", "target_currency", "rate"]
-DIVIDEND_COLUMNS = ["id", "ticker", "cash_amount", "currency", "dividend_type", "frequency",
-                    "declaration_date", "ex_dividend_date", "record_date", "pay_date"]
-
-
 def _envelope(body: Column, schema: str) -> Column:
     return F.from_json(body, schema, _PARSE_OPTIONS)
 
