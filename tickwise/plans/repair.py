@@ -42,9 +42,10 @@ def repair_late_rates(spark: SparkSession, warehouse: PriceWarehouse, bar_respon
             .where(F.year("date").isin(years)))
     fx = cleaning.clean_fx(payloads.flatten_fx_series(fx_responses))
     converted = converted_rows(bars, fx, target).persist()
+    fresh = None
     try:
         warehouse.load_dimensions(converted)
-        rebuilt = warehouse._first_per_grain(warehouse.keyed_facts(converted, target))
+        rebuilt = warehouse.first_per_grain(warehouse.keyed_facts(converted, target))
         stored = warehouse.table("fact_stock_prices").where(F.col("year").isin(years))
         currency_key = (warehouse.table("dim_currency")
                         .where(F.col("currency_code") == target).select("currency_key"))
@@ -57,6 +58,8 @@ def repair_late_rates(spark: SparkSession, warehouse: PriceWarehouse, bar_respon
         fresh = (matched.where(F.col("fact_key").isNull())
                  .select(*FACT_GRAIN, *star.FACT_MEASURES, "year"))
         start = warehouse.max_key("fact_stock_prices", "fact_key")
+        fresh = fresh.persist()
+        warehouse.reserve_keys("fact_stock_prices", start, fresh.count())
         fact_columns = ["fact_key", *FACT_GRAIN, *star.FACT_MEASURES, "year"]
         replacement = (others.select(*fact_columns)
                        .unionByName(kept.select(*fact_columns))
@@ -66,6 +69,8 @@ def repair_late_rates(spark: SparkSession, warehouse: PriceWarehouse, bar_respon
         replacement.write.mode("errorifexists").partitionBy("year").parquet(staging)
     finally:
         converted.unpersist()
+        if fresh is not None:
+            fresh.unpersist()
     staged = spark.read.schema(star.FACT_SCHEMA).parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year").parquet(warehouse.path("fact_stock_prices")))

@@ -72,9 +72,21 @@ class PriceWarehouse:
         writer.parquet(self.path(name))
 
     def max_key(self, name: str, key: str) -> int:
+        """The largest key handed out for ``name``: its high-water mark when
+        one is kept, else the largest stored key."""
+        mark = f"{self.location}/_keys/{name}"
+        if path_exists(self.spark, mark):
+            return int(self.spark.read.parquet(mark).first()["high_water"])
         value = self.table(name).agg(F.max(key)).first()[0]
         return int(value or 0)
 
+    def reserve_keys(self, name: str, start: int, count: int) -> None:
+        """Record that keys up to ``start + count`` are taken, before the rows
+        carrying them are written; a failed write leaves a gap, never a reuse.
+        This spares each load a scan of the fact table's key column."""
+        (self.spark.createDataFrame([(start + count,)], "high_water BIGINT")
+         .coalesce(1).write.mode("overwrite").parquet(f"{self.location}/_keys/{name}"))
+
     # ------------------------------------------------------------ loads
 
     def load_dimensions(self, converted: DataFrame) -> None:
@@ -123,7 +135,7 @@ class PriceWarehouse:
         facts = self.keyed_facts(converted, target)
         cached = []
         if mode == "new_only":
-            facts = self._first_per_grain(facts).persist()
+            facts = self.first_per_grain(facts).persist()
             cached.append(facts)
             # the stored side is cut to the years of the new rows (a short list),
             # since partition pruning does not reach through an anti-join
@@ -142,14 +154,15 @@ class PriceWarehouse:
         cached.append(facts)
         try:
             start = self.max_key("fact_stock_prices", "fact_key")
-            self.append("fact_stock_prices",
-                        number_by_buckets(facts, "fact_key", start, major=major))
+            keyed = number_by_buckets(facts, "fact_key", start, major=major)
+            self.reserve_keys("fact_stock_prices", start, facts.count())
+            self.append("fact_stock_prices", keyed)
         finally:
             for frame in cached:
                 frame.unpersist()
 
     @staticmethod
-    def _first_per_grain(facts: DataFrame) -> DataFrame:
+    def first_per_grain(facts: DataFrame) -> DataFrame:
         order = [c for c in ("fetched_at", "response_id") if c in facts.columns]
         value_cols = [*star.FACT_MEASURES, "year"]
         pick = F.min_by(F.struct(*value_cols), F.struct(*order, *value_cols))
