@@ -114,7 +114,8 @@ def test_dividend_dates_that_do_not_exist_become_null(spark):
 
 def test_transport_errors_never_carry_the_api_key():
     # the key below is made up for the test
-    transport = HttpTransport("http://127.0.0.1:9", api_key="dummy-key-123", timeout=0.2)
+    transport = HttpTransport("http://127.0.0.1:9", api_key="dummy-key-123", timeout=0.2,
+                              retries=1, backoff_seconds=0.01)
     status, body, error = transport("/x", {})
     assert status is None and body is None
     assert "dummy-key-123" not in error

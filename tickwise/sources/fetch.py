@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import os
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -32,15 +33,25 @@ Transport = Callable[[str, dict], tuple]
 RESPONSE_FIELDS = "fetched_at TIMESTAMP, http_status INT, body STRING, error STRING"
 
 
+RETRY_STATUSES = (429, 500, 502, 503, 504)
+
+
 class HttpTransport:
-    """GET ``base_url + path`` with the request parameters and the API key."""
+    """GET ``base_url + path`` with the request parameters and the API key.
+
+    Rate limiting (429), server errors and transport failures are retried
+    ``retries`` times with exponential backoff; the last outcome is returned
+    as a row either way, so one bad request never fails the task.
+    """
 
     def __init__(self, base_url: str, api_key: str | None = None, key_param: str = "apiKey",
-                 timeout: float = 30.0):
+                 timeout: float = 30.0, retries: int = 2, backoff_seconds: float = 1.0):
         self.base_url = base_url.rstrip("/")
         self._api_key = api_key
         self.key_param = key_param
         self.timeout = timeout
+        self.retries = retries
+        self.backoff_seconds = backoff_seconds
 
     def __call__(self, path: str, params: dict) -> tuple:
         query = dict(params or {})
@@ -49,6 +60,16 @@ class HttpTransport:
         url = f"{self.base_url}{path}"
         if query:
             url += "?" + urllib.parse.urlencode(query)
+        outcome = (None, None, None)
+        for attempt in range(self.retries + 1):
+            if attempt:
+                time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
+            outcome = self._once(url)
+            if outcome[0] is not None and outcome[0] not in RETRY_STATUSES:
+                return outcome
+        return outcome
+
+    def _once(self, url: str) -> tuple:
         try:
             with urllib.request.urlopen(url, timeout=self.timeout) as reply:
                 return reply.status, reply.read().decode("utf-8"), None
