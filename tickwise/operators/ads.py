@@ -178,20 +178,29 @@ def top_campaigns_by_spend(days: DataFrame, n: int = 5) -> DataFrame:
                     "campaign_id", "spend_micros"))
 
 
-def attributes_on_fact(restated: DataFrame, history: DataFrame) -> DataFrame:
-    """Bid, label and status in force at each campaign hour, from the version
-    with ``valid_from <= hour_start < valid_to`` (a NULL ``valid_to`` is open).
+def attach_attributes(restated: DataFrame, history: DataFrame) -> DataFrame:
+    """Restated hours with ``version_bid_micros``, ``version_label`` and
+    ``status`` of the campaign version with ``valid_from <= hour_start <
+    valid_to`` (a NULL ``valid_to`` is open); NULL when none covers the hour.
 
     The join is an equi-join on the campaign with the interval as a residual
     condition; a campaign has few versions, so each hour meets few rows.
     """
     versions = history.select(
         F.col("campaign_id").alias("_campaign_id"), "valid_from", "valid_to",
-        F.col("bid_micros").alias("_bid_micros"), F.col("label").alias("_label"), "status")
+        F.col("bid_micros").alias("version_bid_micros"),
+        F.col("label").alias("version_label"), "status")
     cond = ((restated["campaign_id"] == versions["_campaign_id"])
             & (versions["valid_from"] <= restated["hour_start"])
             & (versions["valid_to"].isNull() | (restated["hour_start"] < versions["valid_to"])))
     return (restated.join(versions, cond, "left")
+            .drop("_campaign_id", "valid_from", "valid_to"))
+
+
+def attributes_on_fact(restated: DataFrame, history: DataFrame) -> DataFrame:
+    """Bid, label and status in force at each campaign hour; the export's own
+    bid and label are not used."""
+    return (attach_attributes(restated, history)
             .select("campaign_id", "hour_start", "impressions", "clicks", "spend_micros",
-                    F.col("_bid_micros").alias("bid_micros"), F.col("_label").alias("label"),
-                    "status"))
+                    F.col("version_bid_micros").alias("bid_micros"),
+                    F.col("version_label").alias("label"), "status"))

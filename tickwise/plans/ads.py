@@ -85,6 +85,10 @@ def top_campaigns_by_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ad warehouse
 
+HOURLY_EXPORT_COLUMNS = ["account_id", "subaccount_id", "campaign_id", "hour_start",
+                         "impressions", "clicks", "conversions", "spend_micros",
+                         "conversion_value_micros", "currency", "bid_micros", "label",
+                         "loaded_at"]
 HOURLY_FACT_COLUMNS = ["account_id", "subaccount_id", "campaign_id", "hour_start",
                        "impressions", "clicks", "conversions", "spend_micros",
                        "conversion_value_micros", "currency", "export_bid_micros",
@@ -147,7 +151,17 @@ class AdWarehouse:
 
     def load(self, hourly: DataFrame, daily: DataFrame, changes: DataFrame) -> None:
         """Merge one delivery of hourly and daily exports and the change log."""
-        # campaign members: the latest-loaded names win across loads
+        touched = (hourly.select(month_key(utc_date("hour_start")).alias("month"))
+                   .unionByName(daily.select(month_key("stat_date").alias("month")))
+                   .distinct())
+        self._merge_members(hourly, daily)
+        self._merge_hours(hourly, scd2_history(changes), touched)
+        self._merge_daily_exports(daily, touched)
+        self._rebuild_days(touched)
+
+    def _merge_members(self, hourly: DataFrame, daily: DataFrame) -> None:
+        """Campaign, sub-account and account members; the latest-loaded
+        names win across loads."""
         names = ["campaign_name", "subaccount_name", "account_name"]
         new_members = (hourly.select("campaign_id", *names, "subaccount_id", "account_id",
                                      F.col("loaded_at").alias("names_loaded_at"))
@@ -175,31 +189,26 @@ class AdWarehouse:
             F.max_by("account_name", F.struct("names_loaded_at", "account_name"))
             .alias("account_name")))
 
-        history = scd2_history(changes)
-        # restated hours of the touched months, with the attributes in force
-        touched = (hourly.select(month_key(utc_date("hour_start")).alias("month"))
-                   .unionByName(daily.select(month_key("stat_date").alias("month")))
-                   .distinct())
-        incoming = hourly.select(
-            "account_id", "subaccount_id", "campaign_id", "hour_start", "impressions", "clicks",
-            "conversions", "spend_micros", "conversion_value_micros", "currency",
-            "bid_micros", "label", "loaded_at")
+    def _merge_hours(self, hourly: DataFrame, history: DataFrame, touched: DataFrame) -> None:
+        """Restated hours of the touched months, stored and new together, with
+        the bid, label and status in force at each hour."""
+        incoming = hourly.select(*HOURLY_EXPORT_COLUMNS)
         if self.has("fact_ad_hourly"):
             stored = (self.table("fact_ad_hourly").join(touched, "month", "left_semi")
                       .select(*[F.col(f"export_{c}").alias(c) if c in ("bid_micros", "label")
-                                else F.col(c) for c in incoming.columns]))
+                                else F.col(c) for c in HOURLY_EXPORT_COLUMNS]))
             incoming = incoming.unionByName(stored)
-        restated = ad_ops.latest_restatement(incoming)
-        with_attrs = ad_ops.attributes_on_fact(restated, history)
-        hourly_fact = (restated.withColumnRenamed("bid_micros", "export_bid_micros")
-                       .withColumnRenamed("label", "export_label")
-                       .join(with_attrs.select("campaign_id", "hour_start", "bid_micros",
-                                               "label", "status"),
-                             ["campaign_id", "hour_start"])
-                       .withColumn("month", month_key(utc_date("hour_start")))
-                       .select(*HOURLY_FACT_COLUMNS))
-        self._replace_months("fact_ad_hourly", hourly_fact)
-
+        hours = (ad_ops.attach_attributes(ad_ops.latest_restatement(incoming), history)
+                 .withColumnRenamed("bid_micros", "export_bid_micros")
+                 .withColumnRenamed("label", "export_label")
+                 .withColumnRenamed("version_bid_micros", "bid_micros")
+                 .withColumnRenamed("version_label", "label")
+                 .withColumn("month", month_key(utc_date("hour_start")))
+                 .select(*HOURLY_FACT_COLUMNS))
+        self._replace_months("fact_ad_hourly", hours)
+
+    def _merge_daily_exports(self, daily: DataFrame, touched: DataFrame) -> None:
+        """The latest delivered daily row per campaign and day of the touched months."""
         exports = daily.select("account_id", "subaccount_id", "campaign_id", "stat_date",
                                *ad_ops.METRICS, "currency", "loaded_at")
         if self.has("daily_export"):
@@ -209,8 +218,10 @@ class AdWarehouse:
         latest = ad_ops.latest_daily(exports).withColumn("month", month_key("stat_date"))
         self._replace_months("daily_export", latest)
 
+    def _rebuild_days(self, touched: DataFrame) -> None:
+        """The daily fact of the touched months from the stored hours and exports."""
         month_hours = (self.table("fact_ad_hourly").join(touched, "month", "left_semi")
-                       .select(*incoming.columns))
+                       .select(*HOURLY_EXPORT_COLUMNS))
         month_days = self.table("daily_export").join(touched, "month", "left_semi")
         days = (ad_ops.hourly_to_daily(month_hours, month_days.drop("month"))
                 .withColumn("month", month_key("stat_date")))
