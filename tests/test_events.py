@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickwise.operators import events as ev
@@ -33,10 +34,12 @@ def made_up_events(seed: int, visitors: int = 6, per_visitor: int = 40):
     return rows
 
 
-def test_sessions_match_a_sequential_scan(spark):
+@pytest.mark.parametrize("slice_minutes", [7, 60, 24 * 60])
+def test_sessions_match_a_sequential_scan(spark, slice_minutes):
     rows = made_up_events(1)
     got = sorted((r.anon_id, r.session_start, r.session_end, r.events, r.first_campaign_id)
-                 for r in ev.sessions(spark.createDataFrame(rows, EVENTS)).collect())
+                 for r in ev.sessions(spark.createDataFrame(rows, EVENTS),
+                                      slice_minutes=slice_minutes).collect())
     want = []
     for visitor in sorted({r[1] for r in rows}):
         mine = sorted((r for r in rows if r[1] == visitor), key=lambda r: (r[2], r[0]))
@@ -55,10 +58,12 @@ def test_sessions_match_a_sequential_scan(spark):
     assert got == sorted(expected)
 
 
-def test_attribution_matches_a_search_over_all_clicks(spark):
+@pytest.mark.parametrize("slice_minutes", [60, 24 * 60, 3 * 24 * 60 + 7, 7 * 24 * 60])
+def test_attribution_matches_a_search_over_all_clicks(spark, slice_minutes):
     rows = made_up_events(2, visitors=4, per_visitor=60)
     got = {r.event_id: (r.campaign_id, r.click_event_id) for r in
-           ev.last_click_attribution(spark.createDataFrame(rows, EVENTS)).collect()}
+           ev.last_click_attribution(spark.createDataFrame(rows, EVENTS),
+                                     slice_minutes=slice_minutes).collect()}
     want = {}
     for p in (r for r in rows if r[3] == "purchase"):
         clicks = [c for c in rows if c[3] == "ad_click" and c[4] is not None and c[1] == p[1]

@@ -163,18 +163,19 @@ def campaign_funnel(events: DataFrame) -> DataFrame:
                             F.lit(0)).cast("bigint").alias("revenue_micros")))
 
 
-def sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def sessions(events: DataFrame, gap_minutes: int = 30, slice_minutes: int = 60) -> DataFrame:
     """Visitor sessions split where the gap between events exceeds ``gap_minutes``.
 
     A gap of exactly ``gap_minutes`` continues the session.  Visitors are
-    split into day slices first: gaps inside a slice are found locally, the
-    gap before a slice's first event comes from the previous slice's last
-    event (a small per-slice table), and session numbers are running counts
-    of session starts.  So even a visitor with a large share of all events
-    is sorted slice by slice, not in one task.
+    split into time slices of ``slice_minutes`` first: gaps inside a slice
+    are found locally, the gap before a slice's first event comes from the
+    last event of the visitor's previous non-empty slice (a small per-slice
+    table), and session numbers are running counts of session starts.  So
+    even a visitor with a large share of all events is sorted slice by
+    slice, not in one task.
     """
     gap = gap_minutes * 60 * 1_000_000
-    slice_micros = 86_400_000_000
+    slice_micros = slice_minutes * 60 * 1_000_000
     rows = (events.select("anon_id", "event_id", "occurred_at", "campaign_id")
             .withColumn("_t", F.unix_micros("occurred_at"))
             .withColumn("_slice", F.floor(F.col("_t") / F.lit(slice_micros))))
@@ -203,17 +204,20 @@ def sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
             .select("anon_id", "session_start", "session_end", "events", "first_campaign_id"))
 
 
-def last_click_attribution(events: DataFrame, days: int = 7) -> DataFrame:
+def last_click_attribution(events: DataFrame, days: int = 7,
+                           slice_minutes: int = 24 * 60) -> DataFrame:
     """Credit each purchase to the visitor's latest ad click in the ``days``
     before it (inclusive); ties go to the greater click ``event_id``.
 
-    Time is cut into slices ``days`` long.  Within a slice, clicks and
+    Time is cut into slices of ``slice_minutes``.  Within a slice, clicks and
     purchases of a visitor are merged in time order and each purchase takes
-    the last click before it; a purchase with no click in its slice can only
-    be credited to the last click of the previous slice.  No pair of events
-    is ever enumerated, and a visitor is processed slice by slice.
+    the last click before it.  A purchase with no click earlier in its slice
+    takes the latest click of the visitor's earlier slices, carried forward
+    over a small per-slice table, when it is at most ``days`` old.  No pair
+    of events is ever enumerated, and a visitor is processed slice by slice.
     """
     span = days * 86_400_000_000
+    slice_micros = slice_minutes * 60 * 1_000_000
     base = events.select("event_id", "anon_id", "occurred_at", "event_type", "campaign_id",
                          "amount_micros")
     clicks = (base.where((F.col("event_type") == "ad_click") & F.col("campaign_id").isNotNull())
@@ -228,17 +232,26 @@ def last_click_attribution(events: DataFrame, days: int = 7) -> DataFrame:
                          .alias("click"),
                          F.lit(1).alias("_kind"), "event_id", "amount_micros"))
     merged = (clicks.unionByName(purchases)
-              .withColumn("_slice", F.floor(F.unix_micros("occurred_at") / F.lit(span))))
+              .withColumn("_slice", F.floor(F.unix_micros("occurred_at") / F.lit(slice_micros))))
     order = (Window.partitionBy("anon_id", "_slice")
              .orderBy("occurred_at", "_kind", F.col("click.event_id"))
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = (merged.withColumn("_in_slice", F.last("click", ignorenulls=True).over(order))
              .where(F.col("_kind") == 1))
-    last_in_slice = (clicks.withColumn("_slice", F.floor(F.unix_micros("occurred_at") / F.lit(span)))
-                     .groupBy("anon_id", "_slice")
-                     .agg(F.max_by("click", F.struct("click.t", "click.event_id")).alias("_prev"))
-                     .withColumn("_slice", F.col("_slice") + 1))
-    credited = local.join(last_in_slice, ["anon_id", "_slice"], "left")
+    per_slice = (clicks
+                 .withColumn("_slice", F.floor(F.unix_micros("occurred_at") / F.lit(slice_micros)))
+                 .groupBy("anon_id", "_slice")
+                 .agg(F.max_by("click", F.struct("click.t", "click.event_id")).alias("_last")))
+    purchase_slices = local.select("anon_id", "_slice").distinct()
+    earlier_slices = (Window.partitionBy("anon_id").orderBy("_slice")
+                      .rowsBetween(Window.unboundedPreceding, -1))
+    carried = (per_slice.select("anon_id", "_slice", "_last")
+               .unionByName(purchase_slices.join(per_slice, ["anon_id", "_slice"], "left_anti")
+                            .withColumn("_last", F.lit(None).cast(per_slice.schema["_last"]
+                                                                  .dataType)))
+               .withColumn("_prev", F.last("_last", ignorenulls=True).over(earlier_slices))
+               .select("anon_id", "_slice", "_prev"))
+    credited = local.join(carried, ["anon_id", "_slice"], "left")
     t = F.unix_micros("occurred_at")
     earlier = F.when(F.col("_prev").isNotNull() & (F.col("_prev.t") >= t - F.lit(span)),
                      F.col("_prev"))
