@@ -3,6 +3,10 @@
 Dimension members come from converted rows; fact rows carry the dimension
 keys resolved by left joins, so a row whose member is unknown keeps a NULL
 key rather than vanishing.  Quotes inner-join the fact back to the dimensions.
+
+Dimensions are read from stored Parquet tables, so Spark's size estimate of
+each (its file size) is exact enough for the planner to broadcast it under
+the broadcast threshold and shuffle it above; no count job is needed first.
 """
 
 from __future__ import annotations
@@ -13,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.dates import date_parts, format_date_key
-from tickwise.operators.sizing import maybe_broadcast
 
 DIM_DATE_SCHEMA = "date_key STRING, year INT, month INT, day INT"
 DIM_TICKER_SCHEMA = "ticker_key BIGINT, ticker_symbol STRING, listing_currency STRING"
@@ -65,9 +68,9 @@ def fact_rows(converted: DataFrame, dim_date: DataFrame, dim_ticker: DataFrame,
     currency = F.lit(target) if target is not None else F.col("target_currency")
     rows = converted.select(
         "*", format_date_key("date").alias("_date_text"), currency.alias("_currency"))
-    dates = maybe_broadcast(dim_date.select(F.col("date_key")))
-    tickers = maybe_broadcast(dim_ticker.select("ticker_key", "ticker_symbol"))
-    currencies = maybe_broadcast(dim_currency.select("currency_key", "currency_code"))
+    dates = dim_date.select(F.col("date_key"))
+    tickers = dim_ticker.select("ticker_key", "ticker_symbol")
+    currencies = dim_currency.select("currency_key", "currency_code")
     keyed = (rows
              .join(dates, rows["_date_text"] == dates["date_key"], "left")
              .join(tickers, rows["ticker"] == tickers["ticker_symbol"], "left")
@@ -89,10 +92,9 @@ def star_quotes(facts: DataFrame, dim_date: DataFrame, dim_ticker: DataFrame,
                 dim_currency: DataFrame) -> DataFrame:
     """Facts joined to all three dimensions; a NULL or unmatched key drops the fact."""
     return (facts
-            .join(maybe_broadcast(dim_date.select("date_key")), "date_key")
-            .join(maybe_broadcast(dim_ticker.select("ticker_key", "ticker_symbol")), "ticker_key")
-            .join(maybe_broadcast(dim_currency.select("currency_key", "currency_code")),
-                  "currency_key")
+            .join(dim_date.select("date_key"), "date_key")
+            .join(dim_ticker.select("ticker_key", "ticker_symbol"), "ticker_key")
+            .join(dim_currency.select("currency_key", "currency_code"), "currency_key")
             .select(*QUOTE_COLUMNS))
 
 
