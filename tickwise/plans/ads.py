@@ -276,10 +276,10 @@ class CampaignHistoryStore:
         log = self.spark.read.parquet(log_path)
         touched = self._bucket(batch.select("campaign_id").distinct()).select("bucket").distinct()
         rebuilt = self._bucket(scd2_history(log.join(touched, "bucket", "left_semi")))
-        staging = f"{self.location}/_staging/{uuid.uuid4().hex[:12]}"
-        rebuilt.write.mode("errorifexists").partitionBy("bucket").parquet(staging)
-        (self.spark.read.parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(history_path))
+        # the rebuild reads only the log, so it can replace the touched buckets
+        # of the history directly
+        (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(history_path))
 
     def history(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.location}/history").select(*HISTORY_COLUMNS)
