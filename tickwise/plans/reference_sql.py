@@ -507,6 +507,25 @@ PRICE_WAREHOUSE_LOAD_SQL = CONVERT_PRICES_SQL.replace(
     "converted_high AS high_price, converted_low AS low_price, converted_close AS close_price, "
     "v AS volume, rate AS fx_rate FROM (\nSELECT b.date, b.ticker,", 1) + ")"
 
+PRICE_WAREHOUSE_INCREMENTAL_SQL = MARKET_CTE + """,
+converted AS (
+  SELECT b.date, b.ticker, b.fetched_at, b.response_id,
+         b.o * p.rate AS open_price, b.h * p.rate AS high_price, b.l * p.rate AS low_price,
+         b.c * p.rate AS close_price,
+         CASE WHEN isnan(b.v) THEN NULL ELSE b.v END AS volume, coalesce(p.rate, 1.0) AS fx_rate
+  FROM clean_bar_rows b
+  LEFT JOIN (SELECT date, rate FROM clean_fx
+             WHERE base_currency = 'USD' AND target_currency = 'EUR') p ON b.date = p.date
+)
+SELECT strftime(date, '%Y-%m-%d') AS date_key, ticker AS ticker_symbol, 'EUR' AS currency_code,
+       open_price, high_price, low_price, close_price, volume, fx_rate
+FROM converted
+QUALIFY row_number() OVER (
+  PARTITION BY date, ticker
+  ORDER BY fetched_at, response_id, open_price NULLS FIRST, high_price NULLS FIRST,
+           low_price NULLS FIRST, close_price NULLS FIRST, volume NULLS FIRST,
+           fx_rate NULLS FIRST) = 1"""
+
 # ---------------------------------------------------------------- advertising
 
 AD_LATEST_RESTATEMENT_SQL = ADS_CTE + "\nSELECT * FROM restated"
@@ -820,6 +839,7 @@ REFERENCE_SQL = {
     "build_dim_ticker": BUILD_DIM_TICKER_SQL,
     "duplicate_keys": DUPLICATE_KEYS_SQL,
     "price_warehouse_load": PRICE_WAREHOUSE_LOAD_SQL,
+    "price_warehouse_incremental": PRICE_WAREHOUSE_INCREMENTAL_SQL,
     "ad_latest_restatement": AD_LATEST_RESTATEMENT_SQL,
     "ad_hourly_to_daily": AD_HOURLY_TO_DAILY_SQL,
     "build_ad_star": BUILD_AD_STAR_SQL,
