@@ -526,6 +526,18 @@ QUALIFY row_number() OVER (
            low_price NULLS FIRST, close_price NULLS FIRST, volume NULLS FIRST,
            fx_rate NULLS FIRST) = 1"""
 
+ASSIGN_SURROGATE_KEYS_SQL = MARKET_CTE + """,
+per_target AS (
+  SELECT 0 AS load_order, 'EUR' AS currency_code, b.date FROM clean_bars b
+  LEFT JOIN (SELECT date FROM clean_fx WHERE base_currency = 'USD' AND target_currency = 'EUR') p
+    ON b.date = p.date
+  UNION ALL
+  SELECT 1, 'GBP', b.date FROM clean_bars b
+  LEFT JOIN (SELECT date FROM clean_fx WHERE base_currency = 'USD' AND target_currency = 'GBP') p
+    ON b.date = p.date
+)
+SELECT row_number() OVER (ORDER BY load_order, date) AS fact_key, currency_code FROM per_target"""
+
 # ---------------------------------------------------------------- advertising
 
 AD_LATEST_RESTATEMENT_SQL = ADS_CTE + "\nSELECT * FROM restated"
@@ -839,6 +851,7 @@ REFERENCE_SQL = {
     "build_dim_ticker": BUILD_DIM_TICKER_SQL,
     "duplicate_keys": DUPLICATE_KEYS_SQL,
     "price_warehouse_load": PRICE_WAREHOUSE_LOAD_SQL,
+    "assign_surrogate_keys": ASSIGN_SURROGATE_KEYS_SQL,
     "price_warehouse_incremental": PRICE_WAREHOUSE_INCREMENTAL_SQL,
     "ad_latest_restatement": AD_LATEST_RESTATEMENT_SQL,
     "ad_hourly_to_daily": AD_HOURLY_TO_DAILY_SQL,
