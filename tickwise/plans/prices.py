@@ -134,7 +134,8 @@ def build_dim_currency(spark: SparkSession, folder: str,
     for target in targets:
         present = converted_rows(bars, fx, target).select("target_currency").limit(1)
         tagged = present if tagged is None else tagged.unionByName(present)
-    return number_in_order(star.currency_members(tagged), ["currency_code"], "currency_key")
+    return number_in_order(star.currency_members(tagged), ["currency_code"],
+                           "currency_key").select("currency_key", "currency_code")
 
 
 def quote_lookup(spark: SparkSession, folder: str, ticker: str | None = None,

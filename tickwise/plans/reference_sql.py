@@ -496,6 +496,11 @@ SELECT row_number() OVER (ORDER BY ticker) AS ticker_key, ticker AS ticker_symbo
        'USD' AS listing_currency
 FROM (SELECT DISTINCT ticker FROM clean_bars)"""
 
+BUILD_DIM_CURRENCY_SQL = MARKET_CTE + """
+SELECT row_number() OVER (ORDER BY code) AS currency_key, code AS currency_code
+FROM (VALUES ('EUR'), ('GBP')) AS t(code)
+WHERE EXISTS (SELECT 1 FROM clean_bars)"""
+
 DUPLICATE_KEYS_SQL = CONVERT_PRICES_SQL.replace(
     "SELECT b.date, b.ticker,", "SELECT strftime(date, '%Y-%m-%d') AS date_key, "
     "ticker AS ticker_symbol, 'EUR' AS currency_code, count(*) AS n FROM (\nSELECT b.date, b.ticker,",
@@ -849,6 +854,7 @@ REFERENCE_SQL = {
     "dividend_load": DIVIDEND_LOAD_SQL,
     "build_dim_date": BUILD_DIM_DATE_SQL,
     "build_dim_ticker": BUILD_DIM_TICKER_SQL,
+    "build_dim_currency": BUILD_DIM_CURRENCY_SQL,
     "duplicate_keys": DUPLICATE_KEYS_SQL,
     "price_warehouse_load": PRICE_WAREHOUSE_LOAD_SQL,
     "assign_surrogate_keys": ASSIGN_SURROGATE_KEYS_SQL,
