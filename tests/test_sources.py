@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -62,3 +63,51 @@ def test_fetch_lands_one_response_per_request(spark):
     landed = fetch.fetch_responses(fetch.bar_requests(plan), fetch.FileTransport(root), 2)
     rows = {r.ticker: (r.http_status, r.body) for r in landed.collect()}
     assert rows == {"A": (200, '{"status":"OK","results":[]}'), "B": (404, None)}
+
+
+def test_rate_limited_calls_are_retried_then_answered(monkeypatch):
+    import io
+    import urllib.error
+
+    calls = []
+
+    class Reply(io.BytesIO):
+        status = 200
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def fake_urlopen(url, timeout):
+        calls.append(url)
+        if len(calls) < 3:
+            raise urllib.error.HTTPError(url, 429, "slow down", {}, io.BytesIO(b"{}"))
+        return Reply(b'{"status":"OK"}')
+
+    monkeypatch.setattr(fetch.urllib.request, "urlopen", fake_urlopen)
+    # the key below is made up for the test
+    transport = fetch.HttpTransport("https://bars.example", api_key="made-up-key", retries=2,
+                                    backoff_seconds=0.0)
+    assert transport("/aggs", {"sort": "asc"}) == (200, '{"status":"OK"}', None)
+    assert len(calls) == 3 and all("apiKey=made-up-key" in url for url in calls)
+
+
+def test_dividend_pages_follow_cursors_to_the_end(spark):
+    root = tempfile.mkdtemp(prefix="dividends-", dir="/tmp")
+    # made-up listing of three pages chained by cursors
+    pages = {None: ("c1", ["a"]), "c1": ("c2", ["b", "c"]), "c2": (None, ["d"])}
+    for cursor, (following, ids) in pages.items():
+        params = {"cursor": cursor} if cursor else {}
+        folder = os.path.join(root, f"request_key={fetch.request_key('/dividends', params)}")
+        os.makedirs(folder)
+        next_url = f"https://dividends.example/v3?cursor={following}" if following else None
+        body = {"results": [{"id": i} for i in ids], "next_url": next_url}
+        with open(os.path.join(folder, "part-0.txt"), "w") as fh:
+            fh.write(json.dumps(body) + "\n")
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    landed = fetch.fetch_dividend_pages("/dividends", fetch.FileTransport(root),
+                                        os.path.join(landing, "pages"), spark)
+    rows = sorted((r.page, r.cursor, r.http_status) for r in landed.collect())
+    assert rows == [(0, None, 200), (1, "c1", 200), (2, "c2", 200)]
