@@ -111,3 +111,19 @@ def test_dividend_pages_follow_cursors_to_the_end(spark):
                                         os.path.join(landing, "pages"), spark)
     rows = sorted((r.page, r.cursor, r.http_status) for r in landed.collect())
     assert rows == [(0, None, 200), (1, "c1", 200), (2, "c2", 200)]
+
+
+def test_a_table_kept_as_a_folder_of_part_files_streams_whole(spark):
+    from tickwise.sources.landed import stream_table
+
+    root = tempfile.mkdtemp(prefix="landed-", dir="/tmp")
+    rows = spark.createDataFrame([(i, f"T{i % 3}") for i in range(30)],
+                                 "response_id BIGINT, ticker STRING")
+    rows.repartition(3).write.parquet(os.path.join(root, "bar_responses.parquet"))
+    seen = os.path.join(root, "seen")
+    query = (stream_table(spark, root, "bar_responses", max_files_per_trigger=1)
+             .writeStream.format("parquet").option("path", seen)
+             .option("checkpointLocation", os.path.join(root, "_checkpoint"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.read.parquet(seen).count() == 30

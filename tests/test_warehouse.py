@@ -144,3 +144,13 @@ def test_replayed_micro_batch_adds_no_facts(spark):
     load(batch, 0)
     facts = warehouse.quotes().collect()
     assert len(facts) == 1 and facts[0].volume == 9.0
+
+
+def test_creating_tables_again_keeps_stored_rows(spark):
+    warehouse = fresh(spark)
+    rows = sample(spark)
+    warehouse.load_dimensions(rows)
+    warehouse.load_facts(rows, "EUR")
+    warehouse.create()
+    PriceWarehouse(spark, warehouse.location).create()
+    assert warehouse.fact_count() == 2 and warehouse.table("dim_ticker").count() == 1
