@@ -48,3 +48,12 @@ def test_rates_and_dimensions_are_broadcast(spark, data_root):
     quotes = plan_text(load_from_folder(spark, folder).quotes())
     assert quotes.count("BroadcastHashJoin") == 3
     assert "SortMergeJoin" not in quotes
+
+
+def test_first_delivery_combines_before_the_shuffle_and_reads_few_columns(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    plan = plan_text(events.campaign_funnel(spark, folder))
+    assert "partial_max_by" in plan
+    scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
+    for unused in ("page_url", "user_agent", "referrer", "props", "email", "ip#"):
+        assert unused not in scan
