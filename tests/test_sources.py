@@ -58,11 +58,13 @@ def test_fetch_lands_one_response_per_request(spark):
         [("A", dt.date(2023, 1, 1), dt.date(2023, 1, 2),
           "/aggs/ticker/A/range/1/day/2023-01-01/2023-01-02"),
          ("B", dt.date(2023, 1, 1), dt.date(2023, 1, 2),
-          "/aggs/ticker/B/range/1/day/2023-01-01/2023-01-02")],
+          "/aggs/ticker/B/range/1/day/2023-01-01/2023-01-02"),
+         ("C", None, None, None)],
         "ticker STRING, chunk_start DATE, chunk_end DATE, path STRING")
     landed = fetch.fetch_responses(fetch.bar_requests(plan), fetch.FileTransport(root), 2)
-    rows = {r.ticker: (r.http_status, r.body) for r in landed.collect()}
-    assert rows == {"A": (200, '{"status":"OK","results":[]}'), "B": (404, None)}
+    rows = {r.ticker: (r.http_status, r.body, r.error) for r in landed.collect()}
+    assert rows == {"A": (200, '{"status":"OK","results":[]}', None),
+                    "B": (404, None, "not found"), "C": (None, None, "request has no path")}
 
 
 def test_rate_limited_calls_are_retried_then_answered(monkeypatch):

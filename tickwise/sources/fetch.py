@@ -110,12 +110,23 @@ class FileTransport:
         return 404, None, "not found"
 
 
+def _call_one(transport: Transport, path, params) -> tuple:
+    """One call; a request without a path, or a transport that raises, gives a
+    response row with the error instead of failing the task."""
+    if path is None:
+        return None, None, "request has no path"
+    try:
+        return transport(path, dict(params) if params is not None else {})
+    except Exception as exc:  # one bad request must not fail the other requests of the task
+        return None, None, f"{type(exc).__name__}: {exc}"
+
+
 def _call_all(transport: Transport) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             stamps, statuses, bodies, errors = [], [], [], []
             for path, params in zip(batch["path"], batch["params"]):
-                status, body, error = transport(path, dict(params) if params is not None else {})
+                status, body, error = _call_one(transport, path, params)
                 stamps.append(pd.Timestamp(_dt.datetime.now(_dt.timezone.utc)))
                 statuses.append(status)
                 bodies.append(body)
