@@ -55,6 +55,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def compact(texts: pa.Array) -> pa.Array:
+    """The texts in a buffer of their own, NULL as empty; some Arrow kernels misread slices."""
+    data, bounds = text_bytes(texts)
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """A 64-bit finalizer: equal inputs stay equal, all other structure is lost."""
     x = values ^ np.uint64((seed * 0xD6E8FEB86659FD93) & (2**64 - 1))

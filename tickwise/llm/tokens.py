@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from tickwise.llm.blocks import text_blocks
+from tickwise.llm.blocks import compact, text_blocks
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 LONG_WORD = 2048
@@ -105,7 +105,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and each text's bounds among them; NULL is empty."""
-        texts = texts.cast(pa.large_string()).fill_null("")
+        texts = compact(texts)
         if not pc.any(pc.match_substring(texts, "<|")).as_py():  # special tokens keep their case
             texts = pc.ascii_lower(texts)
         lists = pc.ascii_split_whitespace(texts)
