@@ -86,7 +86,7 @@ def with_fingerprints(df: DataFrame, columns: dict[str, str], keep: list[str]) -
         schema = schema.add(name, "string")
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, texts[0]):
+        for block in text_blocks(batches, texts[0], max_bytes=4 << 20):
             yield pa.RecordBatch.from_arrays(
                 [*(block.column(c) for c in keep), *(fingerprints(block.column(c)) for c in texts)],
                 schema.names)
