@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.blocks import shingle_hashes, text_blocks, word_hashes
 from tickwise.llm.components import written
-from tickwise.llm.links import crowded, set_keys, similar_components
+from tickwise.llm.links import all_similar, crowded, set_keys
 
 BLOCK = 8 << 20
-FREQUENT_IN_BLOCK = 4
+FREQUENT_IN_BLOCK = 2
 
 
 def _sets(block: pa.RecordBatch, width: int) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -31,7 +31,7 @@ def _sets(block: pa.RecordBatch, width: int) -> tuple[np.ndarray, list[np.ndarra
     return set_keys(hashes, edges), [np.unique(hashes[a:b]) for a, b in zip(edges, edges[1:])]
 
 
-def frequent_shingles(docs: DataFrame, width: int, most: int = 200_000) -> np.ndarray:
+def frequent_shingles(docs: DataFrame, width: int, most: int = 1_000_000) -> np.ndarray:
     """The ``most`` shingles found in the most documents, the rarest first.
 
     Every document is counted; a shingle enters by occurring several times in
@@ -92,13 +92,13 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
 
     rows = written(texts.mapInArrow(prefixes, "doc_id bigint, text_hash bigint, item bigint, n_shingles bigint, "
                                               "prefix array<bigint>"), "prefixes")
+    rows = rows.withColumn("group", F.when(F.col("prefix").isNotNull(), F.xxhash64("n_shingles", "prefix")))
     items = rows.where("n_shingles > 0").groupBy("item").agg(
-        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("rows"), F.first("n_shingles").alias("size"),
-        F.first("prefix", ignorenulls=True).alias("prefix"))
-    items = items.withColumn("group", F.xxhash64("size", "prefix"))
-    groups = items.groupBy("group").agg(F.first("prefix").alias("prefix"), F.count(F.lit(1)).alias("members"))
-    crowd = groups.select("group", "members", F.explode("prefix").alias("bucket"))
-    several = crowd.where("members > 1").select("bucket", "group")
+        F.max("group").alias("group"), F.first("n_shingles").alias("size"), F.count(F.lit(1)).alias("rows"))
+    groups = rows.where("group IS NOT NULL").groupBy("group").agg(
+        F.first("prefix").alias("prefix"), (F.min("item") < F.max("item")).alias("several"))
+    crowd = groups.select("group", "several", F.explode("prefix").alias("bucket"))
+    several = crowd.where("several").select("bucket", "group")
     candidates = crowded(crowd.select("bucket", "group"), "group").unionByName(several).distinct()
     buckets = candidates.join(items.select("group", "item", "size", "rows"), "group").drop("group")
 
@@ -115,8 +115,8 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
 
         return texts.select("text").mapInArrow(pick, "item bigint, shingles binary")
 
-    found = similar_components(buckets, sets_of, percent)
-    placed = rows.drop("prefix").join(found, "item", "left").withColumn(
+    found = all_similar(buckets, sets_of, percent)
+    placed = rows.drop("prefix", "group").join(found, "item", "left").withColumn(
         "component", F.coalesce("component", "item"))
     lowest = (placed.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"),
                                                                        F.count(F.lit(1)).alias("members"))

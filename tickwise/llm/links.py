@@ -2,10 +2,10 @@
 
 Both near-duplicate operators find candidates as items in common buckets and
 then need the exact similarity of their sets.  Buckets of copies can be large,
-so the work is done in two steps.  First every item is compared with the hub of
-its bucket, the item that stands for most rows: variants mostly link to the
-original.  Then only pairs whose ends are still in different components are
-compared.  No link between components is lost, and pairs inside one add nothing.
+so every item is first compared with the hub of its bucket, the item that stands
+for most rows: variants mostly link to the original.  An exact join then goes on
+with the pairs whose ends are still in different components.  It loses no link
+between components, and pairs inside one add nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.blocks import mix
@@ -32,8 +32,22 @@ def set_keys(hashes: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return sums.view(np.int64)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets share at least ``percent`` of their union."""
+def _wanted(items: DataFrame) -> np.ndarray:
+    """A filter of fixed size that passes all ``items`` and few others."""
+    bits = items.select(F.pmod("item", F.lit(FILTER_BITS)).cast("int").alias("bit")).distinct().toArrow()
+    wanted = np.zeros(FILTER_BITS, bool)
+    wanted[bits.column("bit").to_numpy()] = True
+    return wanted
+
+
+def _similar(pairs: DataFrame, sets_of: Callable[[np.ndarray], DataFrame], percent: int) -> DataFrame:
+    """The pairs whose sets share at least ``percent`` of their union.
+
+    Only sets that occur in a pair are shuffled.
+    """
+    wanted = _wanted(pairs.select(F.explode(F.array("a", "b")).alias("item")))
+    sets = written(sets_of(wanted).groupBy("item").agg(F.first("shingles").alias("shingles")), "shingle-sets")
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -48,14 +62,6 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "left", "right").mapInArrow(compare, "a bigint, b bigint"))
 
 
-def _wanted(items: DataFrame) -> np.ndarray:
-    """A filter of fixed size that passes all ``items`` and few others."""
-    bits = items.select(F.pmod("item", F.lit(FILTER_BITS)).cast("int").alias("bit")).distinct().toArrow()
-    wanted = np.zeros(FILTER_BITS, bool)
-    wanted[bits.column("bit").to_numpy()] = True
-    return wanted
-
-
 def crowded(buckets: DataFrame, member: str) -> DataFrame:
     """The rows of buckets that hold more than one ``member``."""
     bucket = Window.partitionBy("bucket")
@@ -63,35 +69,77 @@ def crowded(buckets: DataFrame, member: str) -> DataFrame:
             .where("_low < _high").drop("_low", "_high"))
 
 
-def similar_components(buckets: DataFrame, sets_of: Callable[[np.ndarray], DataFrame],
-                       percent: int) -> DataFrame:
-    """``item`` and ``component`` for all items that a chain of similar items connects to others.
+def _pair(left: str, right: str) -> list:
+    return [F.greatest(left, right).alias("a"), F.least(left, right).alias("b")]
 
-    ``buckets`` has ``bucket``, ``item``, ``size`` (of its set, or NULL to
-    compare any sizes) and ``rows`` (how many rows the item stands for).
-    ``sets_of`` takes a filter over ``item`` modulo its length and returns
-    ``item`` and ``shingles``, sorted unsigned 64-bit hashes in bytes.
+
+def _sizes_fit(left: str, right: str, percent: int) -> Column:
+    return F.least(left, right) * 100 >= F.greatest(left, right) * percent
+
+
+def hub_pairs(buckets: DataFrame, percent: int) -> DataFrame:
+    """Each item of a bucket with the item there that stands for most rows, as ``a`` and ``b``.
+
+    Pairs whose sets differ too much in ``size`` are left out.
     """
-    shared = written(buckets, "shared-buckets")
-    wanted = _wanted(shared)
-    sets = written(sets_of(wanted).groupBy("item").agg(F.first("shingles").alias("shingles")), "shingle-sets")
+    hubs = buckets.groupBy("bucket").agg(F.max(F.struct("rows", "item", "size")).alias("hub"))
+    return (buckets.join(hubs, "bucket")
+            .where((F.col("item") != F.col("hub.item")) & _sizes_fit("size", "hub.size", percent))
+            .select(*_pair("item", "hub.item")).distinct())
+
+
+def neighbour_pairs(buckets: DataFrame) -> DataFrame:
+    """Each item of a bucket with the next one there by key, as ``a`` and ``b``."""
+    following = F.lead("item").over(Window.partitionBy("bucket").orderBy("item"))
+    return (buckets.withColumn("next", following).where("next <> item")
+            .select(*_pair("item", "next")).distinct())
+
+
+def _enough_in_common(pairs: DataFrame, buckets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose prefixes share enough for their sets to be similar.
 
-    def near(a: str, b: str):
-        fits = F.least(a, b) * 100 >= F.greatest(a, b) * percent
-        return F.coalesce(fits, F.lit(True))
+    What a set has beyond its prefix is one less than the threshold takes of
+    its size.  The shingles common to both prefixes must make up the rest of the
+    overlap that the pair needs.
+    """
+    left, right = (buckets.select("bucket", F.col("item").alias(i), F.col("size").alias(f"size_{i}")) for i in "ab")
+    beyond = F.ceil(F.greatest("size_a", "size_b") * percent / 100) - 1
+    needed = F.ceil((F.col("size_a") + F.col("size_b")) * percent / (100 + percent))
+    return (pairs.join(left, "a").join(right, ["b", "bucket"]).groupBy("a", "b", "size_a", "size_b")
+            .agg(F.count(F.lit(1)).alias("common")).where(F.col("common") + beyond >= needed).select("a", "b"))
+
+
+def all_similar(buckets: DataFrame, sets_of: Callable[[np.ndarray], DataFrame], percent: int) -> DataFrame:
+    """``item`` and ``component``: every link between items that share a bucket counts.
 
-    hubs = shared.groupBy("bucket").agg(F.max(F.struct("rows", "item", "size")).alias("hub"))
-    to_hubs = (shared.join(hubs, "bucket").where(F.col("item") != F.col("hub.item"))
-               .where(near("size", "hub.size"))
-               .select(F.greatest("item", "hub.item").alias("a"), F.least("item", "hub.item").alias("b")).distinct())
-    links = written(_similar(to_hubs, sets, percent), "hub-links")
+    ``buckets`` has ``bucket`` (a shingle of the item's prefix), ``item``,
+    ``size`` of its set and ``rows``, how many rows the item stands for.
+    ``sets_of`` takes a filter over ``item`` modulo its length and returns
+    ``item`` and ``shingles``, sorted unsigned 64-bit hashes in bytes.
+    """
+    buckets = written(buckets, "shared-buckets")
+    to_hubs = written(_enough_in_common(hub_pairs(buckets, percent), buckets, percent), "hub-pairs")
+    links = written(_similar(to_hubs, sets_of, percent), "hub-links")
 
     found = connected_components(links)
-    placed = shared.join(found, "item", "left").select(
+    placed = buckets.join(found, "item", "left").select(
         "bucket", "item", "size", F.coalesce("component", "item").alias("component"))
     placed = written(crowded(placed, "component"), "open-buckets")
     other = placed.select("bucket", *(F.col(c).alias(f"_{c}") for c in ("item", "size", "component")))
-    rest = (placed.join(other, "bucket").where("component < _component").where(near("size", "_size"))
-            .select(F.greatest("item", "_item").alias("a"), F.least("item", "_item").alias("b")).distinct()
-            .join(to_hubs, ["a", "b"], "left_anti"))
-    return connected_components(links.unionByName(_similar(rest, sets, percent)))
+    rest = (placed.join(other, "bucket")
+            .where((F.col("component") < F.col("_component")) & _sizes_fit("size", "_size", percent))
+            .select(*_pair("item", "_item")).distinct())
+    rest = written(_enough_in_common(rest, buckets, percent).join(to_hubs, ["a", "b"], "left_anti"), "open-pairs")
+    return connected_components(links.unionByName(_similar(rest, sets_of, percent)))
+
+
+def colliding_similar(buckets: DataFrame, sets_of: Callable[[np.ndarray], DataFrame], percent: int) -> DataFrame:
+    """``item`` and ``component`` from links within random buckets, linear in their size.
+
+    An item is compared with the hub and with its neighbour in each of its
+    buckets, so groups of variants hold together without all of their pairs.
+    ``buckets`` and ``sets_of`` are as above; any ``size`` fits any other.
+    """
+    buckets = written(buckets, "shared-buckets")
+    pairs = written(hub_pairs(buckets, 0).unionByName(neighbour_pairs(buckets)).distinct(), "pairs")
+    return connected_components(_similar(pairs, sets_of, percent))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.blocks import mix, shingle_hashes, text_blocks, text_bytes, word_table
 from tickwise.llm.components import written
-from tickwise.llm.links import crowded, set_keys, similar_components
+from tickwise.llm.links import colliding_similar, crowded, set_keys
 
 BLOCK = 8 << 20
 BAND_ROWS = 3
@@ -91,8 +91,8 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80, min_
     rows = written(texts.mapInArrow(sign, "doc_id bigint, text_hash bigint, paragraph bigint, n_words bigint, "
                                           "item bigint, bands array<bigint>"), "paragraphs")
     counts = rows.groupBy("item").agg(F.count(F.lit(1)).alias("rows"))
-    signed = rows.where(F.size("bands") > 0).select("item", F.explode("bands").alias("bucket")).distinct()
-    buckets = crowded(signed, "item").join(counts, "item").withColumn("size", F.lit(None).cast("bigint"))
+    signed = rows.where(F.size("bands") > 0).select("item", F.explode("bands").alias("bucket"))
+    buckets = crowded(signed, "item").distinct().join(counts, "item").withColumn("size", F.lit(1))
 
     def sets_of(wanted: np.ndarray) -> DataFrame:
         passed = docs.sparkSession.sparkContext.broadcast(wanted)
@@ -108,7 +108,7 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80, min_
 
         return texts.select("text").mapInArrow(pick, "item bigint, shingles binary")
 
-    found = similar_components(buckets, sets_of, percent)
+    found = colliding_similar(buckets, sets_of, percent)
     at = F.struct("doc_id", "text_hash", "paragraph")
     placed = rows.drop("bands").join(found, "item", "left").withColumn("component", F.coalesce("component", "item"))
     groups = (placed.groupBy("component").agg(F.min(at).alias("keep"), F.count(F.lit(1)).alias("group_size"))
