@@ -7,6 +7,8 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from tickwise.sources import fetch
 from tickwise.sources.backfill import plan_backfill
 from tickwise.sources.inventory import flatfile_inventory, list_files
@@ -115,6 +117,14 @@ def test_dividend_pages_follow_cursors_to_the_end(spark):
     assert rows == [(0, None, 200), (1, "c1", 200), (2, "c2", 200)]
 
 
+def test_a_failed_dividend_page_does_not_end_the_listing_quietly(spark, tmp_path):
+    def down(path, params):
+        return 500, None, "out of order"
+
+    with pytest.raises(RuntimeError, match="page 0"):
+        fetch.fetch_dividend_pages("/dividends", down, f"{tmp_path}/landed", spark)
+
+
 def test_a_table_kept_as_a_folder_of_part_files_streams_whole(spark):
     from tickwise.sources.landed import stream_table
 

@@ -114,12 +114,10 @@ def test_bucket_numbering_is_dense_and_repeatable(spark):
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
 
 
-def test_ordered_numbering_is_the_same_in_one_task_or_many(spark):
+def test_ordered_numbering_follows_the_key_over_many_partitions(spark):
     df = spark.createDataFrame([(f"s{i:04d}",) for i in range(500)], "s STRING").repartition(7)
-    small = number_in_order(df, ["s"], "k", 3)
-    large = number_in_order(df, ["s"], "k", 3, single_task_rows=0)
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
-    assert {r.s: r.k for r in large.collect()}["s0000"] == 4
+    numbered = number_in_order(df, ["s"], "k", 3)
+    assert {r.s: r.k for r in numbered.collect()} == {f"s{i:04d}": i + 4 for i in range(500)}
 
 
 def test_replayed_micro_batch_adds_no_facts(spark):

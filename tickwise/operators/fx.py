@@ -137,7 +137,7 @@ def fx_volatility(fx: DataFrame, base: str = "USD") -> DataFrame:
                  F.stddev_samp("log_ret").alias("stdev")))
 
 
-def fx_triangulated_rates(fx: DataFrame, max_rounds: int = 8) -> DataFrame:
+def fx_triangulated_rates(fx: DataFrame) -> DataFrame:
     """A rate for every pair of currencies connected on a day through any chain of quotes.
 
     Direct quotes (the mean of a day's distinct positive rates) and their
@@ -163,7 +163,7 @@ def fx_triangulated_rates(fx: DataFrame, max_rounds: int = 8) -> DataFrame:
              .withColumn("path", F.concat_ws(">", "base_currency", "target_currency")))
     best = _shortest(edges).checkpoint()
     known = best.count()
-    for _ in range(max_rounds):
+    while True:
         left = best.select("date", "base_currency", F.col("target_currency").alias("mid"),
                            F.col("rate").alias("r1"), F.col("hops").alias("h1"),
                            F.col("path").alias("p1"))

@@ -12,7 +12,6 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.operators.sizing import has_at_most
 from tickwise.session import shared_dir
 
 
@@ -23,19 +22,14 @@ def _offsets(counts: DataFrame, part: str) -> DataFrame:
 
 
 def number_in_order(df: DataFrame, order_cols: list[str], key_col: str,
-                    start: int = 0, single_task_rows: int = 1_000_000) -> DataFrame:
+                    start: int = 0) -> DataFrame:
     """Number distinct rows ``start + 1 ...`` in ascending order of ``order_cols``.
 
-    A member set proven to hold at most ``single_task_rows`` rows is numbered
-    by one window in one task.  A larger set is range-partitioned and sorted,
-    then checkpointed so the partition boundaries are fixed; each partition's
-    offset is the number of rows in the partitions before it.  Used for
+    The rows are range-partitioned and sorted, then checkpointed so the
+    partition boundaries are fixed; each partition's offset is the number of
+    rows in the partitions before it.  Used for
     dimension members, where the key order must follow the natural key.
     """
-    if has_at_most(df, single_task_rows):
-        return (df.withColumn(key_col, (F.lit(start) + F.row_number().over(
-            Window.orderBy(*order_cols))).cast("bigint"))
-            .select(key_col, *df.columns))
     shared_dir(df.sparkSession)
     ordered = df.orderBy(*order_cols).checkpoint()
     tagged = ordered.withColumn("_part", F.spark_partition_id())

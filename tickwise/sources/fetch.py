@@ -22,6 +22,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -182,7 +183,7 @@ def fx_latest_requests(bases: DataFrame) -> DataFrame:
 
 
 def fetch_dividend_pages(listing_path: str, transport: Transport, landing: str, spark,
-                         params: dict | None = None, max_pages: int = 100_000) -> DataFrame:
+                         params: dict | None = None) -> DataFrame:
     """Page through the dividend listing, following each page's ``next_url``.
 
     The first page is requested with ``params``; every later page with the
@@ -190,11 +191,14 @@ def fetch_dividend_pages(listing_path: str, transport: Transport, landing: str,
     appended to ``landing`` as soon as it is fetched, with the cursor it was
     requested with (NULL for the first), so the landed table matches
     ``dividend_responses``.  The listing is a chain, so pages are fetched one
-    after another; only the next cursor reaches the driver.
+    after another; only the next cursor reaches the driver.  The listing ends
+    with an answered page that names no next one.  A page that still fails after
+    its retries raises an error, for without it the rest cannot be found; the
+    pages before it stay landed.
     """
     base = dict(params or {})
     cursor = None
-    for page in range(max_pages):
+    for page in count():
         query = dict(base, cursor=cursor) if cursor else dict(base)
         request = spark.createDataFrame(
             [(page, cursor, listing_path, query)],
@@ -203,9 +207,13 @@ def fetch_dividend_pages(listing_path: str, transport: Transport, landing: str,
         landed.write.mode("append").parquet(landing)
         following = (spark.read.parquet(landing).where(F.col("page") == page)
                      .select(F.parse_url(F.from_json("body", DIVIDEND_ENVELOPE)["next_url"],
-                                         F.lit("QUERY"), F.lit("cursor")).alias("next"))
+                                         F.lit("QUERY"), F.lit("cursor")).alias("next"),
+                             "http_status", "error")
                      .first())
-        cursor = following["next"] if following is not None else None
+        if following["http_status"] != 200:
+            raise RuntimeError(f"page {page} of the dividend listing failed: "
+                               f"status {following['http_status']}, {following['error']}")
+        cursor = following["next"]
         if not cursor:
             break
     return spark.read.parquet(landing)
