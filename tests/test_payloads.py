@@ -119,3 +119,14 @@ def test_transport_errors_never_carry_the_api_key():
     status, body, error = transport("/x", {})
     assert status is None and body is None
     assert "dummy-key-123" not in error
+
+
+def test_only_one_strict_json_object_is_ok(spark):
+    # made-up bodies, all but the first damaged on purpose
+    good = '{"status": "OK", "results": [{"t": 1, "c": 2.5}]}'
+    bodies = [good, good + good, good + " junk}", good.replace('"', "'"), good.replace("2.5", "NaN"),
+              '{"status": "OK", "results": "[1, 2]"}']
+    rows = spark.createDataFrame([(i, 200, b, None) for i, b in enumerate(bodies)],
+                                 "response_id BIGINT, http_status INT, body STRING, error STRING")
+    found = {r.response_id: r.outcome for r in payloads.triage_responses(bars=rows).collect()}
+    assert found == {0: "ok", 1: "malformed", 2: "malformed", 3: "malformed", 4: "malformed", 5: "no_results"}

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from tickwise.functions.dates import epoch_ms_to_date, month_key, parse_date, utc_date
 
 MALFORMED = "_malformed"
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": MALFORMED}
+_PARSE_OPTIONS = {"columnNameOfCorruptRecord": MALFORMED, "allowSingleQuotes": "false",
+                  "allowNonNumericNumbers": "false"}
 
 BAR_ENVELOPE = f"status STRING, request_id STRING, results STRING, {MALFORMED} STRING"
 BAR_RECORDS = ("ARRAY<STRUCT<t: BIGINT, o: DOUBLE, h: DOUBLE, l: DOUBLE, c: DOUBLE, "
@@ -48,12 +49,15 @@ def _well_formed(body: Column, env: Column) -> Column:
     """True when the body is one complete JSON object."""
     return F.coalesce(
         body.isNotNull() & env.isNotNull() & env[MALFORMED].isNull()
-        & F.rtrim(body, F.lit(" \t\r\n")).endswith("}"),
+        & F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
+        & (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1),
         F.lit(False))
 
 
-def _has_array(raw: Column) -> Column:
-    return F.coalesce(F.json_array_length(raw), F.lit(0)) > 0
+def _has_array(body: Column) -> Column:
+    """True when ``results`` is a non-empty array, not a string that holds one."""
+    parsed = F.from_json(body, "results ARRAY<STRING>", _PARSE_OPTIONS)["results"]
+    return F.coalesce(F.size(parsed), F.lit(0)) > 0
 
 
 def _has_object(raw: Column) -> Column:
@@ -75,7 +79,7 @@ def parse_bar_responses(responses: DataFrame) -> DataFrame:
             .withColumn("env", env)
             .withColumn("well_formed", _well_formed(F.col("body"), F.col("env")))
             .withColumn("outcome", _outcome(F.col("http_status"), F.col("well_formed"),
-                                            _has_array(F.col("env.results")))))
+                                            _has_array(F.col("body")))))
 
 
 def parse_fx_responses(responses: DataFrame) -> DataFrame:
@@ -95,7 +99,7 @@ def parse_dividend_responses(responses: DataFrame) -> DataFrame:
             .withColumn("env", env)
             .withColumn("well_formed", _well_formed(F.col("body"), F.col("env")))
             .withColumn("outcome", _outcome(F.col("http_status"), F.col("well_formed"),
-                                            _has_array(F.col("env.results")))))
+                                            _has_array(F.col("body")))))
 
 
 def _labels(parsed: DataFrame, source: str) -> DataFrame:
