@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickwise.llm import exact, fingerprints, jaccard, packing, paragraphs, quality, sharding, tokens, toxicity, warc
+from tickwise.llm import exact, fingerprints, jaccard, links, packing, paragraphs, quality, sharding, tokens, toxicity, warc
 
 SCHEMA = "doc_id bigint, text string, _low string"  # one clashing extra column
 
@@ -154,3 +154,24 @@ def test_empty_tables_give_empty_results(spark):
                    quality.resample(empty, empty), tokens.token_digests(empty),
                    fingerprints.with_fingerprints(empty, {"text": "mark"}, ["doc_id"])):
         assert result.count() == 0
+
+
+def test_large_groups_of_variants_equal_brute_force(spark, monkeypatch):
+    """Variants of one passage, many of them similar to some others only, over several blocks."""
+    monkeypatch.setattr(links, "BLOCK_ITEMS", 16)
+    rng, base, texts = random.Random(6), words(11, 60), []
+    for _ in range(90):
+        changed = rng.choice(texts).split() if texts and rng.random() < 0.7 else list(base)
+        for _ in range(rng.randint(1, 2)):
+            changed[rng.randrange(60)] = "".join(rng.choices("xyz", k=6))
+        texts.append(" ".join(changed))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(56)} for t in texts]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and group[i] != group[j]:
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    assert 1 < len(set(group)) < len(texts)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    removed = {r.doc_id: r.keep_doc_id for r in paragraphs.repeated_paragraphs(table).collect()}
+    assert removed == {i: g for i, g in enumerate(group) if i != g}

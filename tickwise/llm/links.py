@@ -21,6 +21,9 @@ from tickwise.llm.blocks import mix
 from tickwise.llm.components import connected_components, written
 
 FILTER_BITS = 1 << 22
+BLOCK_ITEMS = 512
+BLOCK_SHINGLES = 1 << 21
+SLICE = 4096
 
 
 def set_keys(hashes: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -40,14 +43,17 @@ def _wanted(items: DataFrame) -> np.ndarray:
     return wanted
 
 
-def _similar(pairs: DataFrame, sets_of: Callable[[np.ndarray], DataFrame], percent: int) -> DataFrame:
-    """The pairs whose sets share at least ``percent`` of their union.
+def _sets(items: DataFrame, sets_of: Callable[[np.ndarray], DataFrame]) -> DataFrame:
+    """``item`` and ``shingles`` of the ``items``; no other sets are shuffled but for a few."""
+    return written(sets_of(_wanted(items)).groupBy("item").agg(F.first("shingles").alias("shingles")), "shingle-sets")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("item"))
 
-    Only sets that occur in a pair are shuffled.
-    """
-    wanted = _wanted(pairs.select(F.explode(F.array("a", "b")).alias("item")))
-    sets = written(sets_of(wanted).groupBy("item").agg(F.first("shingles").alias("shingles")), "shingle-sets")
 
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets share at least ``percent`` of their union."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -88,11 +94,57 @@ def hub_pairs(buckets: DataFrame, percent: int) -> DataFrame:
             .select(*_pair("item", "hub.item")).distinct())
 
 
-def neighbour_pairs(buckets: DataFrame) -> DataFrame:
-    """Each item of a bucket with the next one there by key, as ``a`` and ``b``."""
-    following = F.lead("item").over(Window.partitionBy("bucket").orderBy("item"))
-    return (buckets.withColumn("next", following).where("next <> item")
-            .select(*_pair("item", "next")).distinct())
+def reachable(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of sets that links within the list connect, each with the first set it is connected to.
+
+    The overlaps of all sets come from products of their incidence matrix, a
+    slice of the shingles at a time.
+    """
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, code, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    repeated = seen[code] > 1
+    owner, code = owner[repeated], (np.cumsum(seen > 1) - 1)[code[repeated]]
+    order = np.argsort(code, kind="stable")
+    owner, code = owner[order], code[order]
+    shared = np.zeros((len(sets), len(sets)), np.int64)
+    for start in range(0, int(code[-1]) + 1 if len(code) else 0, SLICE):
+        low, high = np.searchsorted(code, [start, start + SLICE])
+        incidence = np.zeros((len(sets), min(SLICE, int(code[high - 1]) - start + 1)), np.float32)
+        incidence[owner[low:high], code[low:high] - start] = 1
+        shared += (incidence @ incidence.T).astype(np.int64)
+    similar = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+
+    first = np.full(len(sets), -1)
+    for root in range(len(sets)):
+        front = np.array([root]) if first[root] < 0 else np.zeros(0, int)
+        while len(front):
+            first[front] = root
+            front = np.flatnonzero(similar[front].any(axis=0) & (first < 0))
+    member = np.flatnonzero(first != np.arange(len(sets)))
+    return member, first[member]
+
+
+def bucket_links(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a`` and ``b`` that connect all items of a bucket which links inside it connect.
+
+    All sets of a bucket are compared.  Large buckets are dealt into blocks, and
+    each two blocks meet in one group of bounded size.  A group returns at most
+    one row per item, however many of its pairs are similar.
+    """
+    totals = buckets.groupBy("bucket").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / BLOCK_ITEMS, F.sum("size") / BLOCK_SHINGLES)).alias("blocks"))
+    own, other = F.pmod("item", "blocks"), F.col("other")
+    dealt = (buckets.join(totals, "bucket").withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+             .where((other != own) | (F.col("blocks") == 1))
+             .select("bucket", "item", F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
+
+    def connect(group: pa.Table) -> pa.Table:
+        found = reachable([np.frombuffer(s.as_buffer(), np.uint64) for s in group.column("shingles")], percent)
+        items = group.column("item").combine_chunks()
+        return pa.table({"a": items.take(pa.array(found[0])), "b": items.take(pa.array(found[1]))})
+
+    return dealt.join(sets, "item").groupBy("bucket", "low", "high").applyInArrow(connect, "a bigint, b bigint")
 
 
 def _enough_in_common(pairs: DataFrame, buckets: DataFrame, percent: int) -> DataFrame:
@@ -109,6 +161,13 @@ def _enough_in_common(pairs: DataFrame, buckets: DataFrame, percent: int) -> Dat
             .agg(F.count(F.lit(1)).alias("common")).where(F.col("common") + beyond >= needed).select("a", "b"))
 
 
+def _open(buckets: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of buckets whose items ``links`` leave in several components, with their ``component``."""
+    placed = buckets.join(connected_components(links), "item", "left").select(
+        "bucket", "item", "size", F.coalesce("component", "item").alias("component"))
+    return crowded(placed, "component")
+
+
 def all_similar(buckets: DataFrame, sets_of: Callable[[np.ndarray], DataFrame], percent: int) -> DataFrame:
     """``item`` and ``component``: every link between items that share a bucket counts.
 
@@ -119,27 +178,25 @@ def all_similar(buckets: DataFrame, sets_of: Callable[[np.ndarray], DataFrame],
     """
     buckets = written(buckets, "shared-buckets")
     to_hubs = written(_enough_in_common(hub_pairs(buckets, percent), buckets, percent), "hub-pairs")
-    links = written(_similar(to_hubs, sets_of, percent), "hub-links")
+    links = written(_similar(to_hubs, _sets(_ends(to_hubs), sets_of), percent), "hub-links")
 
-    found = connected_components(links)
-    placed = buckets.join(found, "item", "left").select(
-        "bucket", "item", "size", F.coalesce("component", "item").alias("component"))
-    placed = written(crowded(placed, "component"), "open-buckets")
+    placed = written(_open(buckets, links), "open-buckets")
     other = placed.select("bucket", *(F.col(c).alias(f"_{c}") for c in ("item", "size", "component")))
     rest = (placed.join(other, "bucket")
             .where((F.col("component") < F.col("_component")) & _sizes_fit("size", "_size", percent))
             .select(*_pair("item", "_item")).distinct())
     rest = written(_enough_in_common(rest, buckets, percent).join(to_hubs, ["a", "b"], "left_anti"), "open-pairs")
-    return connected_components(links.unionByName(_similar(rest, sets_of, percent)))
+    return connected_components(links.unionByName(_similar(rest, _sets(_ends(rest), sets_of), percent)))
 
 
 def colliding_similar(buckets: DataFrame, sets_of: Callable[[np.ndarray], DataFrame], percent: int) -> DataFrame:
-    """``item`` and ``component`` from links within random buckets, linear in their size.
+    """``item`` and ``component`` from all links between items that share a random bucket.
 
-    An item is compared with the hub and with its neighbour in each of its
-    buckets, so groups of variants hold together without all of their pairs.
-    ``buckets`` and ``sets_of`` are as above; any ``size`` fits any other.
+    ``buckets`` and ``sets_of`` are as above; any ``size`` fits any other.  The
+    sets are small enough to send one to each of its buckets.
     """
     buckets = written(buckets, "shared-buckets")
-    pairs = written(hub_pairs(buckets, 0).unionByName(neighbour_pairs(buckets)).distinct(), "pairs")
-    return connected_components(_similar(pairs, sets_of, percent))
+    sets = _sets(buckets, sets_of)
+    links = written(_similar(hub_pairs(buckets, 0), sets, percent), "hub-links")
+    unsettled = written(_open(buckets, links), "open-buckets")
+    return connected_components(links.unionByName(bucket_links(unsettled, sets, percent)))

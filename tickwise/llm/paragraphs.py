@@ -85,14 +85,15 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80, min_
                 own = pa.array(owner)
                 yield pa.RecordBatch.from_arrays(
                     [block.column("doc_id").take(own), block.column("text_hash").take(own), pa.array(place),
-                     pa.array(words), pa.array(keys), lists],
-                    ["doc_id", "text_hash", "paragraph", "n_words", "item", "bands"])
+                     pa.array(words), pa.array(keys), pa.array(np.diff(runs)), lists],
+                    ["doc_id", "text_hash", "paragraph", "n_words", "item", "size", "bands"])
 
     rows = written(texts.mapInArrow(sign, "doc_id bigint, text_hash bigint, paragraph bigint, n_words bigint, "
-                                          "item bigint, bands array<bigint>"), "paragraphs")
+                                          "item bigint, size bigint, bands array<bigint>"), "paragraphs")
     counts = rows.groupBy("item").agg(F.count(F.lit(1)).alias("rows"))
-    signed = rows.where(F.size("bands") > 0).select("item", F.explode("bands").alias("bucket"))
-    buckets = crowded(signed, "item").distinct().join(counts, "item").withColumn("size", F.lit(1))
+    signed = rows.where(F.size("bands") > 0).select("item", "size", F.explode("bands").alias("bucket"))
+    buckets = (crowded(signed, "item").groupBy("item", "bucket").agg(F.max("size").alias("size"))
+               .join(counts, "item"))
 
     def sets_of(wanted: np.ndarray) -> DataFrame:
         passed = docs.sparkSession.sparkContext.broadcast(wanted)
@@ -110,7 +111,7 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80, min_
 
     found = colliding_similar(buckets, sets_of, percent)
     at = F.struct("doc_id", "text_hash", "paragraph")
-    placed = rows.drop("bands").join(found, "item", "left").withColumn("component", F.coalesce("component", "item"))
+    placed = rows.drop("bands", "size").join(found, "item", "left").withColumn("component", F.coalesce("component", "item"))
     groups = (placed.groupBy("component").agg(F.min(at).alias("keep"), F.count(F.lit(1)).alias("group_size"))
               .where("group_size > 1"))
     return placed.join(groups, "component").where(~at.eqNullSafe(F.col("keep"))).select(
