@@ -53,3 +53,17 @@ def test_history_merged_day_by_day_equals_history_of_the_whole_log(spark, data_r
     merged, whole = store.history(), scd2_history(changes)
     assert merged.count() == whole.count()
     assert merged.exceptAll(whole).count() == 0
+
+
+def test_late_changes_alone_refresh_the_stored_hours(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    hourly, daily = read_table(spark, folder, "ad_hourly"), read_table(spark, folder, "ad_daily")
+    changes = read_table(spark, folder, "campaign_changes")
+    early = F.pmod(F.col("change_id"), F.lit(2)) == 0
+    warehouse = AdWarehouse(spark, tempfile.mkdtemp(prefix="ads-", dir="/tmp"))
+    warehouse.load(hourly, daily, changes.where(early))
+    warehouse.load(hourly.limit(0), daily.limit(0), changes.where(~early))
+    expected = ad_ops.attributes_on_fact(ad_ops.latest_restatement(hourly), scd2_history(changes))
+    stored = warehouse.table("fact_ad_hourly").select(*expected.columns)
+    assert stored.count() == expected.count() > 0
+    assert stored.exceptAll(expected).count() == 0

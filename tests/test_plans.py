@@ -16,7 +16,7 @@ WRITES_OR_STREAMS = {"ingest_events", "event_tracking_stream", "windowed_event_c
                      "store_events", "fx_rates_load", "dividend_load", "bar_sanity_violations",
                      "fx_triangulated_rates", "ad_warehouse_load", "answer_quote_lookups",
                      "load_ad_warehouse"}
-PYTHON_ALLOWED = {"total_return_index"}
+PYTHON_ALLOWED = set()
 
 
 def plan_text(df) -> str:

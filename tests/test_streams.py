@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import events as ev
 from tickwise.plans.warehouse import PriceWarehouse
 from tickwise.sources.landed import read_table
-from tickwise.streaming.events import start_event_ingest, start_windowed_counts
+from tickwise.streaming.events import event_batch_writer, start_event_ingest, start_windowed_counts
 from tickwise.streaming.prices import start_incremental_price_load
 
 
@@ -64,3 +64,16 @@ def test_price_stream_restarts_store_each_key_once(spark, data_root):
     grain = quotes.groupBy("date_key", "ticker_symbol", "currency_code").count()
     assert grain.where("count > 1").count() == 0
     assert grain.count() == quotes.count() > 0
+
+
+def test_an_event_delivered_with_two_dates_is_stored_once(spark, data_root):
+    events = read_table(spark, f"{data_root}/sf0.01", "track_events")
+    first = ev.ingest(events).agg(F.min("event_id")).first()[0]
+    one = events.where(F.col("event_id") == first)
+    store = tempfile.mkdtemp(prefix="store-", dir="/tmp")
+    write = event_batch_writer(spark, store)
+    write(one, 0)
+    # the same event made up to arrive again, two days later by both clocks
+    write(one.withColumns({c: F.col(c) + F.expr("INTERVAL 2 DAYS")
+                           for c, kind in one.dtypes if kind == "timestamp"}), 1)
+    assert spark.read.parquet(f"{store}/events").count() == 1

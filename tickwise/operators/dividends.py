@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,42 +49,21 @@ def dividend_yield(dividends: DataFrame, bars: DataFrame) -> DataFrame:
         F.when(usable, F.col("cash_amount") / F.col("last_bar.c")).alias("yield"))
 
 
-TR_SCHEMA = "ticker string, date date, tr_index double"
-
-
-def _chain_index(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Total return index of one ticker's bars sorted by date."""
-    pdf = pdf.sort_values("date", kind="stable")
-    closes = pdf["c"].to_numpy(dtype="float64")
-    paid = pdf["paid"].to_numpy(dtype="float64")
-    out = [None] * len(closes)
-    level = 100.0
-    for i in range(len(closes)):
-        if i == 0:
-            out[i] = level
-            continue
-        prev = closes[i - 1]
-        if level is None or prev == 0:
-            level = None
-        else:
-            level = level * ((closes[i] + paid[i]) / prev)
-        out[i] = level
-    return pd.DataFrame({"ticker": pdf["ticker"].to_numpy(), "date": pdf["date"].to_numpy(),
-                         "tr_index": pd.array(out, dtype="Float64")})
-
-
 def total_return_index(bars: DataFrame, dividends: DataFrame) -> DataFrame:
     """Index of each ticker, 100 on its first date and then
     previous index x (close + cash paid that ex-date) / previous close.
 
-    The daily cash is summed in Spark; only the running product, a
-    recurrence over one ticker's dates, runs per ticker in pandas.  A ticker
-    whose previous close is 0 has NULL from then on.
+    A ticker whose previous close is 0 has NULL from then on.
     """
     paid = (cash_dividends(dividends)
             .groupBy("ticker", F.col("ex_dividend_date").alias("date"))
             .agg(F.sum("cash_amount").alias("paid")))
-    rows = (bars.select("ticker", "date", "c")
-            .join(paid, ["ticker", "date"], "left")
-            .withColumn("paid", F.coalesce("paid", F.lit(0.0))))
-    return rows.groupBy("ticker").applyInPandas(_chain_index, TR_SCHEMA)
+    by_date = Window.partitionBy("ticker").orderBy("date")
+    upto = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.lag("c").over(by_date)
+    growth = (F.when(F.row_number().over(by_date) == 1, 100.0)
+              .when(before != 0, (F.col("c") + F.coalesce("paid", F.lit(0.0))) / before))
+    return (bars.select("ticker", "date", "c").join(paid, ["ticker", "date"], "left")
+            .withColumn("growth", growth)
+            .select("ticker", "date", F.when(F.count_if(F.col("growth").isNull()).over(upto) == 0,
+                                             F.product("growth").over(upto)).alias("tr_index")))

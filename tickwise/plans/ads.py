@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.dates import month_key, utc_date
@@ -150,14 +150,35 @@ class AdWarehouse:
         self._stage(rows).write.mode("overwrite").parquet(self.path(name))
 
     def load(self, hourly: DataFrame, daily: DataFrame, changes: DataFrame) -> None:
-        """Merge one delivery of hourly and daily exports and the change log."""
-        touched = (hourly.select(month_key(utc_date("hour_start")).alias("month"))
-                   .unionByName(daily.select(month_key("stat_date").alias("month")))
-                   .distinct())
+        """Merge one delivery of hourly and daily exports and campaign changes.
+
+        Months with new export rows are rebuilt, and so are those with hours
+        that a change not seen before applies to.  New changes are stored last,
+        so a load that failed finds them new again.
+        """
+        log_path = self.path("change_log")
+        log = fresh = distinct_changes(changes)
+        if self.has("change_log"):
+            stored = self.spark.read.schema(log.schema).parquet(log_path)
+            fresh = log.join(stored.select("change_id"), "change_id", "left_anti")
+            log = stored.unionByName(fresh)
+        months = (hourly.select(month_key(utc_date("hour_start")).alias("month"))
+                  .unionByName(daily.select(month_key("stat_date").alias("month"))))
+        if self.has("fact_ad_hourly"):
+            months = months.unionByName(self._changed_months(fresh))
+        # a short list, taken before the facts it comes from are replaced
+        touched = F.col("month").isin([r.month for r in months.distinct().collect() if r.month])
         self._merge_members(hourly, daily)
-        self._merge_hours(hourly, scd2_history(changes), touched)
+        self._merge_hours(hourly, scd2_history(log), touched)
         self._merge_daily_exports(daily, touched)
         self._rebuild_days(touched)
+        fresh.write.mode("append").parquet(log_path)
+
+    def _changed_months(self, changes: DataFrame) -> DataFrame:
+        """Months of stored hours at or after a change of their campaign."""
+        since = changes.groupBy("campaign_id").agg(F.min("changed_at").alias("since"))
+        return (self.table("fact_ad_hourly").select("campaign_id", "hour_start", "month")
+                .join(since, "campaign_id").where("hour_start >= since").select("month"))
 
     def _merge_members(self, hourly: DataFrame, daily: DataFrame) -> None:
         """Campaign, sub-account and account members; the latest-loaded
@@ -189,12 +210,12 @@ class AdWarehouse:
             F.max_by("account_name", F.struct("names_loaded_at", "account_name"))
             .alias("account_name")))
 
-    def _merge_hours(self, hourly: DataFrame, history: DataFrame, touched: DataFrame) -> None:
+    def _merge_hours(self, hourly: DataFrame, history: DataFrame, touched: Column) -> None:
         """Restated hours of the touched months, stored and new together, with
         the bid, label and status in force at each hour."""
         incoming = hourly.select(*HOURLY_EXPORT_COLUMNS)
         if self.has("fact_ad_hourly"):
-            stored = (self.table("fact_ad_hourly").join(touched, "month", "left_semi")
+            stored = (self.table("fact_ad_hourly").where(touched)
                       .select(*[F.col(f"export_{c}").alias(c) if c in ("bid_micros", "label")
                                 else F.col(c) for c in HOURLY_EXPORT_COLUMNS]))
             incoming = incoming.unionByName(stored)
@@ -207,22 +228,22 @@ class AdWarehouse:
                  .select(*HOURLY_FACT_COLUMNS))
         self._replace_months("fact_ad_hourly", hours)
 
-    def _merge_daily_exports(self, daily: DataFrame, touched: DataFrame) -> None:
+    def _merge_daily_exports(self, daily: DataFrame, touched: Column) -> None:
         """The latest delivered daily row per campaign and day of the touched months."""
         exports = daily.select("account_id", "subaccount_id", "campaign_id", "stat_date",
                                *ad_ops.METRICS, "currency", "loaded_at")
         if self.has("daily_export"):
             exports = exports.unionByName(
-                self.table("daily_export").join(touched, "month", "left_semi")
+                self.table("daily_export").where(touched)
                 .select(*exports.columns))
         latest = ad_ops.latest_daily(exports).withColumn("month", month_key("stat_date"))
         self._replace_months("daily_export", latest)
 
-    def _rebuild_days(self, touched: DataFrame) -> None:
+    def _rebuild_days(self, touched: Column) -> None:
         """The daily fact of the touched months from the stored hours and exports."""
-        month_hours = (self.table("fact_ad_hourly").join(touched, "month", "left_semi")
+        month_hours = (self.table("fact_ad_hourly").where(touched)
                        .select(*HOURLY_EXPORT_COLUMNS))
-        month_days = self.table("daily_export").join(touched, "month", "left_semi")
+        month_days = self.table("daily_export").where(touched)
         days = (ad_ops.hourly_to_daily(month_hours, month_days.drop("month"))
                 .withColumn("month", month_key("stat_date")))
         self._replace_months("fact_ad_daily", days)

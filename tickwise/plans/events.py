@@ -7,6 +7,8 @@ same rules micro-batch by micro-batch and return what they stored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,10 +49,14 @@ def ingest_events(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{location}/events").select(*ev.EVENT_COLUMNS)
 
 
-def tracking_transform(campaign_members: DataFrame, secret: str = ev.DEFAULT_SECRET):
-    """Enrichment with the campaign dimension, then pseudonyms, as stored."""
+def tracking_transform(campaign_members: Callable[[], DataFrame], secret: str = ev.DEFAULT_SECRET):
+    """Enrichment with the campaign dimension, then pseudonyms, as stored.
+
+    ``campaign_members`` is called for every batch, so a running stream sees
+    campaigns that land later.
+    """
     def transform(events: DataFrame) -> DataFrame:
-        return ev.pseudonymise(ev.enrich(events, campaign_members), secret,
+        return ev.pseudonymise(ev.enrich(events, campaign_members()), secret,
                                extra=("campaign_name", "campaign_account_id"))
     return transform
 
@@ -62,7 +68,7 @@ def event_tracking_stream(spark: SparkSession, folder: str,
     location = new_work_dir(spark, "event-tracking")
     query = start_event_ingest(spark, stream_table(spark, folder, "track_events"), location,
                                f"{location}/_checkpoint",
-                               transform=tracking_transform(campaigns(spark, folder), secret))
+                               transform=tracking_transform(lambda: campaigns(spark, folder), secret))
     query.awaitTermination()
     return (spark.read.parquet(f"{location}/events")
             .select(*ev.STORED_COLUMNS, "campaign_name", "campaign_account_id"))

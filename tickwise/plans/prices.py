@@ -98,7 +98,9 @@ def price_warehouse_load(spark: SparkSession, folder: str, target: str = "EUR")
 
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Fact keys of a warehouse loaded for EUR and then GBP."""
-    warehouse = load_from_folder(spark, folder, ("EUR", "GBP"))
+    location = new_work_dir(spark, "price-warehouse")
+    load_from_folder(spark, folder, ("EUR",), location)
+    warehouse = load_from_folder(spark, folder, ("GBP",), location)
     return (warehouse.table("fact_stock_prices")
             .join(warehouse.table("dim_currency"), "currency_key", "left")
             .select("fact_key", "currency_code"))

@@ -27,10 +27,13 @@ FACT_GRAIN = ["date_key", "ticker_key", "currency_key"]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table lies at ``path``; other errors than its absence are raised."""
     try:
         spark.read.format("parquet").load(path).schema
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return False
 
 

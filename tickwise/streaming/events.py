@@ -6,9 +6,9 @@ The stream of received rows feeds ``foreachBatch``.  Per micro-batch:
    time) are written to the quarantine folder of that batch id, replacing
    it, so a replayed batch writes them once;
 2. of the on-time rows each event keeps its earliest delivery;
-3. events already stored are dropped by an anti-join on ``event_date`` and
-   ``event_id``; the stored table is partitioned by ``event_date``, so only
-   the dates present in the batch are read;
+3. events already stored are dropped by an anti-join on ``event_id``, the only
+   column read from the stored table; deliveries of one event can name
+   different dates, so no date is left out;
 4. an optional transform (enrichment, pseudonyms) runs and the rows are
    appended, partitioned by ``event_date``.
 
@@ -44,13 +44,8 @@ def event_batch_writer(spark: SparkSession, location: str,
             fresh = (ev.first_deliveries(ev.on_time_rows(batch, lateness_seconds))
                      .withColumn("event_date", utc_date("occurred_at")))
             if path_exists(spark, stored_path):
-                # partition pruning does not reach through an anti-join, so the
-                # stored side is cut to the batch's dates (a short list) first
-                dates = [r[0] for r in fresh.select("event_date").distinct().collect()]
-                stored = (spark.read.parquet(stored_path)
-                          .where(F.col("event_date").isin(dates))
-                          .select("event_date", "event_id"))
-                fresh = fresh.join(stored, ["event_date", "event_id"], "left_anti")
+                stored = spark.read.parquet(stored_path).select("event_id")
+                fresh = fresh.join(stored, "event_id", "left_anti")
             out = transform(fresh) if transform else fresh
             out.write.mode("append").partitionBy("event_date").parquet(stored_path)
         finally:

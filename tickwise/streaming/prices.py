@@ -12,6 +12,8 @@ nor skips a response.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,11 +25,16 @@ from tickwise.sources import payloads
 from tickwise.sources.landed import read_table, stream_table
 
 
-def price_batch_loader(warehouse: PriceWarehouse, fx_responses: DataFrame, target: str = "EUR"):
-    """The ``foreachBatch`` function loading one micro-batch of bar responses."""
-    fx = cleaning.clean_fx(payloads.flatten_fx_series(fx_responses))
+def price_batch_loader(warehouse: PriceWarehouse, fx_responses: DataFrame | Callable[[], DataFrame],
+                       target: str = "EUR"):
+    """The ``foreachBatch`` function loading one micro-batch of bar responses.
 
+    A table's files are listed when it is read.  Give a function that reads
+    ``fx_responses`` to have each batch see the rates landed by then.
+    """
     def load(batch: DataFrame, batch_id: int) -> None:
+        rates = fx_responses() if callable(fx_responses) else fx_responses
+        fx = cleaning.clean_fx(payloads.flatten_fx_series(rates))
         parsed = payloads.parse_bar_responses(batch)
         (payloads.rejected_responses(parsed)
          .write.mode("overwrite")
@@ -45,7 +52,8 @@ def price_batch_loader(warehouse: PriceWarehouse, fx_responses: DataFrame, targe
 
 
 def start_incremental_price_load(spark: SparkSession, bar_stream: DataFrame,
-                                 fx_responses: DataFrame, location: str, checkpoint: str,
+                                 fx_responses: DataFrame | Callable[[], DataFrame],
+                                 location: str, checkpoint: str,
                                  target: str = "EUR", available_now: bool = True) -> StreamingQuery:
     """Start the stream into the warehouse at ``location``.
 
@@ -66,7 +74,7 @@ def price_warehouse_incremental(spark: SparkSession, folder: str, target: str =
     return its facts as quotes once everything landed so far is loaded."""
     location = new_work_dir(spark, "price-incremental")
     stream = stream_table(spark, folder, "bar_responses", max_files_per_trigger=1)
-    query = start_incremental_price_load(spark, stream, read_table(spark, folder, "fx_responses"),
+    query = start_incremental_price_load(spark, stream, lambda: read_table(spark, folder, "fx_responses"),
                                          location, f"{location}/_checkpoint", target)
     query.awaitTermination()
     return PriceWarehouse(spark, location).quotes()
