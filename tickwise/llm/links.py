@@ -3,9 +3,10 @@
 Both near-duplicate operators find candidates as items in common buckets and
 then need the exact similarity of their sets.  Buckets of copies can be large,
 so every item is first compared with the hub of its bucket, the item that stands
-for most rows: variants mostly link to the original.  An exact join then goes on
-with the pairs whose ends are still in different components.  It loses no link
-between components, and pairs inside one add nothing.
+for most rows: variants mostly link to the original.  Buckets whose items are
+then still in different components are compared in full: small sets in blocks
+within a task, large ones as joined pairs.  That loses no link between
+components, and pairs inside one add nothing.
 """
 
 from __future__ import annotations
