@@ -17,7 +17,7 @@ from tickwise.llm.components import written
 from tickwise.llm.exact import exact_duplicates
 from tickwise.llm.jaccard import jaccard_components
 from tickwise.llm.packing import pack_documents
-from tickwise.llm.paragraphs import repeated_paragraphs, without_paragraphs
+from tickwise.llm.paragraphs import repeated_passages, without_paragraphs
 from tickwise.llm.quality import labelled_targets, resample
 from tickwise.sources.landed import read_table
 
@@ -46,8 +46,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut paragraphs that an earlier document has; every document stays."""
-    cut = without_paragraphs(docs, repeated_paragraphs(docs))
+    """Cut paragraphs and passages that an earlier document has; every document stays."""
+    cut = without_paragraphs(docs, repeated_passages(docs))
     return cut.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 

@@ -112,6 +112,21 @@ def test_repeated_passage_is_cut_from_the_later_document(docs):
     assert texts[8] == "another start" and texts[7].endswith("own line") and texts[5] is None and texts[6] == ""
 
 
+def test_passage_inside_other_text_is_cut_however_it_is_wrapped(spark):
+    shared, lone = words(21, 50), [words(30 + i, 150) for i in range(4)]
+    wrapped = "\n".join(" ".join(shared[i:i + 9]) for i in range(0, 50, 9))
+    rows = [(1, " ".join(["é", *lone[0], *shared, *lone[1]])), (2, " ".join(["ü", *lone[2], *shared, *lone[3]])), (3, wrapped),
+            (4, " ".join(["same"] * 60))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    removed = paragraphs.repeated_passages(docs)
+    assert {(r.doc_id, r.keep_doc_id) for r in removed.collect()} == {(2, 1), (3, 1), (4, 4)}
+    texts = {r.doc_id: r.text.split() for r in paragraphs.without_paragraphs(docs, removed).collect()}
+    assert texts[1] == rows[0][1].split() and 20 <= len(texts[4]) < 60
+    for doc_id, before, after in ((2, ["ü", *lone[2]], lone[3]), (3, [], [])):
+        left = texts[doc_id][len(before):len(texts[doc_id]) - len(after)]
+        assert texts[doc_id] == [*before, *left, *after] and len(left) <= 2 * (paragraphs.NEAR_RUNS - 1)
+
+
 def test_archives_give_back_every_payload(spark, tmp_path):
     pages = spark.createDataFrame([(1, "http://a.example/ b", "same"), (2, None, "same"), (3, "http://c.example", None),
                                    (4, "http://d.example", "é" * 300_000)], "page_id bigint, url string, html string")

@@ -36,17 +36,17 @@ def set_keys(hashes: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return sums.view(np.int64)
 
 
-def _wanted(items: DataFrame) -> np.ndarray:
+def item_filter(items: DataFrame, size: int = FILTER_BITS) -> np.ndarray:
     """A filter of fixed size that passes all ``items`` and few others."""
-    bits = items.select(F.pmod("item", F.lit(FILTER_BITS)).cast("int").alias("bit")).distinct().toArrow()
-    wanted = np.zeros(FILTER_BITS, bool)
+    bits = items.select(F.pmod("item", F.lit(size)).cast("int").alias("bit")).distinct().toArrow()
+    wanted = np.zeros(size, bool)
     wanted[bits.column("bit").to_numpy()] = True
     return wanted
 
 
 def _sets(items: DataFrame, sets_of: Callable[[np.ndarray], DataFrame]) -> DataFrame:
     """``item`` and ``shingles`` of the ``items``; no other sets are shuffled but for a few."""
-    return written(sets_of(_wanted(items)).groupBy("item").agg(F.first("shingles").alias("shingles")), "shingle-sets")
+    return written(sets_of(item_filter(items)).groupBy("item").agg(F.first("shingles").alias("shingles")), "shingle-sets")
 
 
 def _ends(pairs: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
-"""Removal of passages that repeat across documents, by MinHash over paragraphs.
+"""Removal of passages that repeat across documents, whole paragraphs or parts of them.
 
 A paragraph is a line of a text.  Bands of MinHash values are tuned so that
 nearly all pairs above the similarity threshold meet in one.  Paragraphs that
 collide are compared by the exact Jaccard similarity of their shingles, similar
 ones form components, and of each component the first paragraph stays.
+
+A passage may also stand inside longer lines, or be wrapped differently.  Runs of
+words, chosen by their own hashes only, are therefore compared across line
+breaks: a shared passage has the same runs whatever surrounds it.
 """
 
 from __future__ import annotations
@@ -12,17 +16,20 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.blocks import mix, shingle_hashes, text_blocks, text_bytes, word_table
 from tickwise.llm.components import written
-from tickwise.llm.links import colliding_similar, crowded, set_keys
+from tickwise.llm.links import colliding_similar, crowded, item_filter, set_keys
 
 BLOCK = 8 << 20
 BAND_ROWS = 3
 RECALL = 0.999
+NEAR_RUNS = 8  # of so many runs in a row, one at least is compared
+RUN_FILTER_BITS = 1 << 24
 
 
 def bands_for(percent: int, rows: int = BAND_ROWS, recall: float = RECALL) -> int:
@@ -30,8 +37,16 @@ def bands_for(percent: int, rows: int = BAND_ROWS, recall: float = RECALL) -> in
     return math.ceil(math.log(1 - recall) / math.log(1 - (percent / 100) ** rows))
 
 
+def _characters(data: np.ndarray) -> np.ndarray:
+    """How many characters begin before each byte, and in all bytes."""
+    return np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80, dtype=np.int64)])
+
+
 def _paragraphs(texts: pa.Array, width: int, min_words: int) -> tuple[np.ndarray, ...]:
-    """Of each long enough line: its text's number, its place there, its words, and its shingles with edges."""
+    """Of each long enough line: its text's number, its place there, its words, its span, and its shingles with edges.
+
+    The span is in characters and has the line break before the line.
+    """
     data, bounds = text_bytes(texts)
     starts, _, hashes, _ = word_table(texts)
     breaks = np.flatnonzero(data == 10) + 1
@@ -43,10 +58,15 @@ def _paragraphs(texts: pa.Array, width: int, min_words: int) -> tuple[np.ndarray
     edges = np.searchsorted(starts, np.append(lines, len(data)))
     words = np.maximum(np.diff(edges), 0)
     long = np.flatnonzero(words >= min_words)
+    ends = np.append(lines[1:] - 1, len(data))
+    last = np.append(owner[1:] != owner[:-1], True)
+    ends[last] = bounds[owner[last] + 1]
+    chars = _characters(data)
+    start, end = (chars[at] - chars[bounds[owner[long]]] for at in (lines[long] - (place[long] > 0), ends[long]))
     shingles, runs = shingle_hashes(hashes, edges, width)
     inside = np.repeat(words >= min_words, np.diff(runs))
     runs = np.concatenate([[0], np.cumsum(np.diff(runs)[long])])
-    return owner[long], place[long], words[long], shingles[inside], runs
+    return owner[long], place[long], words[long], start, end - start, shingles[inside], runs
 
 
 def _band_keys(shingles: np.ndarray, runs: np.ndarray, bands: int) -> np.ndarray:
@@ -64,8 +84,8 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80, min_
 
     Returns ``doc_id``, ``text_hash`` (of the whole text, to tell rows with one
     ``doc_id`` apart), ``paragraph`` (line number from 0), ``n_words``,
-    ``keep_doc_id`` and ``keep_paragraph`` (the one that stays) and
-    ``group_size``.  Shorter paragraphs than ``min_words`` always stay, so
+    ``keep_doc_id`` and ``keep_paragraph`` (the one that stays),
+    ``group_size``, and ``start`` and ``length`` of the characters to cut.  Shorter paragraphs than ``min_words`` always stay, so
     documents without repeated passages do not appear, nor do NULL and empty
     texts.  A row delivered twice repeats no passage of its own copy.
     """
@@ -74,7 +94,7 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80, min_
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, max_bytes=BLOCK):
-            owner, place, words, shingles, runs = _paragraphs(block.column("text"), width, min_words)
+            owner, place, words, start, length, shingles, runs = _paragraphs(block.column("text"), width, min_words)
             if len(owner):
                 keys = set_keys(shingles, runs)
                 values = _band_keys(shingles, runs, bands)
@@ -85,11 +105,11 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80, min_
                 own = pa.array(owner)
                 yield pa.RecordBatch.from_arrays(
                     [block.column("doc_id").take(own), block.column("text_hash").take(own), pa.array(place),
-                     pa.array(words), pa.array(keys), pa.array(np.diff(runs)), lists],
-                    ["doc_id", "text_hash", "paragraph", "n_words", "item", "size", "bands"])
+                     pa.array(words), pa.array(start), pa.array(length), pa.array(keys), pa.array(np.diff(runs)), lists],
+                    ["doc_id", "text_hash", "paragraph", "n_words", "start", "length", "item", "size", "bands"])
 
     rows = written(texts.mapInArrow(sign, "doc_id bigint, text_hash bigint, paragraph bigint, n_words bigint, "
-                                          "item bigint, size bigint, bands array<bigint>"), "paragraphs")
+                                          "start bigint, length bigint, item bigint, size bigint, bands array<bigint>"), "paragraphs")
     counts = rows.groupBy("item").agg(F.count(F.lit(1)).alias("rows"))
     signed = rows.where(F.size("bands") > 0).select("item", "size", F.explode("bands").alias("bucket"))
     buckets = (crowded(signed, "item").groupBy("item", "bucket").agg(F.max("size").alias("size"))
@@ -100,7 +120,7 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80, min_
 
         def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in text_blocks(batches, max_bytes=BLOCK):
-                _, _, _, shingles, runs = _paragraphs(block.column("text"), width, min_words)
+                *_, shingles, runs = _paragraphs(block.column("text"), width, min_words)
                 keys = set_keys(shingles, runs)
                 chosen = np.flatnonzero(passed.value[keys % len(passed.value)])
                 found = {int(keys[i]): np.unique(shingles[runs[i]:runs[i + 1]]).tobytes() for i in chosen}
@@ -116,14 +136,110 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80, min_
               .where("group_size > 1"))
     return placed.join(groups, "component").where(~at.eqNullSafe(F.col("keep"))).select(
         "doc_id", "text_hash", "paragraph", "n_words", F.col("keep.doc_id").alias("keep_doc_id"),
-        F.col("keep.paragraph").alias("keep_paragraph"), "group_size")
+        F.col("keep.paragraph").alias("keep_paragraph"), "group_size", "start", "length")
+
+
+def _runs(texts: pa.Array, n_words: int) -> tuple[np.ndarray, ...]:
+    """Of each chosen run of ``n_words`` words: its text's number, its first word's place there, its span, and its key.
+
+    A run is chosen if its key is the smallest of ``NEAR_RUNS`` in a row.  So two
+    texts that share ``n_words + NEAR_RUNS - 1`` words share a chosen run there.
+    """
+    starts, ends, hashes, bounds = word_table(texts)
+    keys, edges = shingle_hashes(hashes, bounds, n_words)
+    owner = np.repeat(np.arange(len(texts)), np.diff(edges))
+    last = edges[owner + 1]
+    window = np.flatnonzero((np.arange(len(keys)) <= np.maximum(edges[owner], last - NEAR_RUNS))
+                            & (np.diff(bounds)[owner] >= n_words))
+    least, chosen = keys[window], window.copy()
+    for k in range(1, NEAR_RUNS):
+        there = np.minimum(window + k, last[window] - 1)
+        less = keys[there] < least
+        least[less], chosen[less] = keys[there[less]], there[less]
+    chosen = np.unique(chosen)
+    owner, place = owner[chosen], chosen - edges[owner[chosen]]
+    data, offsets = text_bytes(texts)
+    chars, first = _characters(data), bounds[owner] + place
+    start, end = (chars[at] - chars[offsets[owner]] for at in (starts[first], ends[first + n_words - 1]))
+    return owner, place, start, end, keys[chosen].view(np.int64)
+
+
+def repeated_runs(docs: DataFrame, min_words: int = 20) -> DataFrame:
+    """Every passage to remove because an earlier text, or an earlier part of its own, has the same words.
+
+    The columns are those of ``repeated_paragraphs``; ``paragraph`` and
+    ``keep_paragraph`` are NULL, as a passage may be part of a line or span
+    several.  Any passage of ``min_words + NEAR_RUNS - 1`` words is found, and
+    fewer than ``NEAR_RUNS`` of its words stay at each end.
+    """
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, max_bytes=BLOCK):
+            keys, rows = np.unique(_runs(block.column("text"), min_words)[-1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(rows)], ["item", "rows"])
+
+    repeated = (texts.select("text").mapInArrow(count, "item bigint, rows bigint")
+                .groupBy("item").agg(F.sum("rows").alias("rows")).where("rows > 1"))
+    passed = docs.sparkSession.sparkContext.broadcast(item_filter(repeated, RUN_FILTER_BITS))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, max_bytes=BLOCK):
+            owner, *columns = _runs(block.column("text"), min_words)
+            chosen = np.flatnonzero(passed.value[columns[-1] % len(passed.value)])
+            own = pa.array(owner[chosen])
+            yield pa.RecordBatch.from_arrays(
+                [block.column("doc_id").take(own), block.column("text_hash").take(own),
+                 *(pa.array(c[chosen]) for c in columns)],
+                ["doc_id", "text_hash", "place", "start", "end", "item"])
+
+    rows = written(texts.mapInArrow(find, "doc_id bigint, text_hash bigint, place bigint, start bigint, end bigint, "
+                                          "item bigint"), "repeated-runs")
+    at = F.struct("doc_id", "text_hash", "place")
+    groups = (rows.groupBy("item").agg(F.min(at).alias("keep"), F.count(F.lit(1)).alias("group_size"))
+              .where("group_size > 1"))
+    own = F.col("doc_id").eqNullSafe(F.col("keep.doc_id")) & (F.col("text_hash") == F.col("keep.text_hash"))
+    later = (rows.join(groups, "item").where(~own | (F.col("place") >= F.col("keep.place") + min_words))
+             .withColumn("shift", F.col("place") - F.col("keep.place")))
+    source = ["doc_id", "text_hash", "keep.doc_id", "keep.text_hash", "shift"]
+    in_order = Window.partitionBy(*source).orderBy("place")
+    apart = F.coalesce(F.col("place") > F.lag("place").over(in_order) + min_words, F.lit(False))
+    passages = (later.withColumn("apart", apart.cast("int")).withColumn("part", F.sum("apart").over(in_order))
+                .groupBy("doc_id", "text_hash", F.col("keep.doc_id").alias("keep_doc_id"),
+                         F.col("keep.text_hash").alias("keep_text_hash"), "shift", "part")
+                .agg((F.max("place") - F.min("place") + min_words).alias("n_words"), F.max("group_size").alias("group_size"),
+                     F.min("start").alias("start"), F.max("end").alias("end")))
+    no_line = F.lit(None).cast("bigint")
+    return passages.select("doc_id", "text_hash", no_line.alias("paragraph"), "n_words", "keep_doc_id",
+                           no_line.alias("keep_paragraph"), "group_size", "start",
+                           (F.col("end") - F.col("start")).alias("length"))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """All that repeats: paragraphs like an earlier one, and passages inside or across lines; spans may overlap."""
+    return repeated_paragraphs(docs).unionByName(repeated_runs(docs))
+
+
+def _without(text: str, starts: list[int], ends: list[int]) -> str:
+    """``text`` without the spans, which come in order; no line break is left over from a first line."""
+    kept, at = [], 0
+    for start, end in zip([*starts, len(text)], [*ends, len(text)]):
+        if start > at:
+            kept.append(text[at + (at > 0 and not kept and text[at] == "\n"):start])
+        at = max(at, end)
+    return "".join(kept)
 
 
 def without_paragraphs(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    """``docs`` with the ``removed`` paragraphs cut from ``text``; all rows and columns stay."""
+    """``docs`` with the ``removed`` paragraphs and passages cut from ``text``; all rows and columns stay."""
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else _without(t, a, b) for t, a, b in zip(texts, starts, ends)], dtype=object)
+
+    span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
     cuts = removed.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
-        F.collect_set("paragraph").alias("_cuts"))
-    lines = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_cuts", i.cast("bigint")))
-    text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
+        F.sort_array(F.collect_set(span)).alias("_cuts"))
+    some = F.when(F.col("_cuts").isNotNull(), F.col("text"))
     return (docs.join(cuts, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
-            .withColumn("text", text).select(*docs.columns))
+            .withColumn("text", F.coalesce(cut(some, F.col("_cuts.start"), F.col("_cuts.end")), "text"))
+            .select(*docs.columns))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.llm import paragraphs
 from tickwise.llm.exact import exact_duplicates
 from tickwise.llm.jaccard import jaccard_components
 from tickwise.llm.packing import pack_documents
-from tickwise.llm.paragraphs import repeated_paragraphs
 from tickwise.llm.quality import labelled_targets, resample
 from tickwise.llm.sharding import shard_documents
 from tickwise.llm.tokens import token_digests
@@ -66,8 +66,8 @@ def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """The paragraphs of all documents that repeat an earlier one."""
-    return repeated_paragraphs(read_table(spark, folder, "documents"))
+    """The paragraphs and passages of all documents that repeat an earlier one."""
+    return paragraphs.repeated_passages(read_table(spark, folder, "documents"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
