@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import io
 import random
 import re
@@ -145,6 +146,15 @@ def test_fingerprints_survive_an_insertion():
     assert marks[0] == marks[2] != marks[1] and marks[3] == marks[4] == ""
 
 
+def test_short_texts_share_chunks_with_copies_that_keep_half():
+    texts = [" ".join(words(i, 80))[:8 + i] for i in range(290)]
+    edited = [t[:len(t) - len(t) // 2] + o[:len(t) // 2] for t, o in zip(texts, texts[1:] + texts[:1])]
+    chunks = [[{mark[i:i + 8] for i in range(0, len(mark), 8)} for mark in map(base64.b64decode, marks.to_pylist())]
+              for marks in map(fingerprints.fingerprints, (pa.array(texts), pa.array(edited)))]
+    assert all(a & b for a, b in zip(*chunks))
+    assert fingerprints.fingerprints(pa.array(texts[7:8])) == fingerprints.fingerprints(pa.array(texts))[7:8]
+
+
 def test_classifier_finds_a_single_toxic_word_in_held_out_texts():
     # made-up words stand for toxic language
     texts = [" ".join([*words(i, 80), *(["vilething", "nastyword"] if i % 4 == 0 else [])]) for i in range(400)]

@@ -3,7 +3,9 @@
 A gear hash rolls over the bytes of a text and marks cuts that depend on the
 last few bytes only, so an insertion moves the cuts near it and leaves all
 others in place.  Chunk sizes are normalised: cuts are rarer before the normal
-size is reached and more frequent after it.  The fingerprint is the set of chunk
+size is reached and more frequent after it.  Sizes are small at the start of a
+text and grow with the position, so short texts have several chunks too, and
+long ones keep small fingerprints.  The fingerprint is the set of chunk
 digests with their lengths, and containment is the shared length over the
 length of the shorter text's chunks.
 """
@@ -11,6 +13,7 @@ length of the shorter text's chunks.
 from __future__ import annotations
 
 import base64
+import math
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -22,45 +25,60 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.blocks import run_hashes, text_blocks, text_bytes
 
-MIN_BYTES, NORMAL_BYTES, MAX_BYTES = 32, 96, 384
-_RARE, _FREQUENT = 0x7F << 25, 0x1F << 27  # one cut in 128 and one in 32 bytes
+# Up to which position in its text a chunk of the kind starts; its least, normal and largest size in bytes;
+# and of how many bytes one may end it, as a power of two, before the normal size and after it.  The first two
+# chunks have a fixed size.
+SIZES = [(8, 4, 4, 4, 32, 32), (64, 8, 8, 16, 2, 2), (256, 8, 24, 96, 5, 3), (1024, 16, 48, 192, 6, 4),
+         (math.inf, 32, 96, 384, 7, 5)]
 _gear = np.random.default_rng(11).integers(0, 2**32, 256, dtype=np.uint32)
 
 
-def _marks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions after which a text may be cut: the rare marks and the frequent ones.
+def _marks(data: np.ndarray, bounds: np.ndarray) -> list[tuple[list[int], list[int]]]:
+    """For each kind of chunk, positions after which a text may be cut: the rare marks and the frequent ones.
 
-    The hash covers the last 16 bytes, fewer than any chunk has, so no mark
-    that counts depends on what stands before the text.
+    The hash covers the last 8 bytes, and chunks that end at a mark have as
+    many, so no mark that counts depends on what stands before the text.
     """
-    rare, frequent = [], []
+    kind = np.full(len(data), len(SIZES) - 1, np.uint8)  # the first kind whose chunks reach the byte
+    for start in bounds[:-1].tolist():
+        for k in range(len(SIZES) - 2, -1, -1):
+            kind[start:start + SIZES[k][0] + SIZES[k][3]] = k
+    found = [([], []) for _ in SIZES]
     for start in range(0, len(data), 1 << 20):
-        first = max(0, start - 15)
+        first = max(0, start - 7)
         rolled = _gear[data[first:start + (1 << 20)]]
-        for width in (1, 2, 4, 8):
+        for width in (1, 2, 4):
             rolled[width:] = rolled[width:] + (rolled[:-width] << np.uint32(width))
         rolled = rolled[start - first:]
         rolled = (rolled * np.uint32(0x9E3779B1)) ^ (rolled >> np.uint32(15)) * np.uint32(0x85EBCA77)
-        rare.append(np.flatnonzero((rolled & np.uint32(_RARE)) == 0) + start + 1)
-        frequent.append(np.flatnonzero((rolled & np.uint32(_FREQUENT)) == 0) + start + 1)
-    empty = np.zeros(0, np.int64)
-    return np.concatenate([empty, *rare]), np.concatenate([empty, *frequent])
+        near = kind[start:start + (1 << 20)]
+        for k, (marks, powers) in enumerate(zip(found, (size[4:] for size in SIZES))):
+            for positions, power in zip(marks, powers):
+                hit = (rolled < np.uint32(1 << (32 - power))) & (near <= k)
+                positions.extend((np.flatnonzero(hit) + start + 1).tolist())
+    return found
 
 
 def chunk_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Where the chunks of all texts start, and the end of the last."""
-    rare, frequent = (marks.tolist() for marks in _marks(data))
+    marks = _marks(data, bounds)
+    passed = [[0, 0] for _ in SIZES]
     starts = []
-    i = j = 0
-    for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
+    for first, end in zip(bounds.tolist(), bounds[1:].tolist()):
+        start, k = first, 0
         while start < end:
             starts.append(start)
-            normal, longest = start + NORMAL_BYTES, min(start + MAX_BYTES, end)
-            i = bisect_left(rare, start + MIN_BYTES, i)
+            while start - first >= SIZES[k][0]:
+                k += 1
+            (rare, frequent), at = marks[k], passed[k]
+            normal, longest = start + SIZES[k][2], min(start + SIZES[k][3], end)
+            i = at[0] = bisect_left(rare, start + SIZES[k][1], at[0])
             if i < len(rare) and rare[i] < min(normal, end):
                 start = rare[i]
                 continue
-            j = bisect_left(frequent, normal, j)
+            j = bisect_left(frequent, normal, at[1])
+            if normal < end:
+                at[1] = j
             start = frequent[j] if j < len(frequent) and frequent[j] < longest else longest
     return np.array([*starts, bounds[-1]], np.int64)
 
