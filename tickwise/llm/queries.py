@@ -14,6 +14,7 @@ from tickwise.llm.sharding import shard_documents
 from tickwise.llm.tokens import token_digests
 from tickwise.llm.toxicity import CUT, toxicity_scores, train_on_labels
 from tickwise.llm.warc import read_archives, with_references, write_archives
+from tickwise.llm.whitening import fit_whitening, whitened
 from tickwise.session import new_work_dir
 from tickwise.sources.landed import read_table
 
@@ -73,3 +74,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in groups that shared runs of four words connect."""
     return jaccard_components(read_table(spark, folder, "documents"), width=4, percent=85)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of all embeddings; ``deviation`` is NULL where no 64-bit integer holds it."""
+    vectors = read_table(spark, folder, "embeddings")
+    return whitened(vectors, fit_whitening(vectors)).withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
