@@ -11,6 +11,7 @@ from tickwise.llm.jaccard import jaccard_components
 from tickwise.llm.packing import pack_documents
 from tickwise.llm.quality import labelled_targets, resample
 from tickwise.llm.sharding import shard_documents
+from tickwise.llm.token_counts import count_tokens
 from tickwise.llm.tokens import token_digests
 from tickwise.llm.toxicity import CUT, toxicity_scores, train_on_labels
 from tickwise.llm.warc import read_archives, with_references, write_archives
@@ -80,3 +81,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The first four whitened components of all embeddings; ``deviation`` is NULL where no 64-bit integer holds it."""
     vectors = read_table(spark, folder, "embeddings")
     return whitened(vectors, fit_whitening(vectors)).withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of all documents, and which exceed a context of 1024 tokens."""
+    return count_tokens(read_table(spark, folder, "documents")).withColumn("over_limit", F.col("n_tokens") > 1024)
