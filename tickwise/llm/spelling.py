@@ -198,16 +198,20 @@ def near_words(words: DataFrame) -> DataFrame:
 
     def search(group: pa.Table) -> pa.Table:
         right = group.column("right")[0].as_py()
-        indexed = dict(zip(*(group.filter(group.column("indexed")).column(c).to_pylist() for c in ("word", "n"))))
+        present = group.filter(group.column("indexed"))
+        indexed = dict(zip(*(present.column(c).to_pylist() for c in ("word", "n"))))
+        placed = set(zip(*(present.column(c).to_pylist() for c in ("word", "half"))))
         queries = list(set(group.filter(group.column("asks")).column("word").to_pylist()))
         words = list(indexed)
         pairs = [(queries[q], words[w]) for q, w in zip(*near_pairs(words, queries, right))]
-        if not right:  # those that keep both halves are found on the right
-            pairs = [(q, w) for q, w in pairs if not w.endswith(q[len(q) // 2:])]
+        if right:  # a word that is here for another half is found where it is for this one
+            pairs = [(q, w) for q, w in pairs if (w, q[len(q) // 2:]) in placed]
+        else:  # those that keep both halves are found on the right
+            pairs = [(q, w) for q, w in pairs if (w, q[:len(q) // 2]) in placed and not w.endswith(q[len(q) // 2:])]
         return pa.table({"word": pa.array([q for q, _ in pairs], pa.string()), "near": pa.array([w for _, w in pairs], pa.string()),
                          "n": pa.array([indexed[w] for _, w in pairs], pa.int64())})
 
-    return (dealt.select("right", F.pmod(F.xxhash64("half", "slice"), F.lit(buckets)).alias("bucket"), "word", "n", "asks",
+    return (dealt.select("right", F.pmod(F.xxhash64("half", "slice"), F.lit(buckets)).alias("bucket"), "half", "word", "n", "asks",
                          (F.col("slice") == F.col("own")).alias("indexed"))
             .groupBy("right", "bucket").applyInArrow(search, "word string, near string, n bigint"))
 
