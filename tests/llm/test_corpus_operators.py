@@ -119,7 +119,7 @@ def test_passage_inside_other_text_is_cut_however_it_is_wrapped(spark):
     rows = [(1, " ".join(["é", *lone[0], *shared, *lone[1]])), (2, " ".join(["ü", *lone[2], *shared, *lone[3]])), (3, wrapped),
             (4, " ".join(["same"] * 60))]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    removed = paragraphs.repeated_passages(docs)
+    removed = paragraphs.repeated_passages(docs, lossless=False)
     assert {(r.doc_id, r.keep_doc_id) for r in removed.collect()} == {(2, 1), (3, 1), (4, 4)}
     texts = {r.doc_id: r.text.split() for r in paragraphs.without_paragraphs(docs, removed).collect()}
     assert texts[1] == rows[0][1].split() and 20 <= len(texts[4]) < 60
@@ -198,5 +198,19 @@ def test_large_groups_of_variants_equal_brute_force(spark, monkeypatch):
                 group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
     assert 1 < len(set(group)) < len(texts)
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
-    removed = {r.doc_id: r.keep_doc_id for r in paragraphs.repeated_paragraphs(table).collect()}
+    removed = {r.doc_id: r.keep_doc_id for r in paragraphs.repeated_paragraphs(table, lossless=False).collect()}
     assert removed == {i: g for i, g in enumerate(group) if i != g}
+
+
+def test_removal_loses_no_run_of_words_that_several_documents_have(spark):
+    a, b, c, d = (words(40 + i, 45) for i in range(4))
+    changed = [*a[:20], "other", *a[21:]]
+    texts = [[*a, *b], [*b, *c], [*c, *a], [*d[:9], *a, *b, *c], ["\n", *a[5:], *d], [*changed, "\n", *d], ["x", "\n", *changed],
+             ["y", *changed[:-1], "z"], [*b[20:], *c[:25]], [*b[20:], *c[:25], "w"]]  # chains of copies, made up for this test
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    left = paragraphs.without_paragraphs(docs, paragraphs.repeated_passages(docs)).collect()
+    runs = lambda text: {tuple(line[i:i + 8]) for line in map(str.split, text.split("\n")) for i in range(len(line) - 7)}
+    before = [runs(" ".join(t)) for t in texts]
+    several = {run for i, own in enumerate(before) for run in own if any(run in other for other in before[:i])}
+    assert len(several) > 100 and several <= set().union(*(runs(r.text) for r in left))
+    assert sum(len(r.text) for r in left) < 0.7 * sum(len(" ".join(t)) for t in texts)

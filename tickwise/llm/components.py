@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.session import new_work_dir
 
+_work_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def written(df: DataFrame, label: str) -> DataFrame:
     """``df`` as a table in the shared work folder: computed once, safe from lost executors."""
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _work_tables[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``written`` made in this process and that nothing reads any more."""
+    for table in tables:
+        session = table.sparkSession
+        path = session._jvm.org.apache.hadoop.fs.Path(_work_tables.pop(table))
+        path.getFileSystem(session._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -33,8 +47,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = (large.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .unionByName(lowest.select("a", F.col("low").alias("b"))))
+        before = links
         links = written(small.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                         .where("a <> b").distinct(), "links")
+        discard(before)
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.blocks import shingle_hashes, text_blocks, word_hashes
-from tickwise.llm.components import written
-from tickwise.llm.links import all_similar, crowded, set_keys
+from tickwise.llm.components import discard, written
+from tickwise.llm.links import all_similar, crowded, passes, set_keys
 
-BLOCK = 8 << 20
+BLOCK = 4 << 20
 FREQUENT_IN_BLOCK = 2
 
 
@@ -32,7 +32,7 @@ def _sets(block: pa.RecordBatch, width: int) -> tuple[np.ndarray, list[np.ndarra
 
 
 def frequent_shingles(docs: DataFrame, width: int, most: int = 1_000_000) -> np.ndarray:
-    """The ``most`` shingles found in the most documents, the rarest first.
+    """At most ``most`` of the shingles found in the most documents, the rarest first.
 
     Every document is counted; a shingle enters by occurring several times in
     some block.  The table has a fixed size, and any table gives right results.
@@ -44,9 +44,21 @@ def frequent_shingles(docs: DataFrame, width: int, most: int = 1_000_000) -> np.
             yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])],
                                              ["shingle", "n"])
 
-    top = (docs.select("text").mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "shingle").limit(most).toArrow())
-    return top.column("shingle").to_numpy().view(np.uint64)[::-1]
+    counts = written(docs.select("text").mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n")),
+                     "shingle-counts")
+    step = F.floor(F.log2("n") * 8)
+    least = None
+    for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        most -= row["count"]
+        if most < 0:
+            break
+        least = row["step"]
+    top = counts.where(step >= least).toArrow() if least is not None else None
+    discard(counts)
+    if top is None:
+        return np.zeros(0, np.uint64)
+    shingles, n = (top.column(c).to_numpy() for c in ("shingle", "n"))
+    return shingles[np.lexsort((shingles, n))].view(np.uint64)
 
 
 def _prefix(shingles: np.ndarray, percent: int, frequent: np.ndarray, ranks: np.ndarray) -> np.ndarray:
@@ -93,14 +105,11 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     rows = written(texts.mapInArrow(prefixes, "doc_id bigint, text_hash bigint, item bigint, n_shingles bigint, "
                                               "prefix array<bigint>"), "prefixes")
     rows = rows.withColumn("group", F.when(F.col("prefix").isNotNull(), F.xxhash64("n_shingles", "prefix")))
-    items = rows.where("n_shingles > 0").groupBy("item").agg(
+    members = rows.where("n_shingles > 0").groupBy("item").agg(
         F.max("group").alias("group"), F.first("n_shingles").alias("size"), F.count(F.lit(1)).alias("rows"))
-    groups = rows.where("group IS NOT NULL").groupBy("group").agg(
-        F.first("prefix").alias("prefix"), (F.min("item") < F.max("item")).alias("several"))
-    crowd = groups.select("group", "several", F.explode("prefix").alias("bucket"))
-    several = crowd.where("several").select("bucket", "group")
-    candidates = crowded(crowd.select("bucket", "group"), "group").unionByName(several).distinct()
-    buckets = candidates.join(items.select("group", "item", "size", "rows"), "group").drop("group")
+    prefixes = rows.where("group IS NOT NULL").groupBy("group").agg(F.first("prefix").alias("prefix"))
+    groups = members.groupBy(F.col("group").alias("item")).agg(F.first("size").alias("size"), F.sum("rows").alias("rows"))
+    buckets = crowded(prefixes.select(F.col("group").alias("item"), F.posexplode("prefix").alias("place", "bucket")), "item")
 
     def sets_of(wanted: np.ndarray) -> DataFrame:
         passed = docs.sparkSession.sparkContext.broadcast(wanted)
@@ -108,14 +117,14 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
         def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in text_blocks(batches, max_bytes=BLOCK):
                 keys, sets = _sets(block, width)
-                found = {k: s.tobytes() for k, s, ok in zip(keys.tolist(), sets, passed.value[keys % len(passed.value)])
+                found = {k: s.tobytes() for k, s, ok in zip(keys.tolist(), sets, passes(passed.value, keys))
                          if ok and len(s)}
                 yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())],
                                                  ["item", "shingles"])
 
         return texts.select("text").mapInArrow(pick, "item bigint, shingles binary")
 
-    found = all_similar(buckets, sets_of, percent)
+    found = all_similar(buckets.join(groups, "item"), members.select("group", "item", "size"), sets_of, percent)
     placed = rows.drop("prefix", "group").join(found, "item", "left").withColumn(
         "component", F.coalesce("component", "item"))
     lowest = (placed.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"),

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.blocks import mix
-from tickwise.llm.components import connected_components, written
+from tickwise.llm.components import connected_components, discard, written
 
-FILTER_BITS = 1 << 22
+FILTER_BITS = 1 << 26
 BLOCK_ITEMS = 512
 BLOCK_SHINGLES = 1 << 21
 SLICE = 4096
@@ -36,12 +36,20 @@ def set_keys(hashes: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return sums.view(np.int64)
 
 
-def item_filter(items: DataFrame, size: int = FILTER_BITS) -> np.ndarray:
-    """A filter of fixed size that passes all ``items`` and few others."""
-    bits = items.select(F.pmod("item", F.lit(size)).cast("int").alias("bit")).distinct().toArrow()
-    wanted = np.zeros(size, bool)
-    wanted[bits.column("bit").to_numpy()] = True
-    return wanted
+def item_filter(items: DataFrame) -> np.ndarray:
+    """A filter of fixed size that passes all ``items`` and few others, as 64 bits per number."""
+    bit = F.pmod("item", F.lit(FILTER_BITS))
+    words = (items.groupBy(F.floor(bit / 64).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(pmod(item, 64)))")).alias("bits"))
+             .toArrow())
+    wanted = np.zeros(FILTER_BITS // 64, np.int64)
+    wanted[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return wanted.view(np.uint64)
+
+
+def passes(wanted: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """Which of the ``items`` a filter lets through."""
+    bits = items.view(np.uint64) & np.uint64(FILTER_BITS - 1)
+    return (wanted[(bits >> np.uint64(6)).astype(np.int64)] >> (bits & np.uint64(63))) & np.uint64(1) > 0
 
 
 def _sets(items: DataFrame, sets_of: Callable[[np.ndarray], DataFrame]) -> DataFrame:
@@ -71,9 +79,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def crowded(buckets: DataFrame, member: str) -> DataFrame:
     """The rows of buckets that hold more than one ``member``."""
-    bucket = Window.partitionBy("bucket")
-    return (buckets.withColumns({"_low": F.min(member).over(bucket), "_high": F.max(member).over(bucket)})
-            .where("_low < _high").drop("_low", "_high"))
+    several = buckets.groupBy("bucket").agg((F.min(member) < F.max(member)).alias("several")).where("several")
+    return buckets.join(several, "bucket", "left_semi")
 
 
 def _pair(left: str, right: str) -> list:
@@ -148,6 +155,11 @@ def bucket_links(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return dealt.join(sets, "item").groupBy("bucket", "low", "high").applyInArrow(connect, "a bigint, b bigint")
 
 
+def _needed(left: str, right: str, percent: int) -> Column:
+    """How many shingles sets of these sizes must share to be similar."""
+    return F.ceil((F.col(left) + F.col(right)) * percent / (100 + percent))
+
+
 def _enough_in_common(pairs: DataFrame, buckets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose prefixes share enough for their sets to be similar.
 
@@ -157,47 +169,86 @@ def _enough_in_common(pairs: DataFrame, buckets: DataFrame, percent: int) -> Dat
     """
     left, right = (buckets.select("bucket", F.col("item").alias(i), F.col("size").alias(f"size_{i}")) for i in "ab")
     beyond = F.ceil(F.greatest("size_a", "size_b") * percent / 100) - 1
-    needed = F.ceil((F.col("size_a") + F.col("size_b")) * percent / (100 + percent))
     return (pairs.join(left, "a").join(right, ["b", "bucket"]).groupBy("a", "b", "size_a", "size_b")
-            .agg(F.count(F.lit(1)).alias("common")).where(F.col("common") + beyond >= needed).select("a", "b"))
+            .agg(F.count(F.lit(1)).alias("common")).where(F.col("common") + beyond >= _needed("size_a", "size_b", percent))
+            .select("a", "b"))
 
 
-def _open(buckets: DataFrame, links: DataFrame) -> DataFrame:
-    """The rows of buckets whose items ``links`` leave in several components, with their ``component``."""
-    placed = buckets.join(connected_components(links), "item", "left").select(
-        "bucket", "item", "size", F.coalesce("component", "item").alias("component"))
-    return crowded(placed, "component")
+def _members(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """All pairs of an item of group ``a`` and one of group ``b``."""
+    left, right = (members.select(F.col("group").alias(side), F.col("item").alias(f"item_{side}")) for side in "ab")
+    return pairs.join(left, "a").join(right, "b").select(*_pair("item_a", "item_b"))
 
 
-def all_similar(buckets: DataFrame, sets_of: Callable[[np.ndarray], DataFrame], percent: int) -> DataFrame:
-    """``item`` and ``component``: every link between items that share a bucket counts.
+def _open_pairs(buckets: DataFrame, members: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """Pairs of groups that share a bucket, may be similar, and have items in different components.
 
-    ``buckets`` has ``bucket`` (a shingle of the item's prefix), ``item``,
-    ``size`` of its set and ``rows``, how many rows the item stands for.
-    ``sets_of`` takes a filter over ``item`` modulo its length and returns
-    ``item`` and ``shingles``, sorted unsigned 64-bit hashes in bytes.
+    Similar sets share a shingle among the first few of both, fewer than their
+    prefixes have: one more than the shingles of each that need not be shared.
     """
-    buckets = written(buckets, "shared-buckets")
+    placed = (members.join(connected_components(links), "item", "left").withColumn("component", F.coalesce("component", "item"))
+              .groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")))
+    spread = buckets.join(placed, F.col("item") == F.col("group")).drop("group", "rows")
+    unsettled = (spread.groupBy("bucket").agg((F.min("low") < F.max("high")).alias("open")).where("open"))
+    spread = spread.join(unsettled, "bucket", "left_semi")
+    other = spread.select("bucket", *(F.col(c).alias(f"_{c}") for c in ("item", "size", "place", "low", "high")))
+    needed = _needed("size", "_size", percent)
+    return (spread.join(other, "bucket")
+            .where((F.col("item") > F.col("_item")) & _sizes_fit("size", "_size", percent)
+                   & (F.col("place") <= F.col("size") - needed) & (F.col("_place") <= F.col("_size") - needed)
+                   & (F.least("low", "_low") < F.greatest("high", "_high")))
+            .select(*_pair("item", "_item")).distinct())
+
+
+def all_similar(buckets: DataFrame, members: DataFrame, sets_of: Callable[[np.ndarray], DataFrame], percent: int) -> DataFrame:
+    """``item`` and ``component``: every link between items whose groups share a bucket counts.
+
+    Items with equal prefixes and sizes are one group.  ``buckets`` has
+    ``bucket`` (a shingle of the group's prefix), ``place`` (where it stands
+    there), ``item`` (the group), ``size`` of its sets and ``rows``, how many
+    rows it stands for.  ``members`` has ``group``, ``item`` and ``size``.  Pairs of
+    groups are filtered first; their members' sets decide.  ``sets_of`` takes a
+    filter over ``item`` modulo its length and returns ``item`` and ``shingles``,
+    sorted unsigned 64-bit hashes in bytes.
+    """
+    buckets, members = written(buckets, "shared-buckets"), written(members, "group-members")
+    several = crowded(members.withColumnRenamed("group", "bucket"), "item")
     to_hubs = written(_enough_in_common(hub_pairs(buckets, percent), buckets, percent), "hub-pairs")
-    links = written(_similar(to_hubs, _sets(_ends(to_hubs), sets_of), percent), "hub-links")
+    pairs = written(_members(to_hubs, members), "item-pairs")
+    sets = _sets(_ends(pairs).unionByName(several.select("item")), sets_of)
+    links = written(_similar(pairs, sets, percent).unionByName(bucket_links(several, sets, percent)), "hub-links")
+    discard(pairs, sets)
 
-    placed = written(_open(buckets, links), "open-buckets")
-    other = placed.select("bucket", *(F.col(c).alias(f"_{c}") for c in ("item", "size", "component")))
-    rest = (placed.join(other, "bucket")
-            .where((F.col("component") < F.col("_component")) & _sizes_fit("size", "_size", percent))
-            .select(*_pair("item", "_item")).distinct())
-    rest = written(_enough_in_common(rest, buckets, percent).join(to_hubs, ["a", "b"], "left_anti"), "open-pairs")
-    return connected_components(links.unionByName(_similar(rest, _sets(_ends(rest), sets_of), percent)))
+    rest = written(_enough_in_common(_open_pairs(buckets, members, links, percent), buckets, percent)
+                   .join(to_hubs, ["a", "b"], "left_anti"), "open-pairs")
+    discard(to_hubs, buckets)
+    pairs = written(_members(rest, members), "item-pairs")
+    sets = _sets(_ends(pairs), sets_of)
+    found = connected_components(links.unionByName(_similar(pairs, sets, percent)))
+    discard(links, rest, members, pairs, sets)
+    return found
+
+
+def _open(buckets: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of buckets whose items ``links`` leave in several components."""
+    placed = buckets.join(connected_components(links), "item", "left").select(
+        "bucket", "item", "size", F.coalesce("component", "item").alias("component"))
+    return crowded(placed, "component")
 
 
-def colliding_similar(buckets: DataFrame, sets_of: Callable[[np.ndarray], DataFrame], percent: int) -> DataFrame:
-    """``item`` and ``component`` from all links between items that share a random bucket.
+def colliding_similar(buckets: DataFrame, sets_of: Callable[[np.ndarray], DataFrame],
+                      percent: int) -> tuple[DataFrame, DataFrame]:
+    """``item`` and ``component`` from all links between items that share a random bucket, and the items' sets.
 
-    ``buckets`` and ``sets_of`` are as above; any ``size`` fits any other.  The
-    sets are small enough to send one to each of its buckets.
+    ``buckets`` has ``bucket``, ``item``, ``size`` and ``rows``; ``sets_of`` is as
+    above; any ``size`` fits any other.  The sets are small enough to send one to
+    each of its buckets.
     """
     buckets = written(buckets, "shared-buckets")
     sets = _sets(buckets, sets_of)
     links = written(_similar(hub_pairs(buckets, 0), sets, percent), "hub-links")
     unsettled = written(_open(buckets, links), "open-buckets")
-    return connected_components(links.unionByName(bucket_links(unsettled, sets, percent)))
+    discard(buckets)
+    found = connected_components(links.unionByName(bucket_links(unsettled, sets, percent)))
+    discard(links, unsettled)
+    return found, sets
