@@ -152,3 +152,14 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[n
         value = np.where(there < last, words[np.minimum(there, len(words) - 1)], np.uint64(0))
         total = mix(total + value, seed=k + 1)
     return total, offsets
+
+
+def window_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``shingle_hashes`` for wide runs, in time that does not grow with ``width``; shorter texts have none."""
+    runs = np.maximum(np.diff(bounds) - width + 1, 0)
+    offsets = np.concatenate([[0], np.cumsum(runs)])
+    first = np.arange(offsets[-1]) + np.repeat(bounds[:-1] - offsets[:-1], runs)
+    powers, inverses = _power_tables(len(words))
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * powers[:len(words)], out=sums[1:])
+    return mix((sums[first + width] - sums[first]) * inverses[first], seed=width), offsets

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tickwise.llm.blocks import mix, shingle_hashes, text_blocks, text_bytes, word_table
+from tickwise.llm.blocks import mix, shingle_hashes, text_blocks, text_bytes, window_hashes, word_table
 from tickwise.llm.components import discard, written
 from tickwise.llm.links import colliding_similar, crowded, item_filter, passes, set_keys
 
@@ -180,15 +180,14 @@ def _runs(texts: pa.Array, n_words: int, margin: int = 0) -> tuple[np.ndarray, .
     texts that share ``n_words + NEAR_RUNS - 1`` words share a chosen run there.
     """
     starts, ends, hashes, bounds = word_table(texts)
-    keys, edges = shingle_hashes(hashes, bounds, n_words)
+    keys, edges = window_hashes(hashes, bounds, n_words)
     owner = np.repeat(np.arange(len(texts)), np.diff(edges))
-    last = edges[owner + 1]
-    window = np.flatnonzero((np.arange(len(keys)) <= np.maximum(edges[owner], last - NEAR_RUNS))
-                            & (np.diff(bounds)[owner] >= n_words))
-    least, chosen = keys[window], window.copy()
+    at = np.arange(len(keys))
+    window = np.flatnonzero(at <= np.maximum(edges[owner], edges[owner + 1] - NEAR_RUNS))
+    last, least, chosen = edges[owner + 1][window] - 1, keys[window], window.copy()
     for k in range(1, NEAR_RUNS):
-        there = np.minimum(window + k, last[window] - 1)
-        less = keys[there] < least
+        there = np.minimum(window + k, last)
+        less = np.flatnonzero(keys[there] < least)
         least[less], chosen[less] = keys[there[less]], there[less]
     chosen = np.unique(chosen)
     owner, place = owner[chosen], chosen - edges[owner[chosen]]
