@@ -149,19 +149,22 @@ def flatten_daily_bars(responses: DataFrame) -> DataFrame:
     return bar_records(responses)
 
 
-def flatten_fx_series(responses: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
-    """Long rows of the ``ok`` time-series responses: day key, base, currency, rate."""
+def flatten_fx_series(responses: DataFrame, parsed: DataFrame | None = None,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
+    """Long rows of the ``ok`` time-series responses: day key, base, currency, rate,
+    with columns of the response listed in ``keep`` carried along."""
     parsed = ((parsed if parsed is not None else parse_fx_responses(responses))
               .where((F.col("endpoint") == "timeseries") & (F.col("outcome") == "ok")))
     days = parsed.select(
-        "response_id",
+        "response_id", *keep,
         F.coalesce(F.col("env.base"), F.col("base")).alias("base_currency"),
         F.explode(F.from_json("env.rates", FX_SERIES_RATES)).alias("day", "per_currency"))
     return days.select(
         "response_id",
         parse_date("day").alias("date"),
         "base_currency",
-        F.explode("per_currency").alias("target_currency", "rate"))
+        F.explode("per_currency").alias("target_currency", "rate"),
+        *keep)
 
 
 def _snapshot_entries(responses: DataFrame) -> DataFrame:
