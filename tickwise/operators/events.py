@@ -266,3 +266,28 @@ def windowed_counts(events: DataFrame, minutes: int = 5) -> DataFrame:
     return (events.groupBy(F.window("occurred_at", f"{minutes} minutes").alias("w"), "event_type")
             .agg(F.count(F.lit(1)).alias("events"))
             .select(F.col("w.start").alias("window_start"), "event_type", "events"))
+
+
+def signup_retention(events: DataFrame) -> DataFrame:
+    """How many visitors of each week's first sign-ups are active in later weeks.
+
+    A visitor belongs to the week (Monday to Sunday, UTC) of their first sign-up;
+    later sign-ups don't count.  Events are reduced to one row per visitor and
+    week before the shuffle, so a busy visitor is no heavier than others.
+    """
+    week = F.to_date(F.date_trunc("week", utc_date("occurred_at").cast("timestamp_ntz")))
+    weeks = (events.where(F.col("anon_id").isNotNull())
+             .groupBy("anon_id", week.alias("week"))
+             .agg(F.max(F.col("event_type").eqNullSafe("signup")).alias("signed_up")))
+    cohort = F.min(F.when(F.col("signed_up"), F.col("week"))).over(Window.partitionBy("anon_id"))
+    active = (weeks.withColumn("cohort_week", cohort)
+              .where(F.col("week") >= F.col("cohort_week"))
+              .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int")
+                       .alias("week_number"))
+              .agg(F.count(F.lit(1)).alias("active")))
+    # everyone is active in the week of the sign-up, so week 0 holds the cohort's size
+    size = F.max(F.when(F.col("week_number") == 0, F.col("active"))).over(
+        Window.partitionBy("cohort_week"))
+    return (active.withColumn("cohort_size", size)
+            .select("cohort_week", "week_number", "cohort_size", "active",
+                    (F.col("active") / F.col("cohort_size")).alias("retention")))

@@ -132,6 +132,10 @@ def campaign_funnel(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder, ["anon_id", "event_type", "campaign_id", "amount_micros"]))
 
 
+def signup_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return ev.signup_retention(ingested(spark, folder, ["anon_id", "event_type"]))
+
+
 def answer_quotes(lookups: DataFrame, quotes: DataFrame) -> DataFrame:
     """Match quote lookups (ticker trimmed and upper-cased, currency upper-cased)
     with stored quotes of that ticker, date and currency; an event without a

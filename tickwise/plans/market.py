@@ -14,6 +14,7 @@ from tickwise.operators import bars as bar_ops
 from tickwise.operators import cleaning
 from tickwise.operators import dividends as div_ops
 from tickwise.operators import fx as fx_ops
+from tickwise.operators import risk
 from tickwise.sources import payloads
 from tickwise.session import new_work_dir
 from tickwise.sources.landed import read_table
@@ -197,6 +198,15 @@ def top_movers(spark: SparkSession, folder: str) -> DataFrame:
     return bar_ops.top_movers(bar_ops.daily_returns(canonical_bars(spark, folder)))
 
 
+def closest_peers(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.closest_peers(daily_returns(spark, folder))
+
+
+def ticker_risk_report(spark: SparkSession, folder: str) -> DataFrame:
+    bars = canonical_bars(spark, folder)
+    return risk.yearly_risk(bars, bar_ops.daily_returns(bars))
+
+
 def ticker_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Bars, gaps and fetch failures per requested ticker."""
     labels = payloads.parse_bar_responses(bar_responses(spark, folder)).select("ticker", "outcome")
