@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.dates import month_key, utc_date
 from tickwise.operators import ads as ad_ops
 from tickwise.operators.history import HISTORY_COLUMNS, distinct_changes, scd2_history
-from tickwise.plans.warehouse import path_exists
+from tickwise.sources.landed import path_exists
 from tickwise.session import new_work_dir
 from tickwise.sources.landed import read_table
 

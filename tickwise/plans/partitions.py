@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickwise.plans.warehouse import path_exists
+from tickwise.sources.landed import path_exists
 
 
 class ReplaceablePartitions:

@@ -9,12 +9,12 @@ facts without members.  One writer at a time is assumed.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import star
 from tickwise.operators.keys import number_by_buckets, number_in_order
+from tickwise.sources.landed import path_exists
 
 SCHEMAS = {
     "dim_date": star.DIM_DATE_SCHEMA,
@@ -26,17 +26,6 @@ PARTITIONS = {"fact_stock_prices": ["year"]}
 FACT_GRAIN = ["date_key", "ticker_key", "currency_key"]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table lies at ``path``; other errors than its absence are raised."""
-    try:
-        spark.read.format("parquet").load(path).schema
-        return True
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return False
-
-
 class PriceWarehouse:
     """Star tables of daily prices converted to one or more currencies."""
 

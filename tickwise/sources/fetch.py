@@ -25,9 +25,10 @@ from collections.abc import Callable, Iterator
 from itertools import count
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.sources.landed import path_exists
 from tickwise.sources.payloads import DIVIDEND_ENVELOPE
 
 Transport = Callable[[str, dict], tuple]
@@ -151,6 +152,39 @@ def fetch_responses(requests: DataFrame, transport: Transport, parallelism: int
     return requests.mapInPandas(_call_all(transport), schema)
 
 
+def land_responses(requests: DataFrame, transport: Transport, landing: str, attempts: int = 3,
+                   parallelism: int | None = None) -> DataFrame:
+    """Send ``requests`` and append every response to the table at ``landing``.
+
+    Each response gets a ``response_id`` that is unique in the table.  Refused
+    requests (rate limits, server errors, no answer) are sent again, up to
+    ``attempts`` times in all; the failed responses stay landed too.  Returns the
+    responses of this call.
+    """
+    spark = requests.sparkSession
+    first = start = _next_response_id(spark, landing)
+    pending = requests
+    for _ in range(attempts):
+        numbered = pending.withColumn("response_id",
+                                      F.monotonically_increasing_id() + F.lit(start))
+        fetch_responses(numbered, transport, parallelism).write.mode("append").parquet(landing)
+        landed = spark.read.parquet(landing).where(F.col("response_id") >= start)
+        pending = landed.where(F.col("http_status").isNull()
+                               | F.col("http_status").isin(*RETRY_STATUSES)
+                               ).select(*requests.columns)
+        if pending.isEmpty():
+            break
+        start = _next_response_id(spark, landing)
+    return spark.read.parquet(landing).where(F.col("response_id") >= first)
+
+
+def _next_response_id(spark: SparkSession, landing: str) -> int:
+    if not path_exists(spark, landing):
+        return 0
+    last = spark.read.parquet(landing).agg(F.max("response_id")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def bar_requests(plan: DataFrame, limit: int = 50_000) -> DataFrame:
     """Requests of adjusted daily bars, ascending, for a backfill plan."""
     params = F.create_map(F.lit("adjusted"), F.lit("true"), F.lit("sort"), F.lit("asc"),

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.functions.dates import utc_date
 from tickwise.operators import events as ev
-from tickwise.plans.warehouse import path_exists
+from tickwise.sources.landed import path_exists
 
 
 def event_batch_writer(spark: SparkSession, location: str,
