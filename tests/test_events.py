@@ -114,3 +114,15 @@ def test_total_return_index_chains_closes_and_dividends(spark):
     assert got[("A", 4)] == got[("A", 3)] * (0.0 / 11.0)
     assert got[("A", 5)] is None
     assert got[("B", 3)] == 100.0
+
+
+def test_narrow_ingest_keeps_the_same_copy(spark):
+    """Two made-up copies received at once: the greater row wins, whatever is asked for."""
+    at = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame(
+        [("e", "a", at, at, 9), ("e", "b", at, at, 1)],
+        "event_id STRING, anon_id STRING, occurred_at TIMESTAMP, received_at TIMESTAMP, "
+        "campaign_id BIGINT")
+    narrow = ev.ingest(rows, columns=["campaign_id"])
+    assert narrow.columns == ["event_id", "occurred_at", "received_at", "campaign_id"]
+    assert narrow.first().campaign_id == ev.ingest(rows).first().campaign_id == 1

@@ -45,40 +45,33 @@ def on_time_rows(events: DataFrame, lateness_seconds: int = DEFAULT_LATENESS_SEC
     return events.where(~is_late(lateness_seconds))
 
 
-def first_deliveries(events: DataFrame) -> DataFrame:
-    """One row per event: its earliest delivery.
+def first_deliveries(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per event: its earliest delivery, with ``columns`` (all by default).
 
     Deliveries received at the same instant should be identical; when they
     are not, the greatest row (column by column, NULL lowest) is kept, so the
-    choice does not depend on arrival order.  Aggregated partially before the
-    shuffle, so a hot event id is combined map-side.
+    choice depends neither on arrival order nor on ``columns``.  Aggregated
+    partially before the shuffle, so a hot event id is combined map-side.
     """
-    columns = [c for c in events.columns if c != "event_id"]
-    row = F.struct(*columns)
-    earliest_first = F.struct((-F.unix_micros("received_at")).alias("t"), row)
+    compared = [c for c in events.columns if c != "event_id"]
+    kept = [c for c in compared if columns is None or c in columns]
+    earliest_first = F.struct((-F.unix_micros("received_at")).alias("t"), F.struct(*compared))
     return (events.groupBy("event_id")
-            .agg(F.max_by(row, earliest_first).alias("e"))
-            .select("event_id", *[F.col(f"e.{c}").alias(c) for c in columns]))
+            .agg(F.max_by(F.struct(*kept), earliest_first).alias("e"))
+            .select("event_id", *[F.col(f"e.{c}").alias(c) for c in kept]))
 
 
 def ingest(events: DataFrame, lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
            columns: list[str] | None = None) -> DataFrame:
     """On-time rows, one per event: the batch form of the ingest stream.
 
-    With ``columns``, only those columns (and the event id and both clocks)
-    are carried through the de-duplication shuffle, which matters when the
-    rows hold long URLs and property blobs a query does not need.  Copies
-    received at the same instant are identical, so the chosen row is the
-    same; only if such copies differed outside ``columns`` could another of
-    them be kept.
+    With ``columns``, the result has only those columns, the event id and both
+    clocks, of the same rows as without.
     """
     if columns is not None:
-        keep = ["event_id", *[c for c in events.columns if c in columns and c != "event_id"]]
-        for clock in ("occurred_at", "received_at"):
-            if clock not in keep:
-                keep.append(clock)
-        events = events.select(*keep)
-    return first_deliveries(on_time_rows(events, lateness_seconds)).select(*events.columns)
+        columns = [*columns, "occurred_at", "received_at"]
+    rows = first_deliveries(on_time_rows(events, lateness_seconds), columns)
+    return rows.select(*[c for c in events.columns if c in rows.columns])
 
 
 def pseudonymise(events: DataFrame, secret: str = DEFAULT_SECRET,
