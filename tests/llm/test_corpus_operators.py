@@ -155,6 +155,25 @@ def test_short_texts_share_chunks_with_copies_that_keep_half():
     assert fingerprints.fingerprints(pa.array(texts[7:8])) == fingerprints.fingerprints(pa.array(texts))[7:8]
 
 
+def test_quotations_are_found_wherever_they_stand(spark):
+    long = [words(1000 + i, 1500) for i in range(40)]
+    places = [0, 1, 700, 1439, 1440]
+    rows = [(" ".join(text[at:at + 60]), " ".join(text), " ".join([*text[:5], *other]))
+            for text, other in zip(long, long[1:] + long[:1]) for at in places]
+    table = spark.createDataFrame(rows, "quote string, source string, other string")
+    marked = fingerprints.with_fingerprints(table, {"quote": "q", "source": "s", "other": "o"}, [])
+    likeness = marked.select(*(fingerprints.containment(F.col(a), F.col(b)) for a, b in ("qs", "so"))).toPandas().to_numpy()
+    assert likeness[:, 0].mean() > 0.8 and (likeness[:, 0] >= 0.7).mean() > 0.95
+    assert likeness[:, 1].max() < 0.05  # equal first words only
+
+
+def test_fingerprints_do_not_depend_on_neighbouring_texts():
+    texts = [None, "", "é", *(" ".join(words(i, 60))[:i * 3] for i in range(1, 120)), "a" * 5000]
+    together = fingerprints.fingerprints(pa.array(texts)).to_pylist()
+    assert together == [fingerprints.fingerprints(pa.array([t], pa.string()))[0].as_py() for t in texts]
+    assert fingerprints.fingerprints(pa.array(["x", *texts]).slice(1)).to_pylist() == together
+
+
 def test_classifier_finds_a_single_toxic_word_in_held_out_texts():
     # made-up words stand for toxic language
     texts = [" ".join([*words(i, 80), *(["vilething", "nastyword"] if i % 4 == 0 else [])]) for i in range(400)]

@@ -3,18 +3,19 @@
 A gear hash rolls over the bytes of a text and marks cuts that depend on the
 last few bytes only, so an insertion moves the cuts near it and leaves all
 others in place.  Chunk sizes are normalised: cuts are rarer before the normal
-size is reached and more frequent after it.  Sizes are small at the start of a
-text and grow with the position, so short texts have several chunks too, and
-long ones keep small fingerprints.  The fingerprint is the set of chunk
-digests with their lengths, and containment is the shared length over the
-length of the shorter text's chunks.
+size is reached and more frequent after it.  The same rules hold at every place
+of a text, so a passage has the same chunks wherever it stands.
+
+Every text is cut at the common scale.  Short texts are cut at finer scales too,
+at which they have several chunks.  The fingerprint is the set of chunk digests
+with their scales and lengths.  Containment is taken at the finest scale that
+both texts have: the shared length over the length of the shorter text's chunks.
 """
 
 from __future__ import annotations
 
 import base64
 import math
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,79 +26,87 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.blocks import run_hashes, text_blocks, text_bytes
 
-# Up to which position in its text a chunk of the kind starts; its least, normal and largest size in bytes;
-# and of how many bytes one may end it, as a power of two, before the normal size and after it.  The first two
-# chunks have a fixed size.
-SIZES = [(8, 4, 4, 4, 32, 32), (64, 8, 8, 16, 2, 2), (256, 8, 24, 96, 5, 3), (1024, 16, 48, 192, 6, 4),
-         (math.inf, 32, 96, 384, 7, 5)]
+# Each scale: the longest text cut at it, in bytes; a chunk's least, normal and largest size; and of how many bytes one
+# may end a chunk, as a power of two, before the normal size and after it.  Half of a text that is too long for the next
+# finer scale always holds a whole chunk.
+SCALES = [(math.inf, 8, 24, 128, 5, 3), (256, 4, 12, 48, 4, 2), (96, 4, 6, 16, 3, 2), (32, 1, 2, 4, 2, 1)]
 _gear = np.random.default_rng(11).integers(0, 2**32, 256, dtype=np.uint32)
 
 
-def _marks(data: np.ndarray, bounds: np.ndarray) -> list[tuple[list[int], list[int]]]:
-    """For each kind of chunk, positions after which a text may be cut: the rare marks and the frequent ones.
+def _marks(data: np.ndarray, window: int, powers: tuple[int, int]) -> list[list[int]]:
+    """Positions after which a text may be cut: the rare marks and the frequent ones.
 
-    The hash covers the last 8 bytes, and chunks that end at a mark have as
-    many, so no mark that counts depends on what stands before the text.
+    The hash covers the last ``window`` bytes, and no chunk is shorter, so no
+    mark that counts depends on what stands before the text.
     """
-    kind = np.full(len(data), len(SIZES) - 1, np.uint8)  # the first kind whose chunks reach the byte
-    for start in bounds[:-1].tolist():
-        for k in range(len(SIZES) - 2, -1, -1):
-            kind[start:start + SIZES[k][0] + SIZES[k][3]] = k
-    found = [([], []) for _ in SIZES]
+    found = [[], []]
     for start in range(0, len(data), 1 << 20):
-        first = max(0, start - 7)
+        first = max(0, start - window + 1)
         rolled = _gear[data[first:start + (1 << 20)]]
-        for width in (1, 2, 4):
+        width = 1
+        while width < window:
             rolled[width:] = rolled[width:] + (rolled[:-width] << np.uint32(width))
+            width *= 2
         rolled = rolled[start - first:]
         rolled = (rolled * np.uint32(0x9E3779B1)) ^ (rolled >> np.uint32(15)) * np.uint32(0x85EBCA77)
-        near = kind[start:start + (1 << 20)]
-        for k, (marks, powers) in enumerate(zip(found, (size[4:] for size in SIZES))):
-            for positions, power in zip(marks, powers):
-                hit = (rolled < np.uint32(1 << (32 - power))) & (near <= k)
-                positions.extend((np.flatnonzero(hit) + start + 1).tolist())
+        for positions, power in zip(found, powers):
+            positions.extend((np.flatnonzero(rolled < np.uint32(1 << (32 - power))) + start + 1).tolist())
     return found
 
 
-def chunk_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Where the chunks of all texts start, and the end of the last."""
-    marks = _marks(data, bounds)
-    passed = [[0, 0] for _ in SIZES]
+def chunk_starts(data: np.ndarray, bounds: np.ndarray, scale: int = 0) -> np.ndarray:
+    """Where the chunks of all texts start at a scale, and the end of the last."""
+    _, least, normal, largest, *powers = SCALES[scale]
+    rare, frequent = _marks(data, least, powers)
+    for marks in (rare, frequent):
+        marks.append(len(data) + largest)  # lies behind every text
+    i = j = 0
     starts = []
-    for first, end in zip(bounds.tolist(), bounds[1:].tolist()):
-        start, k = first, 0
+    for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
         while start < end:
             starts.append(start)
-            while start - first >= SIZES[k][0]:
-                k += 1
-            (rare, frequent), at = marks[k], passed[k]
-            normal, longest = start + SIZES[k][2], min(start + SIZES[k][3], end)
-            i = at[0] = bisect_left(rare, start + SIZES[k][1], at[0])
-            if i < len(rare) and rare[i] < min(normal, end):
+            while rare[i] < start + least:
+                i += 1
+            if rare[i] < min(start + normal, end):
                 start = rare[i]
                 continue
-            j = bisect_left(frequent, normal, at[1])
-            if normal < end:
-                at[1] = j
-            start = frequent[j] if j < len(frequent) and frequent[j] < longest else longest
+            while frequent[j] < min(start + normal, end):
+                j += 1
+            start = min(frequent[j], start + largest, end)
     return np.array([*starts, bounds[-1]], np.int64)
 
 
 def fingerprints(texts: pa.Array) -> pa.Array:
-    """A string per text: its distinct chunks, each as a 48-bit digest and a 16-bit length.
+    """A string per text: its distinct chunks, each as a 48-bit digest, a 4-bit scale and a 12-bit length.
 
     Equal texts have equal fingerprints, and empty or NULL texts the empty one.
     """
     data, bounds = text_bytes(texts)
-    starts = chunk_starts(data, bounds)
-    chunks = (run_hashes(data, starts) & ~np.uint64(0xFFFF)) | np.diff(starts).astype(np.uint64)
-    edges = np.searchsorted(starts, bounds).tolist()
-    return pa.array([base64.b64encode(np.unique(chunks[a:b]).astype("<u8").tobytes()).decode()
-                     for a, b in zip(edges, edges[1:])], pa.string())
+    sizes = np.diff(bounds)
+    chunks, owners = [], []
+    for scale, (reach, *_) in enumerate(SCALES):
+        cut = sizes <= reach
+        part = data if cut.all() else data[bounds[0]:bounds[-1]][np.repeat(cut, sizes)]
+        edges = bounds if cut.all() else np.concatenate(([0], np.cumsum(sizes[cut])))
+        starts = chunk_starts(part, edges, scale)
+        digests = run_hashes(part, starts) & ~np.uint64(0xFFFF)
+        chunks.append(digests | np.diff(starts).astype(np.uint64) | np.uint64(scale << 12))
+        owners.append(np.repeat(np.flatnonzero(cut), np.diff(np.searchsorted(starts, edges))))
+    chunks, owners = np.concatenate(chunks), np.concatenate(owners)
+    order = np.lexsort((chunks, owners))
+    chunks, owners = chunks[order], owners[order]
+    new = np.ones(len(chunks), bool)
+    new[1:] = (chunks[1:] != chunks[:-1]) | (owners[1:] != owners[:-1])
+    chunks, edges = chunks[new].astype("<u8"), np.searchsorted(owners[new], np.arange(len(sizes) + 1)).tolist()
+    return pa.array([base64.b64encode(chunks[a:b].tobytes()).decode() for a, b in zip(edges, edges[1:])], pa.string())
 
 
 def with_fingerprints(df: DataFrame, columns: dict[str, str], keep: list[str]) -> DataFrame:
-    """The columns in ``keep`` and, for each text column named in ``columns``, its fingerprint."""
+    """The columns in ``keep`` and, for each text column named in ``columns``, its fingerprint.
+
+    Every row gives one row, repeated rows too.  NULL and empty texts have the
+    empty fingerprint, and an empty table gives no rows.
+    """
     texts = list(columns)
     schema = df.select(*keep).schema
     for name in columns.values():
@@ -105,9 +114,12 @@ def with_fingerprints(df: DataFrame, columns: dict[str, str], keep: list[str]) -
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, texts[0], max_bytes=4 << 20):
+            # columns often share texts: each is cut once
+            shared = pa.concat_arrays([block.column(c) for c in texts]).dictionary_encode("encode")
+            marks = fingerprints(shared.dictionary).take(shared.indices)
             yield pa.RecordBatch.from_arrays(
-                [*(block.column(c) for c in keep), *(fingerprints(block.column(c)) for c in texts)],
-                schema.names)
+                [*(block.column(c) for c in keep),
+                 *(marks.slice(i * len(block), len(block)) for i in range(len(texts)))], schema.names)
 
     return df.select(*keep, *(c for c in texts if c not in keep)).mapInArrow(add, schema)
 
@@ -122,9 +134,14 @@ def containment(left: Column, right: Column) -> Column:
         def one(x: str, y: str) -> float:
             if x == y:
                 return 1.0
-            p, q = (np.frombuffer(base64.b64decode(v), "<u8") for v in (x, y))
-            size = lambda chunks: int((chunks & np.uint64(0xFFFF)).sum())
-            return size(np.intersect1d(p, q, assume_unique=True)) / max(1, min(size(p), size(q)))
+            if not x or not y:
+                return 0.0
+            sets = [np.frombuffer(base64.b64decode(v), "<u8") for v in (x, y)]
+            scales = [(chunks >> np.uint64(12)) & np.uint64(15) for chunks in sets]
+            finest = min(scale.max() for scale in scales)
+            p, q = (chunks[scale == finest] for chunks, scale in zip(sets, scales))
+            size = lambda chunks: int((chunks & np.uint64(0xFFF)).sum())
+            return size(np.intersect1d(p, q, assume_unique=True)) / min(size(p), size(q))
 
         return pd.Series([one(x, y) for x, y in zip(a, b)], dtype="float64")
 
