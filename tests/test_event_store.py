@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickwise.operators.events import EVENT_COLUMNS
 from tickwise.plans.event_store import EventStore, LATE
@@ -105,3 +106,32 @@ def test_files_of_a_day_are_merged_without_loss_after_a_stop(spark, store, monke
     assert sorted(r.event_id for r in store.events().collect()) == expected
     merged = _files(spark, store.days)
     assert store.compact() == [] and _files(spark, store.days) == merged
+
+
+def test_expired_days_keep_their_totals_after_a_stop(spark, store, monkeypatch):
+    expected = sorted(r[:6] for r in store.daily_totals().collect())
+    before = _files(spark, store.days)
+    apply = ReplaceablePartitions._apply
+
+    def stop_at_events(self, values):
+        if self is store.days:
+            raise RuntimeError("stopped")
+        apply(self, values)
+
+    june_3 = dt.date(2025, 6, 3)
+    with monkeypatch.context() as patched:
+        patched.setattr(ReplaceablePartitions, "_apply", stop_at_events)
+        with pytest.raises(RuntimeError, match="stopped"):
+            store.expire(june_3)
+    for _ in range(2):
+        store.expire(june_3)
+        totals = store.daily_totals().collect()
+        assert sorted(r[:6] for r in totals) == expected
+        assert all(r.expired == (r.event_date < june_3) for r in totals)
+    assert {r.event_id for r in store.events().collect()} == {"d"}
+    assert _day(before, 3) == _day(_files(spark, store.days), 3)
+    # only the row received on 1 June leaves the quarantine
+    assert {r.event_id for r in store.late.read().collect()} == {"e", "f"}
+    store.add_events(store.events().withColumn("event_date", F.lit(dt.date(2025, 6, 1))))
+    store.expire(june_3)
+    assert sorted(r[:6] for r in store.daily_totals().collect()) == expected

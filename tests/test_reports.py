@@ -10,7 +10,7 @@ import pytest
 
 from tickwise.operators import bars as bar_ops
 from tickwise.operators import risk
-from tickwise.operators.events import signup_retention
+from tickwise.operators.events import acquisition, signup_retention
 from tickwise.plans.campaign_returns import campaign_returns
 
 DAY = dt.date(2024, 12, 1)
@@ -100,3 +100,25 @@ def test_campaign_returns_use_the_latest_rate_of_seven_days(spark):
     assert got == {(1, "2025-01", "Spring", 7.0, 1, 0, 0.0, 0.0),
                    (1, "2025-02", "Spring", 0.0, 0, 2, 4.0, None),
                    (2, "2025-01", None, 0.0, 1, 0, 0.0, None)}
+
+
+def test_visitors_count_once_with_the_source_of_their_first_event(spark):
+    monday = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
+    at = lambda days, seconds=0: monday + dt.timedelta(days=days, seconds=seconds)
+    page = "https://shop.example/a"
+    rows = [  # made-up events
+        ("b", "v1", "page_view", at(0), page + "?utm_source=late", None, None),
+        ("a", "v1", "page_view", at(0), page + "?x=1&utm_source=News%20A&utm_source=b#utm_source=c", "https://r.example/", None),
+        ("c", "v1", "purchase", at(30), page, None, 5),
+        ("d", "v1", "purchase", at(30, 1), page, None, 7),
+        ("e", "v2", "signup", at(0, -1), page + "?utm_source=&y=2", "https://me@Search.Example:8080/q?a=b", None),
+        ("f", "v2", "purchase", at(3), page, None, None),
+        ("g", "v2", "purchase", at(4), page, None, 9),
+        ("h", "v3", "page_view", at(6), page + "?my_utm_source=x", "", None),
+        ("i", "v4", "page_view", at(7), None, None, None)]
+    events = spark.createDataFrame(rows, "event_id STRING, anon_id STRING, event_type STRING, occurred_at TIMESTAMP, "
+                                         "page_url STRING, referrer STRING, amount_micros BIGINT")
+    day = lambda days: (monday + dt.timedelta(days=days)).date()
+    assert {tuple(r) for r in acquisition(events).collect()} == {
+        (day(0), "news%20a", 1, 0, 1, 5), (day(-7), "search.example", 1, 1, 1, 9),
+        (day(0), "direct", 1, 0, 0, 0), (day(7), "direct", 1, 0, 0, 0)}

@@ -284,3 +284,41 @@ def signup_retention(events: DataFrame) -> DataFrame:
     return (active.withColumn("cohort_size", size)
             .select("cohort_week", "week_number", "cohort_size", "active",
                     (F.col("active") / F.col("cohort_size")).alias("retention")))
+
+
+def visit_source() -> Column:
+    """Where a page view came from, lower-cased: ``utm_source`` of ``page_url``, else the
+    referrer's host, else ``direct``.  Empty values count as absent."""
+    query = F.regexp_extract("page_url", r"^[^?#]*\?([^#]*)", 1)
+    campaign = F.regexp_extract(query, "(?:^|&)utm_source=([^&]*)", 1)
+    host = F.regexp_extract("referrer", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?"
+                                        r"(\[[^\]]*\]|[^:/?#]*)", 1)
+    given = [F.when(value != "", value) for value in (campaign, host)]
+    return F.lower(F.coalesce(*given, F.lit("direct")))
+
+
+def acquisition(events: DataFrame, days: int = 30) -> DataFrame:
+    """New visitors per UTC week and source, and those who sign up or buy within ``days``.
+
+    A visitor arrives with the first event (ties by smaller id), which gives the
+    week and the source, so each counts in one row.  Arrivals and actions are
+    both aggregated before they shuffle or meet, except that each sign-up and
+    purchase is compared with its visitor's arrival.
+    """
+    arrivals = (events.groupBy("anon_id").agg(F.min_by(
+        F.struct("occurred_at", "page_url", "referrer"), F.struct("occurred_at", "event_id")).alias("first"))
+        .select("anon_id", "first.*")
+        .select("anon_id", F.col("occurred_at").alias("arrived"), visit_source().alias("source")))
+    actions = (events.where(F.col("event_type").isin("signup", "purchase"))
+               .select(F.col("anon_id").alias("_anon_id"), "event_type", "occurred_at", "amount_micros"))
+    in_time = (F.col("anon_id").eqNullSafe(F.col("_anon_id"))
+               & (F.unix_micros("occurred_at") - F.unix_micros("arrived") <= days * 86_400_000_000))
+    bought = F.col("event_type") == "purchase"
+    visitors = (arrivals.join(actions, in_time, "left").groupBy("anon_id", "arrived", "source")
+                .agg(F.max(F.when(F.col("event_type") == "signup", 1)).alias("signup"),
+                     F.max(F.when(bought, 1)).alias("buyer"),
+                     F.sum(F.when(bought, F.col("amount_micros"))).alias("revenue")))
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0))
+    return (visitors.groupBy(F.trunc(utc_date("arrived"), "week").alias("week"), "source")
+            .agg(F.count(F.lit(1)).alias("new_visitors"), total("signup").alias("signups"),
+                 total("buyer").alias("buyers"), total("revenue").alias("revenue_micros")))

@@ -2,13 +2,15 @@
 
 The store keeps pseudonymised events by ``event_date`` and, apart from them,
 the late rows that ingestion set aside, as received, by ``received_date``.
-Three jobs maintain it: late rows are folded into their days, users are erased
-on request, and the small files that streaming leaves are merged.  Each job may
-be stopped at any point and run again.
+Four jobs maintain it: late rows are folded into their days, users are erased
+on request, old days are replaced by their totals, and the small files that
+streaming leaves are merged.  Each job may be stopped at any point and run again.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tickwise.operators import events as ev
 from tickwise.operators.sizing import maybe_broadcast
 from tickwise.plans.partitions import ReplaceablePartitions
 from tickwise.sources.inventory import list_files
+from tickwise.sources.landed import path_exists
 
 _SHARED = ("account_id BIGINT, anon_id STRING, user_id BIGINT, event_type STRING, "
            "occurred_at TIMESTAMP, received_at TIMESTAMP, campaign_id BIGINT, ticker STRING, "
@@ -25,9 +28,17 @@ STORED = (f"event_id STRING, event_date DATE, {_SHARED}, ip_hash STRING, email_h
           "amount_micros BIGINT, props STRING, merged_late BOOLEAN")
 LATE = (f"event_id STRING, {_SHARED}, ip STRING, email STRING, amount_micros BIGINT, "
         "props STRING, received_date DATE")
+TOTALS = ("event_date DATE, account_id BIGINT, event_type STRING, events BIGINT, visitors BIGINT, "
+          "amount_micros BIGINT")
 FILE_BYTES = 128 << 20
 
 
+def _daily_totals(events: DataFrame) -> DataFrame:
+    return (events.groupBy("event_date", "account_id", "event_type")
+            .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("anon_id").alias("visitors"),
+                 F.coalesce(F.sum("amount_micros"), F.lit(0)).alias("amount_micros")))
+
+
 class EventStore:
     """Stored events and quarantined late rows below ``location``."""
 
@@ -38,6 +49,8 @@ class EventStore:
         self.days = ReplaceablePartitions(spark, f"{self.location}/events", "event_date", STORED)
         self.late = ReplaceablePartitions(spark, f"{self.location}/late_events", "received_date",
                                           LATE)
+        self.totals = ReplaceablePartitions(spark, f"{self.location}/daily_totals", "event_date",
+                                            TOTALS)
 
     def load(self, events: DataFrame) -> None:
         """Fill a new store: one row per on-time event, and every late row."""
@@ -58,6 +71,7 @@ class EventStore:
     def _recover(self) -> None:
         self.days.recover()
         self.late.recover()
+        self.totals.recover()
 
     # ------------------------------------------------------------ late rows
 
@@ -110,6 +124,44 @@ class EventStore:
             table.replace(kept.where(F.col(table.column).isin(days))
                           .hint("rebalance", table.column), days)
 
+    # ------------------------------------------------------------ retention
+
+    def expire(self, first_kept: dt.date) -> None:
+        """Replace all events of days before ``first_kept`` by daily totals.
+
+        A day's totals are written once, before its events go, and never change
+        again: a repeated run finds them, and an event that joins an expired day
+        later is deleted uncounted.  Late rows received before ``first_kept``
+        leave the quarantine.  Files of other days stay as they are.
+        """
+        self._recover()
+        expired = self._days_before(self.days, first_kept)
+        counted = self._days_before(self.totals, first_kept)
+        uncounted = sorted(set(expired) - set(counted))
+        self.totals.replace(_daily_totals(self.days.read().where(F.col("event_date").isin(uncounted)))
+                            .repartition("event_date"), uncounted)
+        for table, days in ((self.days, expired),
+                            (self.late, self._days_before(self.late, first_kept))):
+            table.replace(table.read().limit(0), days)
+
+    def _days_before(self, table: ReplaceablePartitions, first_kept: dt.date) -> list[dt.date]:
+        """The days before ``first_kept`` that have rows: at most one value per calendar day."""
+        if not path_exists(self.spark, table.path):
+            return []
+        days = table.read().select(table.column).where(F.col(table.column) < F.lit(first_kept))
+        return [row[0] for row in days.distinct().collect()]
+
+    def daily_totals(self) -> DataFrame:
+        """Events, visitors and amounts per day, account and event type, of expired days too."""
+        stored = self.days.read()
+        if not path_exists(self.spark, self.totals.path):
+            return _daily_totals(stored).withColumn("expired", F.lit(False))
+        kept = self.totals.read().select(*self.totals.schema.names)
+        days = F.broadcast(kept.select("event_date").distinct())  # a row per calendar day
+        return (kept.withColumn("expired", F.lit(True)).unionByName(
+            _daily_totals(stored.join(days, "event_date", "left_anti"))
+            .withColumn("expired", F.lit(False))))
+
     # ------------------------------------------------------------ files
 
     def files(self) -> DataFrame:

@@ -136,6 +136,12 @@ def signup_retention(spark: SparkSession, folder: str) -> DataFrame:
     return ev.signup_retention(ingested(spark, folder, ["anon_id", "event_type"]))
 
 
+def acquisition_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sites and ads bring new visitors, and what these do in their first 30 days."""
+    return ev.acquisition(ingested(
+        spark, folder, ["anon_id", "event_type", "page_url", "referrer", "amount_micros"]))
+
+
 def answer_quotes(lookups: DataFrame, quotes: DataFrame) -> DataFrame:
     """Match quote lookups (ticker trimmed and upper-cased, currency upper-cased)
     with stored quotes of that ticker, date and currency; an event without a
