@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -67,3 +68,24 @@ def test_late_changes_alone_refresh_the_stored_hours(spark, data_root):
     stored = warehouse.table("fact_ad_hourly").select(*expected.columns)
     assert stored.count() == expected.count() > 0
     assert stored.exceptAll(expected).count() == 0
+
+
+def test_bid_changes_are_compared_within_their_neighbours(spark):
+    start = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    at = lambda hours: start + dt.timedelta(hours=hours)
+    bids = [(1, 0, 10), (2, 200, 10), (3, 300, None), (4, 350, 20), (5, 900, 30)]
+    history = spark.createDataFrame([(7, v, at(h), bid) for v, h, bid in bids] + [(8, 1, at(0), 5), (8, 2, at(9), 6)],
+                                    "campaign_id BIGINT, version INT, valid_from TIMESTAMP, bid_micros BIGINT")
+    clicks = {h: h % 5 for h in range(0, 800, 3)}
+    hours = spark.createDataFrame([(7, at(h), 10, c, 2 * c) for h, c in clicks.items()],
+                                  "campaign_id BIGINT, hour_start TIMESTAMP, impressions BIGINT, clicks BIGINT, "
+                                  "spend_micros BIGINT")
+    expected = {(8, 2): (5, 6, 0, 0, 0, 0, 0, 0, 0, 0, None)}
+    for version, old, new, low, middle, high in [(3, 10, None, 132, 300, 350), (4, None, 20, 300, 350, 518),
+                                                 (5, 20, 30, 732, 900, 1068)]:
+        sides = [[c for h, c in clicks.items() if a <= h < b] for a, b in ((low, middle), (middle, high))]
+        sums = [x for side in sides for x in (len(side), 10 * len(side), sum(side), 2 * sum(side))]
+        change = sums[6] / sums[4] / (sums[2] / sums[0]) - 1 if sums[4] else None
+        expected[7, version] = (old, new, *sums, change and round(change, 9))
+    got = {(r[0], r[1]): (*r[3:13], r[13] and round(r[13], 9)) for r in ad_ops.bid_change_impact(history, hours).collect()}
+    assert got == expected

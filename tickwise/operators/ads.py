@@ -204,3 +204,37 @@ def attributes_on_fact(restated: DataFrame, history: DataFrame) -> DataFrame:
             .select("campaign_id", "hour_start", "impressions", "clicks", "spend_micros",
                     F.col("version_bid_micros").alias("bid_micros"),
                     F.col("version_label").alias("label"), "status"))
+
+
+def bid_change_impact(history: DataFrame, hours: DataFrame, days: int = 7) -> DataFrame:
+    """Clicks and spend up to ``days`` before and after each change of a campaign's bid.
+
+    ``history`` holds the campaigns' versions and ``hours`` one row per campaign
+    hour.  Neither side reaches past the campaign's neighbouring bid changes, so
+    an hour counts for two changes at most.  ``click_change`` compares clicks per
+    hour; it is NULL when a side has no hours or there were no clicks before.
+    """
+    order = Window.partitionBy("campaign_id").orderBy("version")
+    start, span = F.unix_micros("valid_from"), days * 86_400_000_000
+    changes = (history.withColumn("old_bid_micros", F.lag("bid_micros").over(order))
+               .where((F.col("version") > 1) & ~F.col("bid_micros").eqNullSafe(F.col("old_bid_micros")))
+               .select("campaign_id", "version", F.col("valid_from").alias("changed_at"),
+                       "old_bid_micros", F.col("bid_micros").alias("new_bid_micros"),
+                       start.alias("_at"),
+                       F.greatest(start - span, F.lag(start).over(order)).alias("_from"),
+                       F.least(start + span, F.lead(start).over(order)).alias("_to")))
+    measures = ["impressions", "clicks", "spend_micros"]
+    rows = hours.select(F.col("campaign_id").alias("_campaign_id"),
+                        F.unix_micros("hour_start").alias("_hour"), *measures)
+    near = ((F.col("campaign_id") == F.col("_campaign_id"))
+            & (F.col("_hour") >= F.col("_from")) & (F.col("_hour") < F.col("_to")))
+    sides = {"before": F.col("_hour") < F.col("_at"), "after": F.col("_hour") >= F.col("_at")}
+    sums = [column for side, within in sides.items() for column in (
+        F.count_if(within).alias(f"hours_{side}"),
+        *(F.coalesce(F.sum(F.when(within, F.col(m))), F.lit(0)).alias(f"{m}_{side}")
+          for m in measures))]
+    before, after = (F.col(f"clicks_{side}") / F.when(F.col(f"hours_{side}") > 0,
+                                                     F.col(f"hours_{side}")) for side in sides)
+    return (changes.join(rows, near, "left")
+            .groupBy("campaign_id", "version", "changed_at", "old_bid_micros", "new_bid_micros")
+            .agg(*sums).withColumn("click_change", after / F.when(before > 0, before) - 1))

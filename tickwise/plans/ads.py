@@ -62,6 +62,12 @@ def ad_attributes_on_fact(spark: SparkSession, folder: str) -> DataFrame:
                                      scd2_history(read_table(spark, folder, "campaign_changes")))
 
 
+def bid_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What each change of a campaign's bid did to its clicks and spend."""
+    return ad_ops.bid_change_impact(scd2_history(read_table(spark, folder, "campaign_changes")),
+                                    _restated(spark, folder))
+
+
 def campaign_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return ad_ops.campaign_kpis(_days(spark, folder))
 
