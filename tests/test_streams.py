@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
-from tickwise.operators import events as ev
+from tickwise.operators import cleaning, events as ev
 from tickwise.plans.warehouse import PriceWarehouse
+from tickwise.sources import payloads
 from tickwise.sources.landed import read_table
+from tickwise.streaming import prices as price_streams
 from tickwise.streaming.events import event_batch_writer, start_event_ingest, start_windowed_counts
 from tickwise.streaming.prices import start_incremental_price_load
 
@@ -66,6 +69,22 @@ def test_price_stream_restarts_store_each_key_once(spark, data_root):
     assert grain.count() == quotes.count() > 0
 
 
+def test_a_backlog_of_many_files_is_loaded_in_one_batch(spark, data_root, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="backlog-", dir="/tmp")
+    location = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    monkeypatch.setattr(price_streams, "new_work_dir", lambda *_: location)
+    bars = read_table(spark, f"{data_root}/sf0.01", "bar_responses")
+    bars.repartition(5).write.parquet(f"{folder}/bar_responses.parquet")
+    read_table(spark, f"{data_root}/sf0.01", "fx_responses").write.parquet(
+        f"{folder}/fx_responses.parquet")
+    quotes = price_streams.price_warehouse_incremental(spark, folder)
+    keys = cleaning.clean_bars(payloads.flatten_daily_bars(bars)).select("date", "ticker")
+    assert quotes.count() == keys.distinct().count() > 0
+    batches = spark.read.parquet(f"{location}/rejected_bar_responses").select("batch_id")
+    assert [row.batch_id for row in batches.distinct().collect()] == [0]
+    assert len(os.listdir(f"{location}/_checkpoint/commits")) == 2  # one batch and its checksum
+
+
 def test_an_event_delivered_with_two_dates_is_stored_once(spark, data_root):
     events = read_table(spark, f"{data_root}/sf0.01", "track_events")
     first = ev.ingest(events).agg(F.min("event_id")).first()[0]

@@ -71,9 +71,13 @@ def start_incremental_price_load(spark: SparkSession, bar_stream: DataFrame,
 
 def price_warehouse_incremental(spark: SparkSession, folder: str, target: str = "EUR") -> DataFrame:
     """Stream the landed bar responses of ``folder`` into a fresh warehouse and
-    return its facts as quotes once everything landed so far is loaded."""
+    return its facts as quotes once everything landed so far is loaded.
+
+    A backlog is loaded many files at a time, since each batch looks up the
+    stored dimensions, keys and facts anew, however little it brings.
+    """
     location = new_work_dir(spark, "price-incremental")
-    stream = stream_table(spark, folder, "bar_responses", max_files_per_trigger=1)
+    stream = stream_table(spark, folder, "bar_responses")
     query = start_incremental_price_load(spark, stream, lambda: read_table(spark, folder, "fx_responses"),
                                          location, f"{location}/_checkpoint", target)
     query.awaitTermination()
