@@ -56,6 +56,16 @@ def test_history_merged_day_by_day_equals_history_of_the_whole_log(spark, data_r
     assert merged.exceptAll(whole).count() == 0
 
 
+def test_a_merge_of_many_campaigns_adds_one_file(spark, data_root):
+    changes = read_table(spark, f"{data_root}/sf0.01", "campaign_changes")
+    store = CampaignHistoryStore(spark, tempfile.mkdtemp(prefix="hist-", dir="/tmp"))
+    for part in (1, 0, 2):  # changes dated before stored versions come later
+        store.merge(changes.where(F.pmod("change_id", F.lit(3)) == part))
+    assert len(store.history().inputFiles()) == 3
+    assert store.history().exceptAll(scd2_history(changes)).count() == 0
+    assert store.history().count() == scd2_history(changes).count() > 0
+
+
 def test_late_changes_alone_refresh_the_stored_hours(spark, data_root):
     folder = f"{data_root}/sf0.01"
     hourly, daily = read_table(spark, folder, "ad_hourly"), read_table(spark, folder, "ad_daily")

@@ -22,17 +22,25 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     return changes.select("change_id", "campaign_id", "changed_at", *TRACKED).distinct()
 
 
-def scd2_history(changes: DataFrame) -> DataFrame:
-    """Versions with ``valid_from``, ``valid_to`` (NULL for the last) and ``is_current``."""
-    log = distinct_changes(changes)
+def versioned_changes(log: DataFrame) -> DataFrame:
+    """Every change of ``log``, which holds each once, with the version that it opens.
+
+    A change that opens no version has NULL as ``version``.
+    """
     order = Window.partitionBy("campaign_id").orderBy("changed_at", "change_id")
     same = reduce(lambda a, b: a & b,
                   [F.col(c).eqNullSafe(F.lag(c).over(order)) for c in TRACKED])
     first = F.lag("change_id").over(order).isNull()
-    kept = log.withColumn("_opens", first | ~same).where("_opens").drop("_opens")
-    versions = (kept
-                .withColumn("version", F.row_number().over(order).cast("int"))
-                .withColumn("valid_from", F.col("changed_at"))
-                .withColumn("valid_to", F.lead("changed_at").over(order)))
-    return versions.select("campaign_id", "version", "valid_from", "valid_to", *TRACKED,
-                           F.col("valid_to").isNull().alias("is_current"))
+    opening = Window.partitionBy("campaign_id", "_opens").orderBy("changed_at", "change_id")
+    return (log.withColumn("_opens", first | ~same)
+            .withColumn("version", F.when(F.col("_opens"), F.row_number().over(opening)).cast("int"))
+            .withColumn("valid_from", F.col("changed_at"))
+            .withColumn("valid_to", F.lead("changed_at").over(opening))
+            .withColumn("is_current", F.col("valid_to").isNull())
+            .drop("_opens"))
+
+
+def scd2_history(changes: DataFrame) -> DataFrame:
+    """Versions with ``valid_from``, ``valid_to`` (NULL for the last) and ``is_current``."""
+    return (versioned_changes(distinct_changes(changes)).where("version IS NOT NULL")
+            .select(*HISTORY_COLUMNS))

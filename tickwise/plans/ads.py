@@ -19,12 +19,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.dates import month_key, utc_date
 from tickwise.operators import ads as ad_ops
-from tickwise.operators.history import HISTORY_COLUMNS, distinct_changes, scd2_history
+from tickwise.operators.history import (HISTORY_COLUMNS, TRACKED, distinct_changes,
+                                        scd2_history, versioned_changes)
 from tickwise.sources.landed import path_exists
 from tickwise.session import new_work_dir
 from tickwise.sources.landed import read_table
@@ -277,36 +278,50 @@ def ad_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- campaign history
 
 class CampaignHistoryStore:
-    """Stored change log and type 2 history, both bucketed by campaign.
-
-    Merging a batch appends its unseen changes to the log and rebuilds the
-    history of every bucket holding a campaign of the batch, so a change
-    dated before stored versions rewrites that campaign's versions.  Other
-    buckets' files stay as they are.
+    """Stored type 2 history of campaigns, kept together with all of their changes.
+
+    Merging a batch reads the stored changes of its campaigns, numbers their
+    versions anew and appends these campaigns as a whole, in one write.  A
+    change dated before stored versions thus rewrites that campaign's versions.
+    What the latest merge wrote of a campaign counts; nothing is deleted, so a
+    stopped merge leaves the history as it was.  With several ``buckets``, a merge
+    reads only those of its campaigns, at the price of a file per bucket.
     """
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, location: str, buckets: int = 1):
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.path = f"{location.rstrip('/')}/history"
         self.buckets = buckets
+        self.merges: int | None = None
 
-    def _bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", F.pmod(F.xxhash64("campaign_id"), F.lit(self.buckets)))
+    def _merges(self) -> int:
+        """The number of the latest merge, looked up once."""
+        if self.merges is None:
+            self.merges = 0
+            if path_exists(self.spark, self.path):
+                last = self.spark.read.parquet(self.path).agg(F.max("merge")).first()[0]
+                self.merges = last or 0
+        return self.merges
 
     def merge(self, batch: DataFrame) -> None:
-        log_path, history_path = f"{self.location}/change_log", f"{self.location}/history"
-        changes = self._bucket(distinct_changes(batch))
-        if path_exists(self.spark, log_path):
-            stored = self.spark.read.parquet(log_path)
-            changes = changes.join(stored.select("change_id"), "change_id", "left_anti")
-        changes.write.mode("append").partitionBy("bucket").parquet(log_path)
-        log = self.spark.read.parquet(log_path)
-        touched = self._bucket(batch.select("campaign_id").distinct()).select("bucket").distinct()
-        rebuilt = self._bucket(scd2_history(log.join(touched, "bucket", "left_semi")))
-        # the rebuild reads only the log, so it can replace the touched buckets
-        # of the history directly
-        (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(history_path))
+        number = self._merges() + 1
+        bucket = F.pmod(F.xxhash64("campaign_id"), F.lit(self.buckets)).cast("int")
+        changes = batch.select("change_id", "campaign_id", "changed_at", *TRACKED).withColumn(
+            "bucket", bucket)
+        log = changes
+        if number > 1:
+            # the schema is known, so no file is opened to find it
+            stored = self.spark.read.schema(changes.schema).parquet(self.path)
+            named = changes.select(F.col("bucket").alias("_bucket"), F.col("campaign_id").alias("_id"))
+            log = changes.unionByName(stored.join(
+                F.broadcast(named), (F.col("bucket") == F.col("_bucket"))
+                & F.col("campaign_id").eqNullSafe(F.col("_id")), "left_semi"))
+        (versioned_changes(log.repartition("campaign_id").distinct())
+         .withColumn("merge", F.lit(number))
+         .write.mode("append").partitionBy("bucket").parquet(self.path))
+        self.merges = number
 
     def history(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.location}/history").select(*HISTORY_COLUMNS)
+        latest = F.max("merge").over(Window.partitionBy("campaign_id"))
+        return (self.spark.read.parquet(self.path).withColumn("_latest", latest)
+                .where("merge = _latest AND version IS NOT NULL").select(*HISTORY_COLUMNS))
