@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickwise.sources.inventory import list_files
 from tickwise.sources.landed import path_exists
 
 
@@ -67,10 +68,19 @@ class ReplaceablePartitions:
     def _nothing(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
 
+    def _whole_files(self) -> SparkSession:
+        """A session that reads each pending file in a task of its own, so that no
+        shuffle is needed to keep its rows together."""
+        largest = list_files(self.spark, self.pending_rows).agg(F.max("size_bytes")).first()[0]
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.session.timeZone", self.spark.conf.get("spark.sql.session.timeZone"))
+        for name in ("maxPartitionBytes", "openCostInBytes"):
+            session.conf.set(f"spark.sql.files.{name}", str(max(largest or 0, 4 << 20)))
+        return session
+
     def _apply(self, values: list[str]) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(self.pending_rows)
-        whole_files = rows.withColumn("_file", F.col("_metadata.file_path")).repartition("_file")
-        (whole_files.drop("_file").sortWithinPartitions(self.column, *self.order)
+        rows = self._whole_files().read.schema(self.schema).parquet(self.pending_rows)
+        (rows.sortWithinPartitions(self.column, *self.order)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.column).parquet(self.path))
         filled = {str(row[0]) for row in rows.select(self.column).distinct().collect()}
