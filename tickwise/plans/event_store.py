@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.dates import utc_date
 from tickwise.operators import events as ev
-from tickwise.operators.sizing import maybe_broadcast
+from tickwise.operators.sizing import DEFAULT_BROADCAST_ROWS, has_at_most, maybe_broadcast
 from tickwise.plans.partitions import ReplaceablePartitions
 from tickwise.sources.inventory import list_files
 from tickwise.sources.landed import path_exists
@@ -102,8 +102,10 @@ class EventStore:
         """
         self._recover()
         users = maybe_broadcast(users.select("user_id").where("user_id IS NOT NULL").distinct())
-        cookies = maybe_broadcast(sightings.join(users, "user_id", "left_semi")
-                                  .select("anon_id").where("anon_id IS NOT NULL").distinct())
+        cookies = (sightings.join(users, "user_id", "left_semi")
+                   .select("anon_id").where("anon_id IS NOT NULL").distinct())
+        few = has_at_most(cookies, DEFAULT_BROADCAST_ROWS)
+        cookies = F.broadcast(cookies) if few else cookies
         # counted and logged first: a stopped run is repeated from the start
         for table, source in ((self.late, "quarantined"), (self.days, "stored")):
             rows = table.read()
@@ -121,8 +123,9 @@ class EventStore:
             (self.spark.createDataFrame(counts, erased.schema).coalesce(1).write.mode("overwrite")
              .parquet(f"{self.location}/erasures/request={request}/source={source}"))
             days = [row.event_date for row in counts]
-            table.replace(kept.where(F.col(table.column).isin(days))
-                          .hint("rebalance", table.column), days)
+            rest = kept.where(F.col(table.column).isin(days))
+            # without a shuffle in the joins, the rows still lie together by day
+            table.replace(rest if few else rest.hint("rebalance", table.column), days)
 
     # ------------------------------------------------------------ retention
 
