@@ -139,3 +139,19 @@ def test_a_table_kept_as_a_folder_of_part_files_streams_whole(spark):
              .trigger(availableNow=True).start())
     query.awaitTermination()
     assert spark.read.parquet(seen).count() == 30
+
+
+def test_many_answers_lie_in_few_files_and_are_found_by_key(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="answers-", dir="/tmp"), "bars")
+    # made-up bodies, some with line breaks and letters beyond ASCII
+    bodies = {f"/bars/{i}": '{"n": %d,\n "name": "Zürich\\n"}' % i * (1 + i % 3) for i in range(600)}
+    rows = [(fetch.request_key(path, {"a": "b"}), body) for path, body in bodies.items()]
+    rows.append((fetch.request_key("/none", {"a": "b"}), None))
+    fetch.write_answers(spark.createDataFrame(rows, "request_key STRING, body STRING"), root)
+    files = [name for _, _, names in os.walk(root) for name in names if name.startswith("part-")]
+    assert len(files) <= 256
+    service = fetch.FileTransport(root)
+    assert {path: service(path, {"a": "b"}) for path in bodies} == {
+        path: (200, body, None) for path, body in bodies.items()}
+    for path in ("/none", "/bars/600", "/bars/-1"):
+        assert service(path, {"a": "b"}) == (404, None, "not found")

@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import json
+import mmap
 import os
 import time
 import urllib.error
@@ -91,26 +93,64 @@ def request_key(path: str, params: dict | None) -> str:
     return hashlib.sha1(canonical.encode("utf-8")).hexdigest()
 
 
+def write_answers(answers: DataFrame, root: str) -> None:
+    """Write ``request_key`` and ``body`` below ``root`` for a ``FileTransport``.
+
+    The answers are lines sorted by key, in at most 256 folders named by the
+    first two digits of the key, so the number of files does not follow that of
+    the requests.  Keys must be distinct; NULL bodies are left out.
+    """
+    line = F.concat("request_key", F.to_json(F.struct("body")))
+    (answers.where("body IS NOT NULL")
+     .select(F.substring("request_key", 1, 2).alias("keys"), line.alias("value"))
+     .repartition("keys").sortWithinPartitions("keys", "value")
+     .write.partitionBy("keys").text(root))
+
+
+def _find_answer(path: str, key: str) -> str | None:
+    """The body stored under ``key`` in a file of sorted lines, by binary search."""
+    wanted = key.encode()
+    with open(path, "rb") as file, mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ) as lines:
+        low, high = 0, len(lines)
+        while low < high:
+            middle = (low + high) // 2
+            start = max(lines.rfind(b"\n", low, middle) + 1, low)
+            end = lines.find(b"\n", middle)
+            found = lines[start:start + len(wanted)]
+            if found == wanted:
+                return json.loads(lines[start + len(wanted):end])["body"]
+            low, high = (end + 1, high) if found < wanted else (low, start)
+    return None
+
+
 class FileTransport:
-    """Answers a request from ``<root>/request_key=<key>/`` (the first text
-    part file inside), or 404 when there is none."""
+    """Answers a request from the files of ``write_answers`` below ``root`` or
+    from ``<root>/request_key=<key>/`` (the first text part file inside), or 404
+    when there is none."""
 
     def __init__(self, root: str):
         local = urllib.parse.urlparse(root).path if root.startswith("file:") else root
         self.root = local.rstrip("/")
 
     def __call__(self, path: str, params: dict) -> tuple:
-        folder = f"{self.root}/request_key={request_key(path, params)}"
-        if not os.path.isdir(folder):
-            return 404, None, "not found"
-        parts = sorted(p for p in os.listdir(folder) if p.startswith("part-"))
-        for part in parts:
-            with open(os.path.join(folder, part), encoding="utf-8") as fh:
+        key = request_key(path, params)
+        for part in self._parts(f"{self.root}/keys={key[:2]}"):
+            text = _find_answer(part, key)
+            if text:
+                return 200, text, None
+        for part in self._parts(f"{self.root}/request_key={key}"):
+            with open(part, encoding="utf-8") as fh:
                 text = fh.read()
             if text:
                 return 200, text.rstrip("\n"), None
         return 404, None, "not found"
 
+    @staticmethod
+    def _parts(folder: str) -> list[str]:
+        if not os.path.isdir(folder):
+            return []
+        return sorted(f"{folder}/{part}" for part in os.listdir(folder) if part.startswith("part-"))
+
 
 def _call_one(transport: Transport, path, params) -> tuple:
     """One call; a request without a path, or a transport that raises, gives a
