@@ -130,3 +130,10 @@ def test_only_one_strict_json_object_is_ok(spark):
                                  "response_id BIGINT, http_status INT, body STRING, error STRING")
     found = {r.response_id: r.outcome for r in payloads.triage_responses(bars=rows).collect()}
     assert found == {0: "ok", 1: "malformed", 2: "malformed", 3: "malformed", 4: "malformed", 5: "no_results"}
+
+
+def test_flattening_bars_parses_no_body_in_a_filter(spark):
+    responses = spark.createDataFrame(
+        [], "response_id BIGINT, ticker STRING, http_status INT, body STRING, error STRING")
+    plan = payloads.bar_records(responses)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
