@@ -2,11 +2,11 @@
 
 Both near-duplicate operators find candidates as items in common buckets and
 then need the exact similarity of their sets.  Buckets of copies can be large,
-so every item is first compared with the hub of its bucket, the item that stands
-for most rows: variants mostly link to the original.  Buckets whose items are
-then still in different components are compared in full: small sets in blocks
-within a task, large ones as joined pairs.  That loses no link between
-components, and pairs inside one add nothing.
+so every item is first compared with the hub of its bucket, the item that meets
+most others or stands for most rows: variants mostly link to the original.
+Buckets whose items are then still in different components are compared in full:
+small sets in blocks within a task, large ones as joined pairs.  That loses no
+link between components, and pairs inside one add nothing.
 """
 
 from __future__ import annotations
@@ -91,17 +91,28 @@ def _sizes_fit(left: str, right: str, percent: int) -> Column:
     return F.least(left, right) * 100 >= F.greatest(left, right) * percent
 
 
-def hub_pairs(buckets: DataFrame, percent: int) -> DataFrame:
-    """Each item of a bucket with the item there that stands for most rows, as ``a`` and ``b``.
+def hub_pairs(buckets: DataFrame, percent: int, order: tuple[str, ...] = ("rows",)) -> DataFrame:
+    """Each item of a bucket with the item there that comes last by ``order``, as ``a`` and ``b``.
 
     Pairs whose sets differ too much in ``size`` are left out.
     """
-    hubs = buckets.groupBy("bucket").agg(F.max(F.struct("rows", "item", "size")).alias("hub"))
+    hubs = buckets.groupBy("bucket").agg(F.max(F.struct(*order, "item", "size")).alias("hub"))
     return (buckets.join(hubs, "bucket")
             .where((F.col("item") != F.col("hub.item")) & _sizes_fit("size", "hub.size", percent))
             .select(*_pair("item", "hub.item")).distinct())
 
 
+def with_company(buckets: DataFrame) -> DataFrame:
+    """``buckets`` with ``company``: how many items an item meets in all its buckets together.
+
+    Among variants of a text it is largest for the original.  Each variant has
+    shingles of its own, which come first in its prefix and meet nobody.
+    """
+    held = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("held"))
+    company = buckets.join(held, "bucket").groupBy("item").agg(F.sum("held").alias("company"))
+    return buckets.join(company, "item")
+
+
 def reachable(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of sets that links within the list connect, each with the first set it is connected to.
 
@@ -213,7 +224,8 @@ def all_similar(buckets: DataFrame, members: DataFrame, sets_of: Callable[[np.nd
     """
     buckets, members = written(buckets, "shared-buckets"), written(members, "group-members")
     several = crowded(members.withColumnRenamed("group", "bucket"), "item")
-    to_hubs = written(_enough_in_common(hub_pairs(buckets, percent), buckets, percent), "hub-pairs")
+    to_hubs = hub_pairs(with_company(buckets), percent, ("company", "rows"))
+    to_hubs = written(_enough_in_common(to_hubs, buckets, percent), "hub-pairs")
     pairs = written(_members(to_hubs, members), "item-pairs")
     sets = _sets(_ends(pairs).unionByName(several.select("item")), sets_of)
     links = written(_similar(pairs, sets, percent).unionByName(bucket_links(several, sets, percent)), "hub-links")
