@@ -46,6 +46,21 @@ def test_encoding_equals_the_library_on_odd_and_long_texts():
             assert back == library.decode(expected, skip_special_tokens=False)
 
 
+def test_encoder_works_on_small_pieces_and_keeps_nothing_after_a_task(monkeypatch):
+    encoder = tokens.TextEncoder(tokens.default_tokenizer())
+    texts = [" ".join(words(seed, 200)) for seed in range(9)]
+    whole = encoder.encode(pa.array(texts))
+    sizes, inner = [], encoder._encode_piece
+    monkeypatch.setattr(tokens, "PIECE", 3000)
+    monkeypatch.setattr(encoder, "_encode_piece", lambda piece: sizes.append(sum(map(len, piece.to_pylist()))) or inner(piece))
+    for batch in encoder.one_task(iter([pa.record_batch([pa.array(texts)], ["text"])])):
+        for once, again in zip(whole, encoder.encode(batch.column("text"))):
+            assert once.tolist() == again.tolist()
+        assert len(encoder.known) > 1000
+    assert len(sizes) > 1 and max(sizes) <= 3000
+    assert len(encoder.known) == 1
+
+
 def test_packing_keeps_every_token_in_full_sequences(docs):
     pieces = packing.pack_documents(docs, capacity=256).toPandas()
     encoder = tokens.text_encoder(tokens.default_tokenizer())

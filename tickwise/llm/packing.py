@@ -94,7 +94,7 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, end_id: int = 1,
         stops = np.isin(np.arange(len(encoder.token_text)), [
             i for i, text in enumerate(encoder.token_text) if text in SENTENCE_ENDS])
         sequence = TaskContext.get().partitionId() << 33
-        for block in text_blocks(batches):
+        for block in text_blocks(encoder.one_task(batches)):
             ids, bounds = encoder.encode(block.column("text"))
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
             bounds = bounds + np.arange(len(bounds))

@@ -37,6 +37,7 @@ from tickwise.llm.blocks import compact, text_blocks
 TOKENIZER_FILE = "word_bpe_49k.json"
 LONG_WORD = 2048
 KNOWN_PRETOKENS = 500_000
+PIECE = 4 << 20
 _END = "</w>"
 
 # Words with none of these take the bulk path: control characters, no-break
@@ -104,7 +105,19 @@ class TextEncoder:
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all texts in a row, and each text's bounds among them; NULL is empty."""
+        """Token ids of all texts in a row, and each text's bounds among them; NULL is empty.
+
+        Only a few megabytes of text are worked on at a time, since the words and
+        places of a piece take many times its size.
+        """
+        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
+        for piece in text_blocks(iter([pa.record_batch([texts], ["text"])]), max_bytes=PIECE):
+            own, bounds = self._encode_piece(piece.column("text"))
+            ids.append(own.astype(np.uint32, copy=False))
+            sizes.append(np.diff(bounds))
+        return np.concatenate(ids), np.cumsum(np.concatenate(sizes))
+
+    def _encode_piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = compact(texts)
         if not pc.any(pc.match_substring(texts, "<|")).as_py():  # special tokens keep their case
             texts = pc.ascii_lower(texts)
@@ -144,6 +157,15 @@ class TextEncoder:
             ids, bounds = np.concatenate([*parts, ids[last:]]), np.concatenate([[0], np.cumsum(sizes)])
         return ids, bounds
 
+    def one_task(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The same batches; when they end, the memory of what was learned from them is freed.
+
+        A worker process outlives its tasks, so later stages would go without it.
+        """
+        yield from batches
+        self._forget()
+        pa.default_memory_pool().release_unused()
+
     def _forget(self) -> None:
         self.known = {"\n": 0}
         self.known_ids, self.known_bounds = np.zeros(0, np.uint32), np.zeros(2, np.int64)
@@ -232,7 +254,7 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(path)
-        for block in text_blocks(batches):
+        for block in text_blocks(encoder.one_task(batches)):
             ids, bounds = encoder.encode(block.column("text"))
             lists = pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(ids.astype(np.int32)))
             decoded = encoder.decoded(ids, bounds).cast(pa.string())
@@ -253,7 +275,7 @@ def token_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(path)
-        for block in text_blocks(batches):
+        for block in text_blocks(encoder.one_task(batches)):
             ids, bounds = encoder.encode(block.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array(np.diff(bounds)),
