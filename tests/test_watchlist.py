@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickwise.plans.watchlist import load_watchlist, rate_requests
 from tickwise.session import new_work_dir
+from tickwise.sources import fetch
 from tickwise.sources.fetch import request_key
 
 CHUNKS = "ticker STRING, chunk_start DATE, chunk_end DATE, path STRING"
@@ -58,6 +59,16 @@ def test_refused_requests_are_sent_again_and_loaded(spark, tmp_path):
         F.count_distinct("response_id")).first()[0] == 6
 
 
+def test_tasks_follow_the_number_of_requests(spark, monkeypatch):
+    monkeypatch.setattr(fetch, "REQUESTS_PER_TASK", 10)
+    requests = spark.range(60).coalesce(1).select(
+        F.concat(F.lit("/"), "id").alias("path"), F.create_map(F.lit("a"), F.lit("b")).alias("params"))
+    landing = new_work_dir(spark, "landing-test")
+    landed = fetch.land_responses(requests, lambda path, params: (200, path, None), landing)
+    assert landed.select("path").distinct().count() == landed.count() == 60
+    assert landed.groupBy(F.input_file_name()).count().count() == 6
+
+
 def test_rate_requests_cover_each_day_once(spark):
     plan = _plan(spark, ("AAA", dt.date(2024, 2, 29), dt.date(2024, 3, 5)),
                  ("BBB", dt.date(2028, 2, 1), dt.date(2028, 3, 1)))

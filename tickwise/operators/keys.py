@@ -42,7 +42,7 @@ def number_in_order(df: DataFrame, order_cols: list[str], key_col: str,
 
 
 def number_by_buckets(df: DataFrame, key_col: str, start: int = 0,
-                      rows_per_bucket: int = 2_000_000, major: str | None = None) -> DataFrame:
+                      rows_per_bucket: int = 250_000, major: str | None = None) -> DataFrame:
     """Number rows ``start + 1 ... start + n`` in an order fixed by their content.
 
     Rows are spread over hash buckets of all their columns; bucket offsets

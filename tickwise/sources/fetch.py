@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import json
+import math
 import mmap
 import os
 import time
@@ -35,6 +36,7 @@ from tickwise.sources.payloads import DIVIDEND_ENVELOPE
 
 Transport = Callable[[str, dict], tuple]
 RESPONSE_FIELDS = "fetched_at TIMESTAMP, http_status INT, body STRING, error STRING"
+REQUESTS_PER_TASK = 1000
 
 
 RETRY_STATUSES = (429, 500, 502, 503, 504)
@@ -198,21 +200,24 @@ def land_responses(requests: DataFrame, transport: Transport, landing: str, atte
 
     Each response gets a ``response_id`` that is unique in the table.  Refused
     requests (rate limits, server errors, no answer) are sent again, up to
-    ``attempts`` times in all; the failed responses stay landed too.  Returns the
-    responses of this call.
+    ``attempts`` times in all; the failed responses stay landed too.  Without
+    ``parallelism`` the number of tasks follows that of the requests.  Returns
+    the responses of this call.
     """
     spark = requests.sparkSession
     first = start = _next_response_id(spark, landing)
-    pending = requests
+    pending, left = requests, 0 if parallelism else requests.count()
     for _ in range(attempts):
+        tasks = parallelism or math.ceil(left / REQUESTS_PER_TASK)
         numbered = pending.withColumn("response_id",
                                       F.monotonically_increasing_id() + F.lit(start))
-        fetch_responses(numbered, transport, parallelism).write.mode("append").parquet(landing)
+        fetch_responses(numbered, transport, tasks).write.mode("append").parquet(landing)
         landed = spark.read.parquet(landing).where(F.col("response_id") >= start)
         pending = landed.where(F.col("http_status").isNull()
                                | F.col("http_status").isin(*RETRY_STATUSES)
                                ).select(*requests.columns)
-        if pending.isEmpty():
+        left = pending.count()
+        if not left:
             break
         start = _next_response_id(spark, landing)
     return spark.read.parquet(landing).where(F.col("response_id") >= first)
