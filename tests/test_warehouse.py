@@ -105,6 +105,46 @@ def test_multi_currency_load_numbers_facts_after_the_stored_keys(spark):
     assert by_currency == {"EUR": [1, 2], "GBP": [3, 4]}
 
 
+def test_a_load_keeps_odd_rows_and_counts_what_is_stored(spark):
+    # made-up responses: a bar delivered twice, one without a rate or volume, and a broken body
+    def response(number, body):
+        return number, "A", D1, D2, dt.datetime(2023, 1, 3), 200, body, None
+
+    bar = {"t": 1672531200000, "o": 1, "h": 1, "l": 1, "c": 1, "v": 5}
+    without_rate = {"t": 1672617600000, "o": 2, "h": 2, "l": 2, "c": 2}
+    bars = spark.createDataFrame(
+        [response(1, json.dumps({"results": [bar, without_rate]})),
+         response(2, json.dumps({"results": [bar]})), response(3, '{"results": [')],
+        "response_id BIGINT, ticker STRING, range_start DATE, range_end DATE, "
+        "fetched_at TIMESTAMP, http_status INT, body STRING, error STRING")
+    rates = spark.createDataFrame(
+        [(7, "timeseries", "USD", 200, '{"base": "USD", "rates": {"2023-01-01": {"EUR": 0.5}}}', None),
+         (8, "timeseries", "USD", 200, '{"base": "USD", "rates": {"2023-01-01": {"EUR": 0.25}}}', None),
+         (9, "timeseries", "USD", 500, "no service", "down")],
+        "response_id BIGINT, endpoint STRING, base STRING, http_status INT, body STRING, error STRING")
+    location = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    for loads in (1, 2):
+        warehouse = load_price_warehouse(spark, bars, rates, location, ("EUR", "USD"))
+        assert warehouse.last_fact_count == warehouse.fact_count() == 8 * loads
+    quotes = [(r.date_key, r.currency_code, r.open_price, r.volume, r.fx_rate)
+              for r in warehouse.quotes().collect()]
+    assert sorted(quotes, key=repr) == sorted(2 * [
+        *2 * [("2023-01-01", "EUR", 0.5, 5.0, 0.5), ("2023-01-01", "EUR", 0.25, 5.0, 0.25),
+              ("2023-01-01", "USD", 1.0, 5.0, 1.0)],
+        ("2023-01-02", "EUR", None, None, 1.0), ("2023-01-02", "USD", 2.0, None, 1.0)], key=repr)
+    rejects = spark.read.parquet(f"{location}/rejected_responses").select("response_id", "body")
+    assert sorted(map(tuple, rejects.distinct().collect())) == [(3, '{"results": ['), (9, "no service")]
+
+
+def test_stored_facts_lie_in_the_order_of_their_keys(spark):
+    warehouse = fresh(spark)
+    rows = [(i, f"2023-01-{20 - i:02}", 1, 1, *[1.0] * 6, 2023) for i in range(10)]
+    facts = spark.createDataFrame(rows, warehouse.table("fact_stock_prices").schema).coalesce(1)
+    warehouse.append("fact_stock_prices", facts)
+    dates = [r.date_key for r in warehouse.table("fact_stock_prices").collect()]
+    assert len(dates) == 10 and dates == sorted(dates)
+
+
 def test_bucket_numbering_is_dense_and_repeatable(spark):
     df = spark.createDataFrame([(i % 7, f"x{i % 5}") for i in range(200)], "a INT, b STRING")
     first = number_by_buckets(df, "k", 10, rows_per_bucket=30)

quote_lookup: flatten bars once per load and store facts in key order

Symptom: quote_lookup loads a warehouse for three currencies, and that load parsed the bars of every response once per currency, cached the converted rows besides the facts, and counted the whole fact table again at the end. Lookups read far more rows of their year than they needed.
Evidence: The load's cache was filled by three JSON passes over the same bodies. The plan of the fact write had lost its sort by date, ticker and currency, because the writer's own sort by year replaced it.
Fix: Clean bars and the wanted rates are kept once and shared by all currencies, and dimension members come from them without any conversion. Facts are sorted by year and then by their keys. The stored count is that of before the load plus the appended rows, and the text of usable bodies is no longer cached twice.
Effect: at 1 GB of input CPU 811 -> 727 s, shuffle 1.12 -> 1.12 GB, spill 0.03 -> 0.00 GB, read 17.60 -> 6.64 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 3511 -> 2398 s, shuffle 7.36 -> 7.36 GB, spill 0.08 -> 0.01 GB, read 103.25 -> 40.08 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 820 -> 684 s, shuffle 1.12 -> 1.12 GB, spill 0.04 -> 0.00 GB, read 17.60 -> 6.64 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -42,7 +42,8 @@ def number_in_order(df: DataFrame, order_cols: list[str], key_col: str,
 
 
 def number_by_buckets(df: DataFrame, key_col: str, start: int = 0,
-                      rows_per_bucket: int = 250_000, major: str | None = None) -> DataFrame:
+                      rows_per_bucket: int = 250_000, major: str | None = None,
+                      total: int | None = None) -> DataFrame:
     """Number rows ``start + 1 ... start + n`` in an order fixed by their content.
 
     Rows are spread over hash buckets of all their columns; bucket offsets
@@ -51,9 +52,10 @@ def number_by_buckets(df: DataFrame, key_col: str, start: int = 0,
     input always gets the same keys.  With ``major``, all rows of a smaller
     ``major`` value get smaller keys, as if each value were loaded in turn.
     Used for facts, which have no natural order and may be far too many to
-    sort in one task.  ``df`` is read three times, so callers should persist it.
+    sort in one task.  ``total`` is the row count of ``df`` where it is known.
+    ``df`` is read twice, and once more to count it, so callers should persist it.
     """
-    total = df.count()
+    total = df.count() if total is None else total
     buckets = max(1, math.ceil(total / rows_per_bucket))
     cols = df.columns
     groups = [major] if major else []

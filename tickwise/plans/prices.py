@@ -48,32 +48,36 @@ def load_price_warehouse(spark: SparkSession, bar_responses: DataFrame, fx_respo
     All targets are converted and loaded in one pass over the bars; keys come
     out as if the targets were loaded one after another, in the given order.
     """
+    targets = list(targets)
     warehouse = PriceWarehouse(spark, location)
     warehouse.create()
+    stored = warehouse.fact_count()
     # each body is parsed once per load; triage, rejects and flattening share it
-    parsed_bars = payloads.parse_bar_responses(bar_responses).persist()
-    parsed_fx = payloads.parse_fx_responses(fx_responses).persist()
+    parsed_bars = payloads.without_ok_bodies(payloads.parse_bar_responses(bar_responses)).persist()
+    parsed_fx = payloads.without_ok_bodies(payloads.parse_fx_responses(fx_responses)).persist()
+    cached = [parsed_bars, parsed_fx]
     try:
         write_rejects(parsed_bars, "bars", location)
         write_rejects(parsed_fx, "fx", location)
+        # flattened once, not once per target
         bars = cleaning.clean_bars(
-            payloads.bar_records(bar_responses, parsed=parsed_bars).drop("response_id"))
-        fx = cleaning.clean_fx(payloads.flatten_fx_series(fx_responses, parsed=parsed_fx))
+            payloads.bar_records(bar_responses, parsed=parsed_bars).drop("response_id")).persist()
+        fx = cleaning.clean_fx(payloads.flatten_fx_series(fx_responses, parsed=parsed_fx)).where(
+            F.col("target_currency").isin(targets)).persist()
+        cached += [bars, fx]
+        # conversion keeps every bar, so the members are known without any rate
+        loads = [F.struct(F.lit(target).alias("target_currency"), F.lit(order).alias("load_order"))
+                 for order, target in enumerate(targets)]
+        warehouse.load_dimensions(bars.select("date", "ticker", F.inline(F.array(*loads))))
         # all targets in one pass; load_order keeps keys as if loaded in turn
         converted = None
         for order, target in enumerate(targets):
             rows = converted_rows(bars, fx, target).withColumn("load_order", F.lit(order))
             converted = rows if converted is None else converted.unionByName(rows)
-        converted = converted.persist()
-        try:
-            warehouse.load_dimensions(converted)
-            warehouse.load_facts(converted, mode=mode)
-        finally:
-            converted.unpersist()
+        warehouse.last_fact_count = stored + warehouse.load_facts(converted, mode=mode)
     finally:
-        parsed_bars.unpersist()
-        parsed_fx.unpersist()
-    warehouse.last_fact_count = warehouse.fact_count()
+        for frame in cached:
+            frame.unpersist()
     log.info("price warehouse %s holds %d facts after the load", location,
              warehouse.last_fact_count)
     return warehouse

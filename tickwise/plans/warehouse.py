@@ -56,8 +56,9 @@ class PriceWarehouse:
         columns = [f.name for f in self.spark.createDataFrame([], SCHEMAS[name]).schema]
         rows = rows.select(*columns)
         if name == "fact_stock_prices":
-            # sorted files let Parquet statistics skip row groups in lookups
-            rows = rows.sortWithinPartitions(*FACT_GRAIN)
+            # sorted files let Parquet statistics skip rows in lookups; the writer sorts
+            # by partition anew, and so undoes an order that does not begin with it
+            rows = rows.sortWithinPartitions(*PARTITIONS[name], *FACT_GRAIN)
         writer = rows.write.mode("append")
         if name in PARTITIONS:
             writer = writer.partitionBy(*PARTITIONS[name])
@@ -114,8 +115,9 @@ class PriceWarehouse:
                               self.table("dim_currency"), target)
 
     def load_facts(self, converted: DataFrame, target: str | None = None,
-                   mode: str = "append") -> None:
-        """Append converted rows as facts with new keys after the stored ones.
+                   mode: str = "append") -> int:
+        """Append converted rows as facts with new keys after the stored ones, and
+        return their number.
 
         The currency is ``target``, or each row's ``target_currency``.  Rows
         with a ``load_order`` column get keys as if each order were loaded in
@@ -146,9 +148,11 @@ class PriceWarehouse:
         cached.append(facts)
         try:
             start = self.max_key("fact_stock_prices", "fact_key")
-            keyed = number_by_buckets(facts, "fact_key", start, major=major)
-            self.reserve_keys("fact_stock_prices", start, facts.count())
+            count = facts.count()
+            keyed = number_by_buckets(facts, "fact_key", start, major=major, total=count)
+            self.reserve_keys("fact_stock_prices", start, count)
             self.append("fact_stock_prices", keyed)
+            return count
         finally:
             for frame in cached:
                 frame.unpersist()

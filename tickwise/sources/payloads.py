@@ -126,6 +126,12 @@ def rejected_responses(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("outcome") != "ok").drop("env", "well_formed")
 
 
+def without_ok_bodies(parsed: DataFrame) -> DataFrame:
+    """A parsed table whose ``body`` is NULL for ``ok`` responses, which are read from
+    ``env`` alone, so that keeping the table does not hold their text twice."""
+    return parsed.withColumn("body", F.when(F.col("outcome") != "ok", F.col("body")))
+
+
 def bar_records(responses: DataFrame, keep: tuple[str, ...] = (),
                 parsed: DataFrame | None = None) -> DataFrame:
     """One row per bar element of the ``ok`` responses, with columns of the
