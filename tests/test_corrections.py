@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickwise.plans.corrections import PriceCorrections, price_corrections_merge
 from tickwise.plans.partitions import ReplaceablePartitions
@@ -52,6 +53,26 @@ def _files(spark, job, year):
     return {(r.object_key, r.last_modified) for r in listed if f"year={year}/" in r.object_key}
 
 
+def test_each_body_of_a_delivery_is_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(body):
+        reads.add(1)
+        return body
+
+    counted = F.udf(read).asNondeterministic()("body")
+    merged = PriceCorrections(PriceWarehouse(spark, new_work_dir(spark, "corrections-test")))
+    # made-up responses; the last two are broken
+    bars = _bars(spark, (1, "AAA", 1, {"2023-05-02": 10.0}), (2, "BBB", 1, {"2023-05-02": 7.0}))
+    broken = bars.withColumns({"response_id": F.col("response_id") + 2, "body": F.lit("{")})
+    merged.merge(bars.unionByName(broken).coalesce(1).withColumn("body", counted),
+                 _rates(spark, (1, 1, {"2023-05-02": 0.5})), 0)
+    assert reads.value == 4
+    assert _closes(merged) == {("AAA", "2023-05-02"): (5.0, 0.5), ("BBB", "2023-05-02"): (3.5, 0.5)}
+    rejects = spark.read.parquet(merged.warehouse.path("rejected_deliveries"))
+    assert sorted((r.response_id, r.body) for r in rejects.collect()) == [(3, "{"), (4, "{")]
+
+
 @pytest.fixture
 def job(spark):
     merged = PriceCorrections(PriceWarehouse(spark, new_work_dir(spark, "corrections-test")))

@@ -60,11 +60,12 @@ class PriceCorrections:
         self.warehouse.create()
         self.facts.recover()
         self._store(bar_responses, fx_responses, delivery)
-        days = self._days_of(delivery)
-        years = [r.year for r in days.select("year").distinct().collect()]
-        # fixed by a checkpoint, since the facts that it is compared with change below
-        shared_dir(self.spark)
-        changes = self._changes(days, F.col("year").isin(years)).checkpoint()
+        days = self._days_of(delivery).persist()  # a row per calendar day
+        try:
+            years = [r.year for r in days.select("year").distinct().collect()]
+            changes = self._changes(days, F.col("year").isin(years))
+        finally:
+            days.unpersist()
         corrected = changes.where(F.col("fact_key").isNotNull())
         corrected_years = sorted(r.year for r in corrected.select("year").distinct().collect())
         if corrected_years:
@@ -78,8 +79,10 @@ class PriceCorrections:
         return self.spark.read.parquet(self.warehouse.path("corrections"))
 
     def _store(self, bar_responses: DataFrame, fx_responses: DataFrame, delivery: int) -> None:
-        parsed_bars = payloads.parse_bar_responses(bar_responses)
-        parsed_fx = payloads.parse_fx_responses(fx_responses)
+        # each body is parsed once; the rejects and the rows of a delivery share it
+        parsed_bars = payloads.without_ok_bodies(
+            payloads.parse_bar_responses(bar_responses)).persist()
+        parsed_fx = payloads.without_ok_bodies(payloads.parse_fx_responses(fx_responses)).persist()
         labels = ["response_id", "outcome", "http_status", "error", "body"]
         rejects = [payloads.rejected_responses(parsed).select(F.lit(source).alias("source"), *labels)
                    for source, parsed in (("bars", parsed_bars), ("fx", parsed_fx))]
@@ -88,14 +91,18 @@ class PriceCorrections:
             keep=("fetched_at", "response_id"))
         rates = payloads.flatten_fx_series(fx_responses, parsed_fx, ("fetched_at",)).where(
             F.col("date").isNotNull() & F.col("rate").isNotNull() & ~F.isnan("rate"))
-        for name, rows in (("rejected_deliveries", rejects[0].unionByName(rejects[1])),
-                           ("delivered_bars", latest_delivered(bars, ["ticker", "date"])
-                            .withColumn("year", F.year("date"))),
-                           ("delivered_rates", rates)):
-            writer = rows.write.mode("overwrite")
-            if "year" in rows.columns:
-                writer = writer.partitionBy("year")
-            writer.parquet(self.warehouse.path(f"{name}/delivery={delivery}"))
+        try:
+            for name, rows in (("rejected_deliveries", rejects[0].unionByName(rejects[1])),
+                               ("delivered_bars", latest_delivered(bars, ["ticker", "date"])
+                                .withColumn("year", F.year("date"))),
+                               ("delivered_rates", rates)):
+                writer = rows.write.mode("overwrite")
+                if "year" in rows.columns:
+                    writer = writer.partitionBy("year")
+                writer.parquet(self.warehouse.path(f"{name}/delivery={delivery}"))
+        finally:
+            parsed_bars.unpersist()
+            parsed_fx.unpersist()
 
     def _rates(self) -> DataFrame:
         return self._read("delivered_rates", f"{RATES}, delivery INT").where(
@@ -119,15 +126,21 @@ class PriceCorrections:
                                  ["date", "base_currency", "target_currency"])
         converted = converted_rows(bars.drop("fetched_at", "response_id"),
                                    rates.drop("fetched_at", "response_id"), self.target, self.base)
-        self.warehouse.load_dimensions(converted)
-        fresh = self.warehouse.keyed_facts(converted, self.target)
-        stored = self.facts.read().where(in_years).select(
-            "fact_key", *FACT_GRAIN, *[F.col(c).alias(f"old_{c}") for c in star.FACT_MEASURES])
-        same = F.lit(True)
-        for column in star.FACT_MEASURES:
-            same = same & F.col(column).eqNullSafe(F.col(f"old_{column}"))
-        return (fresh.join(stored, FACT_GRAIN, "left")
-                .where(F.col("fact_key").isNull() | ~same))
+        converted = converted.persist()  # read for each dimension and for the facts
+        try:
+            self.warehouse.load_dimensions(converted)
+            fresh = self.warehouse.keyed_facts(converted, self.target)
+            stored = self.facts.read().where(in_years).select(
+                "fact_key", *FACT_GRAIN, *[F.col(c).alias(f"old_{c}") for c in star.FACT_MEASURES])
+            same = F.lit(True)
+            for column in star.FACT_MEASURES:
+                same = same & F.col(column).eqNullSafe(F.col(f"old_{column}"))
+            # fixed by a checkpoint, since the stored facts change afterwards
+            shared_dir(self.spark)
+            return (fresh.join(stored, FACT_GRAIN, "left")
+                    .where(F.col("fact_key").isNull() | ~same).checkpoint())
+        finally:
+            converted.unpersist()
 
     def _write(self, changes: DataFrame, corrected_years: list[int]) -> None:
         """Append new facts to years without corrections; rebuild the other years."""
@@ -136,17 +149,22 @@ class PriceCorrections:
         start = self.warehouse.max_key("fact_stock_prices", "fact_key")
         count = new.count()
         self.warehouse.reserve_keys("fact_stock_prices", start, count)
-        added = number_by_buckets(new, "fact_key", start).select(*FACT_COLUMNS)
+        added = number_by_buckets(new, "fact_key", start, total=count).select(*FACT_COLUMNS)
+        if count and corrected_years:
+            added = added.persist()  # numbered once for both writes
         rebuilt = F.col("year").isin(corrected_years)
-        if count:
-            self.warehouse.append("fact_stock_prices", added.where(~rebuilt))
-        if corrected_years:
-            corrected = changes.where(F.col("fact_key").isNotNull()).select(*FACT_COLUMNS)
-            kept = (self.facts.read().where(rebuilt)
-                    .join(corrected.select("fact_key"), "fact_key", "left_anti"))
-            content = (kept.select(*FACT_COLUMNS).unionByName(corrected)
-                       .unionByName(added.where(rebuilt)))
-            self.facts.replace(content.hint("rebalance", "year"), corrected_years)
+        try:
+            if count:
+                self.warehouse.append("fact_stock_prices", added.where(~rebuilt))
+            if corrected_years:
+                corrected = changes.where(F.col("fact_key").isNotNull()).select(*FACT_COLUMNS)
+                kept = (self.facts.read().where(rebuilt)
+                        .join(corrected.select("fact_key"), "fact_key", "left_anti"))
+                content = (kept.select(*FACT_COLUMNS).unionByName(corrected)
+                           .unionByName(added.where(rebuilt)))
+                self.facts.replace(content.hint("rebalance", "year"), corrected_years)
+        finally:
+            added.unpersist()
 
 
 def delivery_number(cuts: list[int]) -> Column:
